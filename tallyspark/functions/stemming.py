@@ -8,10 +8,17 @@ so the Python here runs once per distinct word, not once per token.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's code with the UDF, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _VOWELS = frozenset("aeiou")
 
 
