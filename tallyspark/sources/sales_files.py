@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.sales import RAW_COLUMNS
+from tallyspark.sources.paths import folder_name
 
 # Text schema of a sales CSV file; timestamps are ISO text to the microsecond.
 SALES_CSV_SCHEMA = (
@@ -66,12 +67,6 @@ def read_sales_csv(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def folder_name(path_col: str = "_metadata.file_path") -> F.Column:
-    """Name of the folder holding a file, without a ``key=`` prefix."""
-    folder = F.regexp_extract(F.col(path_col), r"([^/]+)/[^/]+$", 1)
-    return F.regexp_replace(folder, r"^[^=]*=", "")
-
-
 def read_sales_split(spark: SparkSession, root: str) -> DataFrame:
     """Read sales files the way the original jobs did: every line split on every comma.
 
