@@ -37,16 +37,19 @@ _CSV_OPTIONS = {
 }
 
 
-def write_sales_csv(lines: DataFrame, root: str) -> None:
-    """Write sales lines as comma-separated files with a header, one folder per period.
+def write_sales_csv(lines: DataFrame, root: str, by_period: bool = True, mode: str = "overwrite") -> None:
+    """Write sales lines as comma-separated files with a header.
 
-    Fields holding a comma, quote or line break are quoted with inner quotes
-    doubled; nulls are empty fields.  Each file keeps all ten columns.
+    With ``by_period`` there is one folder per period.  Fields holding a
+    comma, quote or line break are quoted with inner quotes doubled; nulls are
+    empty fields.  Each file keeps all ten columns.
     """
+    out = lines.select(*RAW_COLUMNS)
+    if by_period:
+        out = out.withColumn(PERIOD_FOLDER_COLUMN, F.col("period"))
     (
-        lines.select(*RAW_COLUMNS, F.col("period").alias(PERIOD_FOLDER_COLUMN))
-        .write.mode("overwrite")
-        .partitionBy(PERIOD_FOLDER_COLUMN)
+        out.write.mode(mode)
+        .partitionBy(*([PERIOD_FOLDER_COLUMN] if by_period else []))
         .options(**_CSV_OPTIONS, emptyValue="", nullValue="")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
