@@ -36,6 +36,16 @@ def bind(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def lower_chars(text: Column) -> Column:
+    """Lower-case each character on its own (simple case mapping).
+
+    Spark's ``lower`` follows context rules for two letters: a capital sigma
+    at a word end becomes final sigma, and dotted capital I becomes two
+    characters.  Mapping those two first gives the per-character result.
+    """
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
+
+
 def extract_words(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
     """All maximal runs of ``pattern`` in ``text``, in order, lower-cased.
 
@@ -43,7 +53,7 @@ def extract_words(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
     text gives null, which ``explode`` turns into no rows.
     """
     return F.transform(
-        F.regexp_extract_all(_col(text), F.lit(pattern), 0), lambda w: F.lower(w)
+        F.regexp_extract_all(_col(text), F.lit(pattern), 0), lambda w: lower_chars(w)
     )
 
 
@@ -62,7 +72,7 @@ def clean_tokens(text: Column | str, stop_words: Iterable[str] = ()) -> Column:
     dropped.  Stop words are a small bounded list held in the expression.
     """
     ws = WHITESPACE_CLASS
-    s = F.lower(F.coalesce(_col(text), F.lit("")))
+    s = lower_chars(F.coalesce(_col(text), F.lit("")))
     s = F.regexp_replace(s, rf"^[{ws}]+|[{ws}]+$", "")
     s = F.translate(s, "-", " ")
     s = F.regexp_replace(s, rf"[^\p{{L}}\p{{N}}_{ws}]", "")

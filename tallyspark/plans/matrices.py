@@ -65,3 +65,43 @@ def dense_export(spark: SparkSession, data_dir: str, output: str | None = None)
     dense = mx.dense_rows(_cells(spark, data_dir)).transform(materialize)
     matrix_text.write_dense_text(dense, output or work_folder(spark, "dense_export"))
     return dense
+
+
+# Reference SQL (DuckDB dialect) stating what the matrix jobs return, over
+# tables registered under their own names.  Used to test the jobs.
+
+MATRIX_MULTIPLY_SQL = r"""
+WITH c AS (SELECT DISTINCT matrix, i, j, value FROM matrix_cells),
+a AS (SELECT regexp_extract(matrix, '^a_(.+)$', 1) AS pair, i, j, value FROM c
+      WHERE regexp_matches(matrix, '^a_.+$')),
+b AS (SELECT regexp_extract(matrix, '^b_(.+)$', 1) AS pair, i, j, value FROM c
+      WHERE regexp_matches(matrix, '^b_.+$'))
+SELECT a.pair, a.i, b.j, sum(a.value * b.value) AS value
+FROM a JOIN b ON a.pair = b.pair AND a.j = b.i
+GROUP BY a.pair, a.i, b.j
+"""
+
+MATRIX_RECONCILE_SQL = r"""
+WITH c AS (SELECT DISTINCT matrix, i, j, value FROM matrix_cells),
+x AS (SELECT regexp_extract(matrix, '^x_(.+)$', 1) AS pair, i, j, value FROM c
+      WHERE regexp_matches(matrix, '^x_.+$')),
+y AS (SELECT regexp_extract(matrix, '^y_(.+)$', 1) AS pair, i, j, value FROM c
+      WHERE regexp_matches(matrix, '^y_.+$')),
+cmp AS (
+    SELECT coalesce(x.pair, y.pair) AS pair,
+        CASE WHEN y.pair IS NULL THEN 'missing'
+             WHEN x.pair IS NULL THEN 'extra'
+             WHEN isnan(x.value) OR isnan(y.value) OR abs(x.value - y.value) > 1e-10 THEN 'mismatch'
+        END AS kind,
+        CASE WHEN x.pair IS NOT NULL AND y.pair IS NOT NULL
+              AND NOT isnan(x.value) AND NOT isnan(y.value) THEN abs(x.value - y.value) END AS diff
+    FROM x FULL OUTER JOIN y ON x.pair = y.pair AND x.i = y.i AND x.j = y.j
+)
+SELECT pair, count(*)::BIGINT AS cells,
+       count_if(kind = 'mismatch')::BIGINT AS mismatched,
+       count_if(kind = 'missing')::BIGINT AS missing,
+       count_if(kind = 'extra')::BIGINT AS extra,
+       max(diff) AS max_abs_diff,
+       count_if(kind IS NOT NULL) = 0 AS ok
+FROM cmp GROUP BY pair
+"""

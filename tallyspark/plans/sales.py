@@ -144,3 +144,53 @@ def best_sellers_from_split_files(spark: SparkSession, root: str) -> DataFrame:
     """Best sellers over all periods from CSV files split on every comma."""
     lines = sales_files.split_fields_as_lines(sales_files.read_sales_split(spark, root), 6)
     return sales.best_sellers(sales.product_totals(sales.product_lines(sales.check_lines(lines))))
+
+
+# Reference SQL (DuckDB dialect) stating what the sales jobs return, over
+# tables registered under their own names.  Used to test the jobs.
+
+CHECKED_LINES_SQL = r"""
+SELECT invoice, stock_code, period, country,
+    CASE WHEN regexp_full_match(customer_id, '\s*[+-]?[0-9]+\s*')
+         THEN TRY_CAST(trim(customer_id) AS BIGINT) END AS customer_id,
+    CASE WHEN regexp_full_match(quantity, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+         THEN TRY_CAST(trim(quantity) AS DECIMAL(14,3)) END AS quantity,
+    CASE WHEN regexp_full_match(price, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+         THEN TRY_CAST(trim(price) AS DECIMAL(18,4)) END AS price
+FROM retail_lines
+"""
+
+CUSTOMER_REVENUE_SQL = f"""
+SELECT period, customer_id,
+       sum(price * quantity)::DECIMAL(38,7) AS revenue, count(*)::BIGINT AS lines
+FROM ({CHECKED_LINES_SQL})
+WHERE customer_id IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+GROUP BY period, customer_id
+"""
+
+TOP_BUYERS_PER_PERIOD_SQL = f"""
+SELECT period, rank, customer_id, revenue FROM (
+    SELECT period,
+           (row_number() OVER (PARTITION BY period ORDER BY revenue DESC, customer_id))::INTEGER AS rank,
+           customer_id, revenue
+    FROM ({CUSTOMER_REVENUE_SQL})
+) WHERE rank <= 10
+"""
+
+PRODUCT_TOTALS_SQL = f"""
+SELECT stock_code,
+       sum(quantity)::DECIMAL(38,3) AS total_quantity,
+       sum(price * quantity)::DECIMAL(38,7) AS total_revenue
+FROM ({CHECKED_LINES_SQL})
+WHERE stock_code IS NOT NULL AND stock_code <> '' AND quantity IS NOT NULL AND price IS NOT NULL
+GROUP BY stock_code
+"""
+
+BEST_SELLERS_SQL = f"""
+WITH t AS ({PRODUCT_TOTALS_SQL})
+SELECT 'quantity' AS metric, stock_code, total_quantity::DECIMAL(38,7) AS total
+FROM (SELECT *, row_number() OVER (ORDER BY total_quantity DESC, stock_code) AS r FROM t) WHERE r = 1
+UNION ALL
+SELECT 'revenue' AS metric, stock_code, total_revenue AS total
+FROM (SELECT *, row_number() OVER (ORDER BY total_revenue DESC, stock_code) AS r FROM t) WHERE r = 1
+"""

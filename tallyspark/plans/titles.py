@@ -129,3 +129,63 @@ def title_keywords_by_type(spark: SparkSession, data_dir: str, k: int = 15) -> D
     titles, stops = _inputs(spark, data_dir)
     counts = kw.title_keyword_counts(titles, kw.stop_word_union(stops), None, group="title_type")
     return kw.top_keywords_by_group(counts, "title_type", k)
+
+
+# Reference SQL (DuckDB dialect) stating what the title jobs return, over
+# tables registered under their own names.  Used to test the jobs.
+
+TITLE_WORD_COUNTS_SQL = r"""
+WITH words AS (
+    SELECT lower(unnest(regexp_extract_all(primary_title, '[\p{L}\p{N}_'']+'))) AS word
+    FROM titles
+    WHERE title_type IN ('movie', 'short')
+)
+SELECT word, count(*)::BIGINT AS n
+FROM words w
+WHERE NOT EXISTS (
+    SELECT 1 FROM stop_words s
+    WHERE s.word = w.word AND s.lang IN ('en', 'de', 'es', 'fr', 'it')
+)
+GROUP BY word
+"""
+
+TITLE_KEYWORDS_TOP_SQL = f"""
+SELECT rank, word, n FROM (
+    SELECT (row_number() OVER (ORDER BY n DESC, word))::INTEGER AS rank, word, n
+    FROM ({TITLE_WORD_COUNTS_SQL})
+) WHERE rank <= 50
+"""
+
+TITLE_GENRE_WORD_COUNTS_SQL = r"""
+WITH movie AS (
+    SELECT primary_title, string_split(genres, ',') AS gs
+    FROM titles
+    WHERE title_type = 'movie' AND genres IS NOT NULL
+),
+words AS (
+    SELECT gs, lower(unnest(regexp_extract_all(primary_title, '[\p{L}\p{N}_'']+'))) AS word
+    FROM movie
+),
+kept AS (
+    SELECT gs, word FROM words w
+    WHERE NOT EXISTS (SELECT 1 FROM stop_words s WHERE s.word = w.word)
+),
+pairs AS (SELECT unnest(gs) AS genre, word FROM kept)
+SELECT genre, word, count(*)::BIGINT AS n
+FROM pairs
+WHERE genre <> ''
+GROUP BY genre, word
+"""
+
+TITLE_KEYWORDS_BY_GENRE_SQL = f"""
+SELECT genre, rank, word, n FROM (
+    SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY n DESC, word))::INTEGER AS rank,
+           word, n
+    FROM ({TITLE_GENRE_WORD_COUNTS_SQL})
+) WHERE rank <= 15
+"""
+
+STOP_WORD_UNION_SQL = """
+SELECT DISTINCT word FROM stop_words
+WHERE lang IN ('en', 'de', 'es', 'fr', 'it') AND word IS NOT NULL
+"""

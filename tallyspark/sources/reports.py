@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions.numbers import plain_decimal, trimmed_decimal
 from tallyspark.functions.text import json_string
 
-TAB = F.lit("\t")
+def _tab() -> Column:
+    return F.lit("\t")
 
 
 def json_pair(a: Column, b: Column) -> Column:
@@ -25,19 +26,19 @@ def json_pair(a: Column, b: Column) -> Column:
 
 def count_word_line(n: Column, word: Column) -> Column:
     """``n<TAB>"word"``: a count in plain digits, then the word as JSON."""
-    return F.concat(n.cast("string"), TAB, json_string(word))
+    return F.concat(n.cast("string"), _tab(), json_string(word))
 
 
 def group_word_count_line(group: Column, word: Column, n: Column) -> Column:
     """``["group", "word"]<TAB>n``."""
-    return F.concat(json_pair(group, word), TAB, n.cast("string"))
+    return F.concat(json_pair(group, word), _tab(), n.cast("string"))
 
 
 def buyer_line(customer_id: Column, revenue: Column) -> Column:
     """``"Customer_ID: <id>"<TAB>"With Total Revenues: <revenue, 2 places>"``."""
     return F.concat(
         json_string(F.concat(F.lit("Customer_ID: "), customer_id.cast("string"))),
-        TAB,
+        _tab(),
         json_string(F.concat(F.lit("With Total Revenues: "), plain_decimal(revenue, 2))),
     )
 
@@ -54,13 +55,13 @@ def best_seller_line(metric: Column, stock_code: Column, total: Column) -> Colum
     value = F.when(
         is_qty, F.concat(F.lit("Total Quantity: "), trimmed_decimal(total))
     ).otherwise(F.concat(F.lit("Total Revenues: "), plain_decimal(total, 2)))
-    return F.concat(json_string(key), TAB, json_pair(code, value))
+    return F.concat(json_string(key), _tab(), json_pair(code, value))
 
 
 def product_cell_line(i: Column, k: Column, value: Column) -> Column:
     """``[i, k]<TAB>value``; the value is written so it parses back exactly."""
     return F.concat(
-        F.lit("["), i.cast("string"), F.lit(", "), k.cast("string"), F.lit("]"), TAB,
+        F.lit("["), i.cast("string"), F.lit(", "), k.cast("string"), F.lit("]"), _tab(),
         value.cast("string"),
     )
 
