@@ -13,6 +13,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
+from pyspark.sql.types import StringType
 from pyspark.sql import functions as F
 
 # Ship this module's code with the UDF, so executors need not have the
@@ -143,7 +144,7 @@ def porter_stem(word: str) -> str:
     return w
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _stem_series(words: pd.Series) -> pd.Series:
     cache: dict[str, str] = {}
     out = []

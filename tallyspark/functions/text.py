@@ -117,12 +117,12 @@ def term_counts(terms: Column | str) -> Column:
         )
 
         def with_starts(st: Column) -> Column:
-            ends = F.concat(F.slice(st, 2, F.greatest(F.size(st) - 1, F.lit(0))), F.array(n + 1))
-            return F.zip_with(
+            # A run ends where the next one starts, or after the last term.
+            return F.transform(
                 st,
-                ends,
-                lambda a, b: F.struct(
-                    F.element_at(s, a).alias("term"), (b - a).cast("bigint").alias("tf")
+                lambda a, idx: F.struct(
+                    F.element_at(s, a).alias("term"),
+                    (F.coalesce(F.try_element_at(st, idx + 2), n + 1) - a).cast("bigint").alias("tf"),
                 ),
             )
 

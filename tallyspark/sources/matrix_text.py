@@ -75,15 +75,20 @@ def read_tagged_coo_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_dense_text(dense: DataFrame, root: str) -> None:
+def write_dense_text(dense: DataFrame, root: str, files: int | None = None) -> None:
     """One folder per matrix, one space-separated line per row, in row order.
 
-    Rows are range-sorted by (matrix, i), so part files in name order hold
-    the lines in row order.
+    Rows are range-partitioned and sorted by (matrix, i), so part files in
+    name order hold the lines in row order.  ``files`` fixes the number of
+    range partitions (otherwise adaptive execution sizes them).
     """
     line = F.array_join(F.transform("values", value_text), " ")
+    ordered = (
+        dense.repartitionByRange(files, "matrix", "i").sortWithinPartitions("matrix", "i")
+        if files else dense.orderBy("matrix", "i")
+    )
     (
-        dense.orderBy("matrix", "i")
+        ordered
         .select("matrix", line.alias("line"))
         .write.mode("overwrite").partitionBy("matrix").text(root)
     )

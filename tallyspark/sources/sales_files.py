@@ -104,6 +104,15 @@ def split_fields_as_lines(split: DataFrame, need: int) -> DataFrame:
     )
 
 
+def write_sales_jsonl(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write sales lines as JSON Lines: text fields, null and empty kept apart."""
+    (
+        lines.select(*RAW_COLUMNS).write.mode(mode)
+        .options(ignoreNullFields="false", timestampNTZFormat=TIMESTAMP_FORMAT)
+        .json(path)
+    )
+
+
 def write_period_table(typed: DataFrame, path: str) -> None:
     """Write checked lines partitioned by period, replacing only the periods present.
 

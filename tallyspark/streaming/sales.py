@@ -1,4 +1,4 @@
-"""Sales lines arriving as CSV files: checked ingestion and running top buyers.
+"""Sales lines arriving as JSON Lines files: checked ingestion and running top buyers.
 
 Ingestion appends checked, typed lines to a period-partitioned parquet table
 through Spark's file sink, whose commit log makes every micro-batch land
@@ -29,15 +29,15 @@ TOTALS_SCHEMA = "period string, customer_id bigint, revenue decimal(38,7), lines
 
 
 def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New sales CSV files under ``source`` as a stream of text fields."""
-    reader = (
-        spark.readStream.schema(SALES_CSV_SCHEMA)
-        .options(header="true", quote='"', escape='"', multiLine="true",
-                 timestampNTZFormat=TIMESTAMP_FORMAT)
-    )
+    """New sales JSON Lines files under ``source`` as a stream of text fields.
+
+    JSON keeps a null field apart from an empty one, so every delivered line
+    is reproduced exactly.
+    """
+    reader = spark.readStream.schema(SALES_CSV_SCHEMA).options(timestampNTZFormat=TIMESTAMP_FORMAT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(source)
+    return reader.json(source)
 
 
 def start_ingest(
