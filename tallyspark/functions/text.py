@@ -128,7 +128,7 @@ def term_counts(terms: Column | str) -> Column:
 
         return bind(starts, with_starts)
 
-    return bind(F.array_sort(_col(terms)), with_sorted)
+    return bind(F.sort_array(_col(terms)), with_sorted)
 
 
 def squared_norm(counts: Column | str) -> Column:

@@ -169,7 +169,7 @@ def dense_rows(cells: DataFrame, widths: DataFrame | None = None) -> DataFrame:
         F.sequence(F.lit(0).cast("bigint"), F.col("n_cols") - 1), F.transform(row, lambda s: s["j"])
     )
     zeros = F.transform(absent, lambda j: F.struct(j.alias("j"), F.lit(0.0).alias("value")))
-    values = F.transform(F.array_sort(F.concat(row, zeros)), lambda s: s["value"])
+    values = F.transform(F.sort_array(F.concat(row, zeros)), lambda s: s["value"])
     return grid.join(stored, ["matrix", "i"], "left").select("matrix", "i", values.alias("values"))
 
 

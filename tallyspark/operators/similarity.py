@@ -32,6 +32,7 @@ from tallyspark.functions.text import (
     unigrams_and_bigrams,
 )
 from tallyspark.operators.joins import bounded_broadcast
+from tallyspark.session import materialize, spread
 
 # Largest stop list held inside expressions.
 MAX_STOP_WORDS = 100_000
@@ -66,7 +67,7 @@ def stem_token_arrays(df: DataFrame, tokens: str, keys: list[str]) -> DataFrame:
     joined = exploded.join(bounded_broadcast(vocab), "_word", "left")
     item = F.when(F.col("_word").isNotNull(), F.struct(F.col("_pos"), F.col("_stem")))
     return joined.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(item)), lambda x: x["_stem"]).alias(tokens)
+        F.transform(F.sort_array(F.collect_list(item)), lambda x: x["_stem"]).alias(tokens)
     )
 
 
@@ -93,7 +94,7 @@ def paper_vectors(papers: DataFrame, stops: list[str], stemmed: bool = False) ->
     ``_row`` is a row identity assigned at the scan, so repeated records and
     repeated ids with different summaries are scored separately.
     """
-    keyed = papers.select(F.monotonically_increasing_id().alias("_row"), "id", "summary")
+    keyed = spread(papers.select(F.monotonically_increasing_id().alias("_row"), "id", "summary"))
     return term_vectors(text_tokens(keyed, "summary", ["_row", "id"], stops, stemmed), ["_row", "id"])
 
 
@@ -161,7 +162,10 @@ def top_similar(pvecs: DataFrame, qvecs: DataFrame, k: int = 10) -> DataFrame:
     """``query_id, rank, id, score``: the k best papers of every query.
 
     Order: score descending (scores within 1e-12 tie), then id ascending.
+    The paper vectors feed three consumers (the candidate join and two fill
+    lists), so they are computed once and checkpointed.
     """
+    pvecs = materialize(pvecs)
     cands = overlap_scores(pvecs, qvecs)
     # Papers sharing no term: score 0 if the paper has terms, else -1; for a
     # query without terms every paper scores -1.  At most k - 1 papers of a

@@ -50,3 +50,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when a scan yields fewer partitions.
+
+    CPU-heavy per-row work (text cleaning) on a table stored as one large
+    file would otherwise run in a single task.  Inputs of many splits, as at
+    cluster scale, are returned unchanged, so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
