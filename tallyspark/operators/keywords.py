@@ -35,8 +35,13 @@ def stop_word_union(stop_words: DataFrame, langs: Iterable[str] | None = KEYWORD
 def word_occurrences(
     df: DataFrame, text: str, keep: Sequence[str] = (), pattern: str = WORD_PATTERN
 ) -> DataFrame:
-    """One row per word of ``text``: ``*keep, pos`` (1-based) ``, word``."""
-    return df.select(*keep, F.posexplode(extract_words(text, pattern)).alias("pos", "word")).select(
+    """One row per word of ``text``: ``*keep, pos`` (1-based) ``, word``.
+
+    An outer explode plus a null filter keeps the optimizer from inferring a
+    filter that would run the word extraction a second time.
+    """
+    words = df.select(*keep, F.posexplode_outer(extract_words(text, pattern)).alias("pos", "word"))
+    return words.filter(F.col("word").isNotNull()).select(
         *keep, (F.col("pos") + 1).cast("int").alias("pos"), "word"
     )
 

@@ -84,8 +84,17 @@ def term_vectors(tokens_df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def explode_terms(vectors: DataFrame, keys: list[str]) -> DataFrame:
-    """``*keys, term, tf``: one row per distinct term of each vector."""
-    return vectors.select(*keys, F.explode("counts").alias("_t")).select(*keys, "_t.term", "_t.tf")
+    """``*keys, term, tf``: one row per distinct term of each vector.
+
+    An outer explode followed by a null filter: a plain ``explode`` makes the
+    optimizer infer ``size(counts) > 0`` and push it below the spreading
+    shuffle, which would build every vector twice.
+    """
+    return (
+        vectors.select(*keys, F.explode_outer("counts").alias("_t"))
+        .filter(F.col("_t").isNotNull())
+        .select(*keys, "_t.term", "_t.tf")
+    )
 
 
 def paper_vectors(papers: DataFrame, stops: list[str], stemmed: bool = False) -> DataFrame:
