@@ -20,6 +20,7 @@ Scale design:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from tallyspark.functions.text import (
     unigrams_and_bigrams,
 )
 from tallyspark.operators.joins import bounded_broadcast
-from tallyspark.session import materialize, spread
+from tallyspark.session import spread
 
 # Largest stop list held inside expressions.
 MAX_STOP_WORDS = 100_000
@@ -97,13 +98,39 @@ def explode_terms(vectors: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def has_file_rows(df: DataFrame) -> bool:
+    """Whether ``df`` reads files that expose a row index (parquet)."""
+    try:
+        df.select("_metadata.row_index")
+        return True
+    except AnalysisException:
+        return False
+
+
+def with_row_identity(df: DataFrame) -> DataFrame:
+    """Add ``_row``, an identity for every input row.
+
+    For parquet scans it is (hash of the file path, row index in the file):
+    deterministic, so recomputed tasks and filtered re-reads agree.  Other
+    sources fall back to ``monotonically_increasing_id`` (stable only for the
+    same, unfiltered input).
+    """
+    if has_file_rows(df):
+        key = F.struct(
+            F.xxhash64("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")
+        )
+    else:
+        key = F.struct(F.lit(0).cast("bigint").alias("f"), F.monotonically_increasing_id().alias("r"))
+    return df.withColumn("_row", key)
+
+
 def paper_vectors(papers: DataFrame, stops: list[str], stemmed: bool = False) -> DataFrame:
     """``_row, id, counts, norm_sq`` for every papers row (repeats kept apart).
 
-    ``_row`` is a row identity assigned at the scan, so repeated records and
-    repeated ids with different summaries are scored separately.
+    ``_row`` identifies the row, so repeated records and repeated ids with
+    different summaries are scored separately.
     """
-    keyed = spread(papers.select(F.monotonically_increasing_id().alias("_row"), "id", "summary"))
+    keyed = spread(with_row_identity(papers).select("_row", "id", "summary"))
     return term_vectors(text_tokens(keyed, "summary", ["_row", "id"], stops, stemmed), ["_row", "id"])
 
 
@@ -154,34 +181,66 @@ def all_scores(pvecs: DataFrame, qvecs_one: DataFrame) -> DataFrame:
     )
 
 
-def _fill_list(pvecs: DataFrame, order: list[Column], n: int) -> Column:
-    """The first ``n`` papers by ``order`` as a literal array of (row, id, norm)."""
-    rows = pvecs.select("_row", "id", "norm_sq").orderBy(*order).limit(n).collect()
+ROW_TYPE = "struct<f:bigint,r:bigint>"
+
+
+def _literal_rows(rows) -> Column:
     items = [
-        F.struct(F.lit(r._row).alias("_row"), F.lit(r.id).cast("string").alias("id"),
-                 F.lit(r.norm_sq).cast("bigint").alias("norm_sq"))
+        F.struct(
+            F.struct(F.lit(r._row.f).cast("bigint").alias("f"), F.lit(r._row.r).cast("bigint").alias("r")).alias("_row"),
+            F.lit(r.id).cast("string").alias("id"),
+            F.lit(r.norm_sq).cast("bigint").alias("norm_sq"),
+        )
         for r in rows
     ]
     return F.array(*items) if items else F.array().cast(
-        "array<struct<_row:bigint,id:string,norm_sq:bigint>>"
+        f"array<struct<_row:{ROW_TYPE},id:string,norm_sq:bigint>>"
     )
 
 
-def top_similar(pvecs: DataFrame, qvecs: DataFrame, k: int = 10) -> DataFrame:
+def _fill_lists(papers: DataFrame, stops: list[str], stemmed: bool, k: int):
+    """The first papers by id, as two bounded literal lists.
+
+    ``by_class``: the first 2k - 1 papers with terms by id, then papers
+    without terms by id.  ``by_id``: the first k papers by id.  Only ids are
+    scanned in full; vectors are built for the first ``m`` ids (a filter the
+    scan applies), with ``m`` growing until enough papers with terms are seen.
+    """
+    need = 2 * k - 1
+    m = 4 * need
+    while True:
+        first = [r.id for r in papers.select("id").filter(F.col("id").isNotNull())
+                 .orderBy("id").limit(m).collect()]
+        if not first:
+            return _literal_rows([]), _literal_rows([])
+        cut = F.col("id") <= first[-1]
+        if has_file_rows(papers):
+            head = paper_vectors(papers.filter(cut), stops, stemmed)
+        else:
+            head = paper_vectors(papers, stops, stemmed).filter(cut)
+        rows = sorted(head.select("_row", "id", "norm_sq").collect(), key=lambda r: (r.id, r._row))
+        with_terms = [r for r in rows if r.norm_sq > 0]
+        if len(with_terms) >= need or len(first) < m:
+            by_class = (with_terms + [r for r in rows if r.norm_sq == 0])[:need]
+            return _literal_rows(by_class), _literal_rows(rows[:k])
+        m *= 4
+
+
+def top_similar(
+    papers: DataFrame, qvecs: DataFrame, stops: list[str], stemmed: bool = False, k: int = 10
+) -> DataFrame:
     """``query_id, rank, id, score``: the k best papers of every query.
 
     Order: score descending (scores within 1e-12 tie), then id ascending.
-    The paper vectors feed three consumers (the candidate join and two fill
-    lists), so they are computed once and checkpointed.
+    The corpus is vectorized once, for the candidate join; papers sharing no
+    term come from the bounded fill lists.
     """
-    pvecs = materialize(pvecs)
-    cands = overlap_scores(pvecs, qvecs)
+    cands = overlap_scores(paper_vectors(papers, stops, stemmed), qvecs)
     # Papers sharing no term: score 0 if the paper has terms, else -1; for a
     # query without terms every paper scores -1.  At most k - 1 papers of a
     # query can be candidates when it needs filling, so the first 2k - 1
     # papers by (class, id) always hold enough non-candidates.
-    by_class = _fill_list(pvecs, [F.col("norm_sq") == 0, F.col("id"), F.col("_row")], 2 * k - 1)
-    by_id = _fill_list(pvecs, [F.col("id"), F.col("_row")], k)
+    by_class, by_id = _fill_lists(papers, stops, stemmed, k)
     fill = (
         qvecs.select(
             "query_id",

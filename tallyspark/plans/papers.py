@@ -80,9 +80,7 @@ def paper_query_scores(spark: SparkSession, data_dir: str, query_text: str | Non
 def _similar(spark, data_dir, query_text, k, stemmed, per_query):
     papers, queries, stops = _inputs(spark, data_dir)
     qsrc = queries if per_query else _one_query(spark, queries, query_text)
-    top = sim.top_similar(
-        sim.paper_vectors(papers, stops, stemmed), sim.query_vectors(qsrc, stops, stemmed), k
-    )
+    top = sim.top_similar(papers, sim.query_vectors(qsrc, stops, stemmed), stops, stemmed, k)
     return top if per_query else top.select("rank", "id", "score")
 
 

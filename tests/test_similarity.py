@@ -63,26 +63,24 @@ def test_stemmed_scores(spark):
 
 
 def test_top_k_ranks_ties_by_id_and_keeps_zero_and_empty(spark):
-    pv = sim.paper_vectors(_papers(spark), STOPS, stemmed=True)
     qv = sim.query_vectors(_query(spark, "image models"), STOPS, stemmed=True)
-    got = [(r.rank, r.id) for r in sim.top_similar(pv, qv, 10).orderBy("rank").collect()]
+    got = [(r.rank, r.id) for r in sim.top_similar(_papers(spark), qv, STOPS, True, 10).orderBy("rank").collect()]
     assert got == [(1, "p1"), (2, "p3"), (3, "p2"), (4, "p4"), (5, "p5"), (6, "p6"), (7, "p7")]
 
 
 def test_query_of_stop_words_scores_minus_one_everywhere(spark):
     rows = [(f"q{i:02d}", "graph model words") for i in range(12)]
-    pv = sim.paper_vectors(_papers(spark, rows), STOPS)
     qv = sim.query_vectors(_query(spark, "the of a"), STOPS)
-    got = sim.top_similar(pv, qv, 10).orderBy("rank").collect()
+    got = sim.top_similar(_papers(spark, rows), qv, STOPS, False, 10).orderBy("rank").collect()
     assert [r.id for r in got] == [f"q{i:02d}" for i in range(10)]
     assert {r.score for r in got} == {-1.0}
 
 
 def test_fill_when_few_papers_share_terms(spark):
     rows = [("b", "graph theory"), ("a", "other words"), ("c", ""), ("d", "graph")]
-    pv = sim.paper_vectors(_papers(spark, rows), STOPS)
     qv = sim.query_vectors(_query(spark, "graph"), STOPS)
-    got = [(r.id, round(r.score, 6)) for r in sim.top_similar(pv, qv, 3).orderBy("rank").collect()]
+    top = sim.top_similar(_papers(spark, rows), qv, STOPS, False, 3)
+    got = [(r.id, round(r.score, 6)) for r in top.orderBy("rank").collect()]
     assert got == [("d", 1.0), ("b", round(1 / math.sqrt(3), 6)), ("a", 0.0)]
 
 
@@ -90,7 +88,7 @@ def test_repeated_records_scored_separately(spark):
     rows = [("p", "graph"), ("p", "graph"), ("p", "graph graph")]
     pv = sim.paper_vectors(_papers(spark, rows), STOPS)
     qv = sim.query_vectors(_query(spark, "graph"), STOPS)
-    assert sim.top_similar(pv, qv, 10).count() == 3
+    assert sim.top_similar(_papers(spark, rows), qv, STOPS, False, 10).count() == 3
     assert sim.all_scores(pv, qv).count() == 3
 
 
@@ -112,8 +110,7 @@ def test_porter_examples():
 
 
 def test_plan_has_no_cartesian_product_or_row_udf(spark):
-    pv = sim.paper_vectors(_papers(spark), STOPS)
     qv = sim.query_vectors(_query(spark, "image models"), STOPS)
-    plan = sim.top_similar(pv, qv, 10)._jdf.queryExecution().executedPlan().toString()
+    plan = sim.top_similar(_papers(spark), qv, STOPS, False, 10)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
     assert F is not None
