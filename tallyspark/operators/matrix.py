@@ -8,7 +8,9 @@ Product plan: when the right operand is small enough (checked row count) it
 is broadcast and the left operand is hash-partitioned by ``(pair, i)``; every
 product term for an output row is then made and summed inside one task, and
 the aggregation needs no further shuffle.  Otherwise both sides shuffle on the
-inner index (adaptive execution splits skewed inner indices).
+inner index, which has few distinct values; the join is salted by a hash of
+the output row, with the right operand copied once per salt bucket, so one
+inner index is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from tallyspark.operators.numbering import number_rows
 
 # Tolerance of the original product check, absolute.
 DEFAULT_TOLERANCE = 1e-10
+# Salt buckets per inner index when neither operand can be broadcast.
+SALT_BUCKETS = 32
 # Line numbers per numbering bucket when converting dense text.
 LINES_PER_BUCKET = 1 << 16
 
@@ -47,7 +51,9 @@ def operand_pairs(cells: DataFrame, left: str = "a_", right: str = "b_") -> tupl
     return named_operands(c, left), named_operands(c, right)
 
 
-def multiply(a: DataFrame, b: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def multiply(
+    a: DataFrame, b: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt: int = SALT_BUCKETS
+) -> DataFrame:
     """``pair, i, j, value``: C[i, k] = Σ_j A[i, j] · B[j, k] per pair.
 
     Only (i, k) with at least one stored pair of terms appear; a stored zero
@@ -57,8 +63,11 @@ def multiply(a: DataFrame, b: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST
     right = b.select("pair", F.col("i").alias("_inner"), F.col("j").alias("_k"), F.col("value").alias("_b"))
     small = bounded_broadcast(right, broadcast_rows)
     if small is not right:
-        left = left.repartition("pair", "i")
-    terms = left.join(small, ["pair", "_inner"])
+        terms = left.repartition("pair", "i").join(small, ["pair", "_inner"])
+    else:
+        left = left.withColumn("_salt", F.pmod(F.xxhash64("i"), F.lit(salt)))
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt - 1).cast("bigint"))))
+        terms = left.join(right, ["pair", "_inner", "_salt"])
     return terms.groupBy("pair", "i", F.col("_k").alias("j")).agg(
         F.sum(F.col("_a") * F.col("_b")).alias("value")
     )

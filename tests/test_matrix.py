@@ -106,3 +106,15 @@ def test_row_numbering_across_buckets(spark):
     df = spark.range(0, 5000, 3).select(F.lit("m").alias("g"), F.col("id").alias("line_no")).repartition(7)
     got = number_rows(df, ["g"], [F.floor(F.col("line_no") / 100)], [F.col("line_no")], "pos")
     assert sorted((r.line_no, r.pos) for r in got.collect()) == [(3 * k, k) for k in range(1667)]
+
+
+def test_salted_product_when_nothing_is_broadcast(spark):
+    rng = np.random.default_rng(7)
+    A = rng.normal(size=(9, 4)) * (rng.random((9, 4)) < 0.7)
+    B = rng.normal(size=(4, 6))
+    a, b = mx.operand_pairs(_df(spark, _cells(spark, "a_q", A, True) + _cells(spark, "b_q", B, True)))
+    product = mx.multiply(a, b, broadcast_rows=0, salt=4)
+    plan = product._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
+    n = int(max(r.i for r in a.collect())) + 1
+    assert np.allclose(_dense(product, n, 6), (A @ B)[:n], atol=1e-10)
