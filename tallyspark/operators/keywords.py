@@ -83,7 +83,7 @@ def genre_names(genres: Column | str, compat: bool = False) -> Column:
 
     Default: split on commas, empty pieces skipped, names kept whole
     (``Sci-Fi`` stays one genre); null stays null.  ``compat=True`` splits the
-    way the word pattern does, as the original job did: a null reads as the
+    way the word pattern does, as legacy jobs did: a null reads as the
     text backslash-N, ``Sci-Fi`` gives ``Sci`` and ``Fi``, and case is kept.
     """
     g = F.col(genres) if isinstance(genres, str) else genres

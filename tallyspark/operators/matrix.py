@@ -24,7 +24,7 @@ from tallyspark.functions.text import WHITESPACE_CLASS
 from tallyspark.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from tallyspark.operators.numbering import number_rows
 
-# Tolerance of the original product check, absolute.
+# Default absolute tolerance of product checks.
 DEFAULT_TOLERANCE = 1e-10
 # Salt buckets per inner index when neither operand can be broadcast.
 SALT_BUCKETS = 32

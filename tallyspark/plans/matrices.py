@@ -67,7 +67,7 @@ def dense_export(spark: SparkSession, data_dir: str, output: str | None = None)
     return dense
 
 
-# Reference SQL (DuckDB dialect) stating what the matrix jobs return, over
+# Expected-result SQL (DuckDB dialect) stating what the matrix jobs return, over
 # tables registered under their own names.  Used to test the jobs.
 
 MATRIX_MULTIPLY_SQL = r"""

@@ -135,7 +135,7 @@ def retail_lines_by_period_write(
 
 
 def top_buyers_from_split_files(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Top buyers per period from CSV files split on every comma, as the original job."""
+    """Top buyers per period from CSV files split on every comma (legacy reading)."""
     lines = sales_files.split_fields_as_lines(sales_files.read_sales_split(spark, root), 7)
     return sales.top_buyers(sales.customer_lines(sales.check_lines(lines)), ["period"], k)
 
@@ -146,7 +146,7 @@ def best_sellers_from_split_files(spark: SparkSession, root: str) -> DataFrame:
     return sales.best_sellers(sales.product_totals(sales.product_lines(sales.check_lines(lines))))
 
 
-# Reference SQL (DuckDB dialect) stating what the sales jobs return, over
+# Expected-result SQL (DuckDB dialect) stating what the sales jobs return, over
 # tables registered under their own names.  Used to test the jobs.
 
 CHECKED_LINES_SQL = r"""

@@ -109,7 +109,7 @@ def title_keywords_by_genre(
 
 
 def title_keywords_by_genre_compat(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """Per-genre top words with genres split by the word pattern, as the original job."""
+    """Per-genre top words with genres split by the word pattern (legacy genre reading)."""
     return kw.top_keywords_by_group(_genre_counts(spark, data_dir, True), "genre", k)
 
 
@@ -131,7 +131,7 @@ def title_keywords_by_type(spark: SparkSession, data_dir: str, k: int = 15) -> D
     return kw.top_keywords_by_group(counts, "title_type", k)
 
 
-# Reference SQL (DuckDB dialect) stating what the title jobs return, over
+# Expected-result SQL (DuckDB dialect) stating what the title jobs return, over
 # tables registered under their own names.  Used to test the jobs.
 
 TITLE_WORD_COUNTS_SQL = r"""

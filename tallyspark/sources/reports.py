@@ -1,7 +1,7 @@
 """Result text lines: a JSON key, a tab, a JSON value; and a text sink for them.
 
 Ranked results are saved as plain text lines, one per row, in the key/value
-layout of the original batch jobs.  Non-ASCII text is written raw (UTF-8);
+layout of the legacy batch reports.  Non-ASCII text is written raw (UTF-8);
 decoding each JSON part gives the values back exactly.
 """
 

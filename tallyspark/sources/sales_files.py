@@ -71,7 +71,7 @@ def read_sales_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_sales_split(spark: SparkSession, root: str) -> DataFrame:
-    """Read sales files the way the original jobs did: every line split on every comma.
+    """Read sales files the legacy way: every line split on every comma.
 
     No quote handling: a quoted comma shifts later fields.  Returns
     ``fields array<string>`` and ``period`` taken from the folder name.

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with their expected-result SQL run by DuckDB over the same tables."""
 
 import math
 import os
@@ -45,7 +45,7 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_root, folder, job, sql):
     path = os.path.join(data_root, folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
