@@ -46,9 +46,16 @@ def named_operands(cells: DataFrame, prefix: str) -> DataFrame:
 
 
 def operand_pairs(cells: DataFrame, left: str = "a_", right: str = "b_") -> tuple[DataFrame, DataFrame]:
-    """Left and right operands of every pair, duplicates removed."""
-    c = distinct_cells(cells)
-    return named_operands(c, left), named_operands(c, right)
+    """Left and right operands of every pair.
+
+    Repeated deliveries of a cell are kept here; each consumer removes them
+    with a map-side partial aggregate before its own shuffle.
+    """
+    return named_operands(cells, left), named_operands(cells, right)
+
+
+def _distinct_operand(df: DataFrame) -> DataFrame:
+    return df.dropDuplicates(["pair", "i", "j"])
 
 
 def multiply(
@@ -59,12 +66,20 @@ def multiply(
     Only (i, k) with at least one stored pair of terms appear; a stored zero
     counts as stored.
     """
-    left = a.select("pair", "i", F.col("j").alias("_inner"), F.col("value").alias("_a"))
-    right = b.select("pair", F.col("i").alias("_inner"), F.col("j").alias("_k"), F.col("value").alias("_b"))
+    right = _distinct_operand(b).select(
+        "pair", F.col("i").alias("_inner"), F.col("j").alias("_k"), F.col("value").alias("_b")
+    )
     small = bounded_broadcast(right, broadcast_rows)
     if small is not right:
-        terms = left.repartition("pair", "i").join(small, ["pair", "_inner"])
+        # Copies are removed first (map-side, so a cell delivered many times
+        # never lands in one task), then A is partitioned by output row: the
+        # broadcast join and the final sum then need no further shuffle.
+        left = _distinct_operand(a).repartition("pair", "i").select(
+            "pair", "i", F.col("j").alias("_inner"), F.col("value").alias("_a")
+        )
+        terms = left.join(small, ["pair", "_inner"])
     else:
+        left = _distinct_operand(a).select("pair", "i", F.col("j").alias("_inner"), F.col("value").alias("_a"))
         left = left.withColumn("_salt", F.pmod(F.xxhash64("i"), F.lit(salt)))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt - 1).cast("bigint"))))
         terms = left.join(right, ["pair", "_inner", "_salt"])
@@ -151,7 +166,8 @@ def reconcile_cells(expected: DataFrame, actual: DataFrame, tol: float = DEFAULT
 
 def expected_actual(cells: DataFrame, expected: str = "x_", actual: str = "y_") -> tuple[DataFrame, DataFrame]:
     """Expected and actual copies of every group, duplicates removed."""
-    return operand_pairs(cells, expected, actual)
+    x, y = operand_pairs(cells, expected, actual)
+    return _distinct_operand(x), _distinct_operand(y)
 
 
 def dense_rows(cells: DataFrame, widths: DataFrame | None = None) -> DataFrame:

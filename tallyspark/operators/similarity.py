@@ -253,16 +253,17 @@ def top_similar(
             .otherwise(F.lit(-1.0)).alias("score"),
         )
     )
-    # Only the k best candidates of a query can reach its top k; when it has
-    # fewer than k, all of them are here, so they are dropped from the fill.
+    # Only the k best candidates of a query can reach its top k.  A paper in
+    # both the candidates and the fill list keeps its candidate score; the
+    # union is small (at most 3k - 1 rows per query), so merging it is cheap
+    # and the candidate pipeline is used once.
     order = [F.round("score", SCORE_DIGITS).desc(), F.col("id").asc(), F.col("_row").asc()]
     best = (
         cands.withColumn("_r", F.row_number().over(Window.partitionBy("query_id").orderBy(*order)))
         .filter(F.col("_r") <= k)
         .select("query_id", "_row", "id", "score")
     )
-    fill = fill.join(best.select("query_id", "_row"), ["query_id", "_row"], "left_anti")
-    ranked = best.unionByName(fill)
+    ranked = best.unionByName(fill).groupBy("query_id", "_row", "id").agg(F.max("score").alias("score"))
     w = Window.partitionBy("query_id").orderBy(*order)
     return (
         ranked.withColumn("rank", F.row_number().over(w).cast("int"))
