@@ -198,31 +198,41 @@ def _literal_rows(rows) -> Column:
     )
 
 
+# Largest number of leading ids whose papers are vectorized for the fill
+# lists before the whole corpus is used instead.
+MAX_HEAD_IDS = 1 << 20
+
+
 def _fill_lists(papers: DataFrame, stops: list[str], stemmed: bool, k: int):
     """The first papers by id, as two bounded literal lists.
 
     ``by_class``: the first 2k - 1 papers with terms by id, then papers
-    without terms by id.  ``by_id``: the first k papers by id.  Only ids are
-    scanned in full; vectors are built for the first ``m`` ids (a filter the
-    scan applies), with ``m`` growing until enough papers with terms are seen.
+    without terms by id.  ``by_id``: the first k papers by id.  Vectors are
+    built only for the papers among the first ``m`` ids (a filter the parquet
+    scan applies), with ``m`` growing until enough papers with terms are seen;
+    every result brought to the driver is cut to at most 2k - 1 rows.
     """
     need = 2 * k - 1
     m = 4 * need
+    ids = papers.select("id").filter(F.col("id").isNotNull())
+    order = [F.col("id"), F.col("_row")]
     while True:
-        first = [r.id for r in papers.select("id").filter(F.col("id").isNotNull())
-                 .orderBy("id").limit(m).collect()]
-        if not first:
-            return _literal_rows([]), _literal_rows([])
-        cut = F.col("id") <= first[-1]
-        if has_file_rows(papers):
-            head = paper_vectors(papers.filter(cut), stops, stemmed)
+        last = ids.orderBy("id").offset(m - 1).limit(1).collect()
+        whole = not last or m > MAX_HEAD_IDS
+        if whole:
+            head = paper_vectors(papers, stops, stemmed)
+        elif has_file_rows(papers):
+            head = paper_vectors(papers.filter(F.col("id") <= last[0].id), stops, stemmed)
         else:
-            head = paper_vectors(papers, stops, stemmed).filter(cut)
-        rows = sorted(head.select("_row", "id", "norm_sq").collect(), key=lambda r: (r.id, r._row))
-        with_terms = [r for r in rows if r.norm_sq > 0]
-        if len(with_terms) >= need or len(first) < m:
-            by_class = (with_terms + [r for r in rows if r.norm_sq == 0])[:need]
-            return _literal_rows(by_class), _literal_rows(rows[:k])
+            head = paper_vectors(papers, stops, stemmed).filter(F.col("id") <= last[0].id)
+        head = head.select("_row", "id", "norm_sq")
+        with_terms = head.filter(F.col("norm_sq") > 0).orderBy(*order).limit(need).collect()
+        if len(with_terms) >= need or whole:
+            empty = []
+            if len(with_terms) < need:
+                empty = head.filter(F.col("norm_sq") == 0).orderBy(*order).limit(need - len(with_terms)).collect()
+            by_id = head.orderBy(*order).limit(k).collect()
+            return _literal_rows(with_terms + empty), _literal_rows(by_id)
         m *= 4
 
 
