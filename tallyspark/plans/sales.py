@@ -131,6 +131,18 @@ def retail_lines_by_period_write(
     return sales_files.read_period_table(spark, path)
 
 
+def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact revenue and line count per calendar month of ``invoice_date`` within
+    each period, over lines whose quantity and price parse (any customer, any
+    stock code).  Late deliveries show up as months outside their period."""
+    checked = _checked(spark, data_dir).filter(F.col("revenue").isNotNull())
+    month = F.trunc(F.col("invoice_date").cast("date"), "month").alias("month")
+    return checked.groupBy("period", month).agg(
+        F.sum("revenue").cast(sales.TOTAL_REVENUE_TYPE).alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 # Jobs over sales files rather than the table.
 
 
@@ -150,7 +162,7 @@ def best_sellers_from_split_files(spark: SparkSession, root: str) -> DataFrame:
 # tables registered under their own names.  Used to test the jobs.
 
 CHECKED_LINES_SQL = r"""
-SELECT invoice, stock_code, period, country,
+SELECT invoice, stock_code, period, country, invoice_date,
     CASE WHEN regexp_full_match(customer_id, '\s*[+-]?[0-9]+\s*')
          THEN TRY_CAST(trim(customer_id) AS BIGINT) END AS customer_id,
     CASE WHEN regexp_full_match(quantity, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
@@ -194,3 +206,11 @@ UNION ALL
 SELECT 'revenue' AS metric, stock_code, total_revenue AS total
 FROM (SELECT *, row_number() OVER (ORDER BY total_revenue DESC, stock_code) AS r FROM t) WHERE r = 1
 """
+
+REVENUE_BY_MONTH_SQL = f"""
+SELECT period, date_trunc('month', invoice_date)::DATE AS month,
+       sum(price * quantity)::DECIMAL(38,7) AS revenue, count(*)::BIGINT AS lines
+FROM ({CHECKED_LINES_SQL})
+WHERE quantity IS NOT NULL AND price IS NOT NULL
+GROUP BY period, month
+"""

@@ -131,6 +131,17 @@ def title_keywords_by_type(spark: SparkSession, data_dir: str, k: int = 15) -> D
     return kw.top_keywords_by_group(counts, "title_type", k)
 
 
+def title_keywords_by_decade(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The k most frequent non-stop title words of movies and shorts per release
+    decade (``start_year`` rounded down to a multiple of ten; unknown years skipped)."""
+    titles, stops = _inputs(spark, data_dir)
+    dated = titles.filter(F.col("start_year").isNotNull()).withColumn(
+        "decade", (F.floor(F.col("start_year") / 10) * 10).cast("int")
+    )
+    counts = kw.title_keyword_counts(dated, kw.stop_word_union(stops), ("movie", "short"), group="decade")
+    return kw.top_keywords_by_group(counts, "decade", k)
+
+
 # Expected-result SQL (DuckDB dialect) stating what the title jobs return, over
 # tables registered under their own names.  Used to test the jobs.
 
@@ -189,3 +200,26 @@ STOP_WORD_UNION_SQL = """
 SELECT DISTINCT word FROM stop_words
 WHERE lang IN ('en', 'de', 'es', 'fr', 'it') AND word IS NOT NULL
 """
+
+TITLE_KEYWORDS_BY_DECADE_SQL = r"""
+WITH words AS (
+    SELECT (floor(start_year / 10) * 10)::INTEGER AS decade,
+           lower(unnest(regexp_extract_all(primary_title, '[\p{L}\p{N}_'']+'))) AS word
+    FROM titles
+    WHERE title_type IN ('movie', 'short') AND start_year IS NOT NULL
+),
+counts AS (
+    SELECT decade, word, count(*)::BIGINT AS n
+    FROM words w
+    WHERE NOT EXISTS (
+        SELECT 1 FROM stop_words s
+        WHERE s.word = w.word AND s.lang IN ('en', 'de', 'es', 'fr', 'it')
+    )
+    GROUP BY decade, word
+)
+SELECT decade, rank, word, n FROM (
+    SELECT decade, (row_number() OVER (PARTITION BY decade ORDER BY n DESC, word))::INTEGER AS rank,
+           word, n
+    FROM counts
+) WHERE rank <= 15
+"""
