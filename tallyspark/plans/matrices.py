@@ -105,3 +105,41 @@ SELECT pair, count(*)::BIGINT AS cells,
        count_if(kind IS NOT NULL) = 0 AS ok
 FROM cmp GROUP BY pair
 """
+
+MATRIX_MULTIPLY_FILLED_SQL = f"""
+WITH c AS (SELECT DISTINCT matrix, i, j FROM matrix_cells),
+shape AS (
+    SELECT a.pair, a.n_rows, b.n_cols FROM
+        (SELECT regexp_extract(matrix, '^a_(.+)$', 1) AS pair, max(i) + 1 AS n_rows
+         FROM c WHERE regexp_matches(matrix, '^a_.+$') GROUP BY 1) a
+    JOIN
+        (SELECT regexp_extract(matrix, '^b_(.+)$', 1) AS pair, max(j) + 1 AS n_cols
+         FROM c WHERE regexp_matches(matrix, '^b_.+$') GROUP BY 1) b
+    USING (pair)
+),
+grid AS (
+    SELECT pair, unnest(range(n_rows)) AS i, n_cols FROM shape
+),
+cells AS (SELECT pair, i, unnest(range(n_cols)) AS j FROM grid)
+SELECT cells.pair, cells.i, cells.j, coalesce(p.value, 0.0) AS value
+FROM cells LEFT JOIN ({MATRIX_MULTIPLY_SQL}) p
+  ON p.pair = cells.pair AND p.i = cells.i AND p.j = cells.j
+"""
+
+MATRIX_RECONCILE_CELLS_SQL = r"""
+WITH c AS (SELECT DISTINCT matrix, i, j, value FROM matrix_cells),
+x AS (SELECT regexp_extract(matrix, '^x_(.+)$', 1) AS pair, i, j, value FROM c
+      WHERE regexp_matches(matrix, '^x_.+$')),
+y AS (SELECT regexp_extract(matrix, '^y_(.+)$', 1) AS pair, i, j, value FROM c
+      WHERE regexp_matches(matrix, '^y_.+$')),
+cmp AS (
+    SELECT coalesce(x.pair, y.pair) AS pair, coalesce(x.i, y.i) AS i, coalesce(x.j, y.j) AS j,
+        CASE WHEN y.pair IS NULL THEN 'missing'
+             WHEN x.pair IS NULL THEN 'extra'
+             WHEN isnan(x.value) OR isnan(y.value) OR abs(x.value - y.value) > 1e-10 THEN 'mismatch'
+        END AS kind,
+        x.value AS expected, y.value AS actual
+    FROM x FULL OUTER JOIN y ON x.pair = y.pair AND x.i = y.i AND x.j = y.j
+)
+SELECT pair, i, j, kind, expected, actual FROM cmp WHERE kind IS NOT NULL
+"""

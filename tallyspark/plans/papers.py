@@ -107,3 +107,110 @@ def similar_papers_per_query(spark: SparkSession, data_dir: str, k: int = 10) ->
     """For every stored query, the k closest papers by stemmed term counts."""
     return _similar(spark, data_dir, None, k, stemmed=True, per_query=True)
 
+
+
+# Expected-result SQL (DuckDB dialect) stating what the unstemmed paper jobs
+# return, over tables registered under their own names.  Used to test the jobs.
+
+_WS = r"[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]"
+
+_CLEAN = (
+    r"regexp_replace(replace(regexp_replace(lower(coalesce({text}, '')), "
+    rf"'^{_WS}+|{_WS}+$', '', 'g'), '-', ' '), "
+    r"'[^\p{L}\p{N}_\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]', '', 'g')"
+)
+
+
+def _tokens_sql(table: str, key: str, text: str) -> str:
+    """Rows ``rid, key, pos, tok``: cleaned tokens without English stop words."""
+    return f"""
+    WITH src AS (SELECT row_number() OVER () AS rid, {key} AS k, {text} AS t FROM {table}),
+    split AS (
+        SELECT rid, k, regexp_split_to_array({_CLEAN.replace('{text}', 't')}, '{_WS}+') AS toks FROM src
+    ),
+    tok AS (SELECT rid, k, unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos FROM split)
+    SELECT rid, k, pos, tok FROM tok
+    WHERE tok <> '' AND NOT EXISTS (SELECT 1 FROM stop_words s WHERE s.lang = 'en' AND s.word = tok)
+    """
+
+
+def _terms_sql(table: str, key: str, text: str) -> str:
+    """Rows ``rid, k, term, tf`` of unigrams and bigrams of 2+ character tokens."""
+    return f"""
+    WITH kept AS (SELECT * FROM ({_tokens_sql(table, key, text)}) WHERE length(tok) >= 2),
+    seq AS (SELECT rid, k, tok, lead(tok) OVER (PARTITION BY rid ORDER BY pos) AS nxt FROM kept),
+    terms AS (
+        SELECT rid, k, tok AS term FROM seq
+        UNION ALL SELECT rid, k, tok || ' ' || nxt FROM seq WHERE nxt IS NOT NULL
+    )
+    SELECT rid, k, term, count(*)::BIGINT AS tf FROM terms GROUP BY rid, k, term
+    """
+
+
+PAPER_CLEAN_TEXT_SQL = f"""
+WITH src AS (SELECT row_number() OVER () AS rid, id FROM papers),
+tok AS ({_tokens_sql('papers', 'id', 'summary')})
+SELECT src.id, coalesce(string_agg(tok.tok, ' ' ORDER BY tok.pos), '') AS clean_text
+FROM src LEFT JOIN tok USING (rid)
+GROUP BY src.rid, src.id
+"""
+
+PAPER_TERMS_SQL = f"""
+SELECT k AS id, term, tf FROM ({_terms_sql('papers', 'id', 'summary')})
+"""
+
+QUERY_TERMS_SQL = f"""
+SELECT k AS query_id, term, tf FROM ({_terms_sql('paper_queries', 'query_id', 'query_text')})
+"""
+
+PAPER_VECTOR_NORMS_SQL = f"""
+WITH src AS (SELECT row_number() OVER () AS rid, id FROM papers),
+t AS ({_terms_sql('papers', 'id', 'summary')})
+SELECT src.id, coalesce(sum(t.tf * t.tf), 0)::BIGINT AS norm_sq
+FROM src LEFT JOIN t USING (rid)
+GROUP BY src.rid, src.id
+"""
+
+_SCORES_SQL = f"""
+WITH p AS ({_terms_sql('papers', 'id', 'summary')}),
+q AS ({_terms_sql('paper_queries', 'query_id', 'query_text')}),
+pn AS (
+    SELECT src.rid, src.id, coalesce(sum(p.tf * p.tf), 0) AS n
+    FROM (SELECT row_number() OVER () AS rid, id FROM papers) src LEFT JOIN p USING (rid)
+    GROUP BY src.rid, src.id
+),
+qn AS (
+    SELECT qs.query_id, coalesce(sum(q.tf * q.tf), 0) AS n
+    FROM paper_queries qs LEFT JOIN q ON q.k = qs.query_id
+    GROUP BY qs.query_id
+),
+dots AS (
+    SELECT q.k AS query_id, p.rid, sum(p.tf * q.tf) AS dot
+    FROM p JOIN q USING (term) GROUP BY q.k, p.rid
+),
+pairs AS (
+    SELECT qn.query_id, pn.rid, pn.id, coalesce(dots.dot, 0)::BIGINT AS dot,
+        CASE WHEN pn.n > 0 AND qn.n > 0 THEN coalesce(dots.dot, 0) / sqrt(pn.n::DOUBLE * qn.n)
+             ELSE -1.0 END AS score
+    FROM qn, pn LEFT JOIN dots ON dots.rid = pn.rid AND dots.query_id = qn.query_id
+)
+SELECT * FROM pairs
+"""
+
+PAPER_QUERY_SCORES_SQL = f"""
+SELECT id, dot, score FROM ({_SCORES_SQL})
+WHERE query_id = (SELECT min(query_id) FROM paper_queries)
+"""
+
+SIMILAR_PAPERS_PER_QUERY_UNSTEMMED_SQL = f"""
+SELECT query_id, rank, id, score FROM (
+    SELECT query_id, id, score,
+        (row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, id, rid))::INTEGER AS rank
+    FROM ({_SCORES_SQL})
+) WHERE rank <= 10
+"""
+
+SIMILAR_PAPERS_UNSTEMMED_SQL = f"""
+SELECT rank, id, score FROM ({SIMILAR_PAPERS_PER_QUERY_UNSTEMMED_SQL})
+WHERE query_id = (SELECT min(query_id) FROM paper_queries)
+"""

@@ -214,3 +214,63 @@ FROM ({CHECKED_LINES_SQL})
 WHERE quantity IS NOT NULL AND price IS NOT NULL
 GROUP BY period, month
 """
+
+RETAIL_CUSTOMER_LINES_VALID_SQL = f"""
+SELECT invoice, customer_id, quantity, price, (price * quantity)::DECIMAL(33,7) AS revenue, period
+FROM ({CHECKED_LINES_SQL})
+WHERE customer_id IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+"""
+
+RETAIL_PRODUCT_LINES_VALID_SQL = f"""
+SELECT invoice, stock_code, quantity, price, (price * quantity)::DECIMAL(33,7) AS revenue, period
+FROM ({CHECKED_LINES_SQL})
+WHERE stock_code IS NOT NULL AND stock_code <> '' AND quantity IS NOT NULL AND price IS NOT NULL
+"""
+
+TOP_BUYERS_OVERALL_SQL = f"""
+WITH t AS (
+    SELECT customer_id, sum(price * quantity)::DECIMAL(38,7) AS revenue
+    FROM ({CHECKED_LINES_SQL})
+    WHERE customer_id IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+    GROUP BY customer_id
+)
+SELECT rank, customer_id, revenue FROM (
+    SELECT (row_number() OVER (ORDER BY revenue DESC, customer_id))::INTEGER AS rank, customer_id, revenue
+    FROM t
+) WHERE rank <= 10
+"""
+
+TOP_BUYERS_BY_COUNTRY_SQL = f"""
+WITH t AS (
+    SELECT country, customer_id, sum(price * quantity)::DECIMAL(38,7) AS revenue
+    FROM ({CHECKED_LINES_SQL})
+    WHERE customer_id IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+    GROUP BY country, customer_id
+)
+SELECT country, rank, customer_id, revenue FROM (
+    SELECT country,
+           (row_number() OVER (PARTITION BY country ORDER BY revenue DESC, customer_id))::INTEGER AS rank,
+           customer_id, revenue
+    FROM t
+) WHERE rank <= 10
+"""
+
+PRODUCT_TOTALS_PER_PERIOD_SQL = f"""
+SELECT period, stock_code,
+       sum(quantity)::DECIMAL(38,3) AS total_quantity,
+       sum(price * quantity)::DECIMAL(38,7) AS total_revenue
+FROM ({CHECKED_LINES_SQL})
+WHERE stock_code IS NOT NULL AND stock_code <> '' AND quantity IS NOT NULL AND price IS NOT NULL
+GROUP BY period, stock_code
+"""
+
+BEST_SELLERS_BY_PERIOD_SQL = f"""
+WITH t AS ({PRODUCT_TOTALS_PER_PERIOD_SQL})
+SELECT period, 'quantity' AS metric, stock_code, total_quantity::DECIMAL(38,7) AS total
+FROM (SELECT *, row_number() OVER (PARTITION BY period ORDER BY total_quantity DESC, stock_code) AS r FROM t)
+WHERE r = 1
+UNION ALL
+SELECT period, 'revenue' AS metric, stock_code, total_revenue AS total
+FROM (SELECT *, row_number() OVER (PARTITION BY period ORDER BY total_revenue DESC, stock_code) AS r FROM t)
+WHERE r = 1
+"""

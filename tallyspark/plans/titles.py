@@ -223,3 +223,42 @@ SELECT decade, rank, word, n FROM (
     FROM counts
 ) WHERE rank <= 15
 """
+
+TITLE_TOKENS_SQL = r"""
+WITH w AS (
+    SELECT tconst, regexp_extract_all(primary_title, '[\p{L}\p{N}_'']+') AS ws FROM titles
+)
+SELECT tconst, pos::INTEGER AS pos, lower(ws[pos]) AS word
+FROM (SELECT tconst, ws, generate_subscripts(ws, 1) AS pos FROM w)
+"""
+
+TITLE_CONTENT_WORDS_SQL = f"""
+SELECT t.tconst, t.pos, t.word
+FROM ({TITLE_TOKENS_SQL}) t JOIN titles USING (tconst)
+WHERE titles.title_type IN ('movie', 'short')
+  AND NOT EXISTS (
+    SELECT 1 FROM stop_words s
+    WHERE s.word = t.word AND s.lang IN ('en', 'de', 'es', 'fr', 'it')
+  )
+"""
+
+TITLE_KEYWORDS_BY_TYPE_SQL = r"""
+WITH words AS (
+    SELECT title_type, lower(unnest(regexp_extract_all(primary_title, '[\p{L}\p{N}_'']+'))) AS word
+    FROM titles
+),
+counts AS (
+    SELECT title_type, word, count(*)::BIGINT AS n
+    FROM words w
+    WHERE NOT EXISTS (
+        SELECT 1 FROM stop_words s
+        WHERE s.word = w.word AND s.lang IN ('en', 'de', 'es', 'fr', 'it')
+    )
+    GROUP BY title_type, word
+)
+SELECT title_type, rank, word, n FROM (
+    SELECT title_type, (row_number() OVER (PARTITION BY title_type ORDER BY n DESC, word))::INTEGER AS rank,
+           word, n
+    FROM counts
+) WHERE rank <= 15
+"""

@@ -7,9 +7,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from tallyspark.plans import matrices, sales, titles
+from tallyspark.plans import matrices, papers, sales, titles
 
-TABLES = ["titles", "stop_words", "retail_lines", "matrix_cells"]
+TABLES = ["titles", "stop_words", "retail_lines", "matrix_cells", "papers", "paper_queries"]
 
 CASES = [
     (titles.title_word_counts, titles.TITLE_WORD_COUNTS_SQL),
@@ -25,6 +25,24 @@ CASES = [
     (sales.best_sellers, sales.BEST_SELLERS_SQL),
     (matrices.matrix_multiply, matrices.MATRIX_MULTIPLY_SQL),
     (matrices.matrix_reconcile, matrices.MATRIX_RECONCILE_SQL),
+    (titles.title_tokens, titles.TITLE_TOKENS_SQL),
+    (titles.title_content_words, titles.TITLE_CONTENT_WORDS_SQL),
+    (titles.title_keywords_by_type, titles.TITLE_KEYWORDS_BY_TYPE_SQL),
+    (sales.retail_customer_lines_valid, sales.RETAIL_CUSTOMER_LINES_VALID_SQL),
+    (sales.retail_product_lines_valid, sales.RETAIL_PRODUCT_LINES_VALID_SQL),
+    (sales.top_buyers_overall, sales.TOP_BUYERS_OVERALL_SQL),
+    (sales.top_buyers_by_country, sales.TOP_BUYERS_BY_COUNTRY_SQL),
+    (sales.product_totals_per_period, sales.PRODUCT_TOTALS_PER_PERIOD_SQL),
+    (sales.best_sellers_by_period, sales.BEST_SELLERS_BY_PERIOD_SQL),
+    (matrices.matrix_multiply_filled, matrices.MATRIX_MULTIPLY_FILLED_SQL),
+    (matrices.matrix_reconcile_cells, matrices.MATRIX_RECONCILE_CELLS_SQL),
+    (papers.paper_clean_text, papers.PAPER_CLEAN_TEXT_SQL),
+    (papers.paper_terms, papers.PAPER_TERMS_SQL),
+    (papers.query_terms, papers.QUERY_TERMS_SQL),
+    (papers.paper_vector_norms, papers.PAPER_VECTOR_NORMS_SQL),
+    (papers.paper_query_scores, papers.PAPER_QUERY_SCORES_SQL),
+    (papers.similar_papers_unstemmed, papers.SIMILAR_PAPERS_UNSTEMMED_SQL),
+    (papers.similar_papers_per_query_unstemmed, papers.SIMILAR_PAPERS_PER_QUERY_UNSTEMMED_SQL),
 ]
 
 
