@@ -143,3 +143,33 @@ cmp AS (
 )
 SELECT pair, i, j, kind, expected, actual FROM cmp WHERE kind IS NOT NULL
 """
+
+DENSE_EXPORT_SQL = r"""
+WITH c AS (SELECT DISTINCT matrix, i, j, value FROM matrix_cells),
+shape AS (SELECT matrix, max(i) + 1 AS n, max(j) + 1 AS m FROM c GROUP BY matrix),
+grid AS (SELECT matrix, unnest(range(n)) AS i, m FROM shape),
+cells AS (SELECT matrix, i, unnest(range(m)) AS j FROM grid)
+SELECT g.matrix, g.i, list(coalesce(c.value, 0.0) ORDER BY g.j) AS values
+FROM cells g LEFT JOIN c ON c.matrix = g.matrix AND c.i = g.i AND c.j = g.j
+GROUP BY g.matrix, g.i
+"""
+
+DENSE_TO_COO_SQL = r"""
+WITH d AS (SELECT DISTINCT matrix, line_no, line FROM dense_rows),
+data AS (
+    SELECT * FROM d
+    WHERE NOT regexp_full_match(line, '[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]*')
+      AND NOT regexp_matches(line, '^[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]*#')
+),
+num AS (
+    SELECT matrix, row_number() OVER (PARTITION BY matrix ORDER BY line_no) - 1 AS i,
+        regexp_split_to_array(
+            regexp_replace(line, '^[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+|[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+$', '', 'g'),
+            '[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+') AS vals
+    FROM data
+),
+ragged AS (SELECT matrix FROM num GROUP BY matrix HAVING min(len(vals)) <> max(len(vals)))
+SELECT matrix, i::BIGINT AS i, (pos - 1)::BIGINT AS j, vals[pos]::DOUBLE AS value
+FROM (SELECT *, generate_subscripts(vals, 1) AS pos FROM num)
+WHERE matrix NOT IN (SELECT matrix FROM ragged)
+"""

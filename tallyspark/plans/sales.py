@@ -274,3 +274,44 @@ SELECT period, 'revenue' AS metric, stock_code, total_revenue AS total
 FROM (SELECT *, row_number() OVER (PARTITION BY period ORDER BY total_revenue DESC, stock_code) AS r FROM t)
 WHERE r = 1
 """
+
+RETAIL_REJECTED_LINES_SQL = r"""
+WITH c AS (
+    SELECT *,
+        regexp_full_match(customer_id, '\s*[+-]?[0-9]+\s*')
+            AND TRY_CAST(trim(customer_id) AS BIGINT) IS NOT NULL AS cust_ok,
+        regexp_full_match(quantity, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+            AND TRY_CAST(trim(quantity) AS DECIMAL(14,3)) IS NOT NULL
+        AND regexp_full_match(price, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+            AND TRY_CAST(trim(price) AS DECIMAL(18,4)) IS NOT NULL AS num_ok,
+        stock_code IS NOT NULL AND stock_code <> '' AS code_ok
+    FROM retail_lines
+)
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, period,
+       loaded_at,
+       NOT coalesce(cust_ok AND num_ok, false) AS bad_customer,
+       NOT coalesce(code_ok AND num_ok, false) AS bad_product
+FROM c
+WHERE NOT coalesce(cust_ok AND num_ok, false) OR NOT coalesce(code_ok AND num_ok, false)
+"""
+
+TOP_BUYERS_REPORT_SQL = f"""
+SELECT period, rank,
+    to_json('Customer_ID: ' || customer_id::VARCHAR) || chr(9)
+    || to_json('With Total Revenues: ' || round(revenue, 2)::DECIMAL(38,2)::VARCHAR) AS line
+FROM ({TOP_BUYERS_PER_PERIOD_SQL})
+"""
+
+BEST_SELLERS_REPORT_SQL = f"""
+SELECT metric,
+    CASE WHEN metric = 'quantity'
+         THEN to_json('The Best Selling Product in Terms of (Quantity) has:') || chr(9) || '['
+              || to_json('StockCode: ' || stock_code) || ', '
+              || to_json('Total Quantity: ' || regexp_replace(regexp_replace(total::VARCHAR, '0+$', ''), '\\.$', '.0'))
+              || ']'
+         ELSE to_json('The Best Selling Product in Terms of (Revenues) has:') || chr(9) || '['
+              || to_json('StockCode: ' || stock_code) || ', '
+              || to_json('Total Revenues: ' || round(total, 2)::DECIMAL(38,2)::VARCHAR) || ']'
+    END AS line
+FROM ({BEST_SELLERS_SQL})
+"""

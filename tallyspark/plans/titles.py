@@ -262,3 +262,34 @@ SELECT title_type, rank, word, n FROM (
     FROM counts
 ) WHERE rank <= 15
 """
+
+TITLE_KEYWORDS_BY_GENRE_COMPAT_SQL = r"""
+WITH movie AS (
+    SELECT primary_title, regexp_extract_all(coalesce(genres, '\N'), '[\p{L}\p{N}_'']+') AS gs
+    FROM titles WHERE title_type = 'movie'
+),
+words AS (
+    SELECT gs, lower(unnest(regexp_extract_all(primary_title, '[\p{L}\p{N}_'']+'))) AS word FROM movie
+),
+kept AS (
+    SELECT gs, word FROM words w WHERE NOT EXISTS (SELECT 1 FROM stop_words s WHERE s.word = w.word)
+),
+counts AS (
+    SELECT genre, word, count(*)::BIGINT AS n
+    FROM (SELECT unnest(gs) AS genre, word FROM kept)
+    GROUP BY genre, word
+)
+SELECT genre, rank, word, n FROM (
+    SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY n DESC, word))::INTEGER AS rank, word, n
+    FROM counts
+) WHERE rank <= 15
+"""
+
+TITLE_KEYWORDS_REPORT_SQL = f"""
+SELECT rank, n::VARCHAR || chr(9) || to_json(word) AS line FROM ({TITLE_KEYWORDS_TOP_SQL})
+"""
+
+TITLE_KEYWORDS_BY_GENRE_REPORT_SQL = f"""
+SELECT genre, rank, '[' || to_json(genre) || ', ' || to_json(word) || ']' || chr(9) || n::VARCHAR AS line
+FROM ({TITLE_KEYWORDS_BY_GENRE_SQL})
+"""

@@ -9,7 +9,7 @@ import pytest
 
 from tallyspark.plans import matrices, papers, sales, titles
 
-TABLES = ["titles", "stop_words", "retail_lines", "matrix_cells", "papers", "paper_queries"]
+TABLES = ["titles", "stop_words", "retail_lines", "matrix_cells", "papers", "paper_queries", "dense_rows"]
 
 CASES = [
     (titles.title_word_counts, titles.TITLE_WORD_COUNTS_SQL),
@@ -36,6 +36,14 @@ CASES = [
     (sales.best_sellers_by_period, sales.BEST_SELLERS_BY_PERIOD_SQL),
     (matrices.matrix_multiply_filled, matrices.MATRIX_MULTIPLY_FILLED_SQL),
     (matrices.matrix_reconcile_cells, matrices.MATRIX_RECONCILE_CELLS_SQL),
+    (titles.title_keywords_by_genre_compat, titles.TITLE_KEYWORDS_BY_GENRE_COMPAT_SQL),
+    (titles.title_keywords_report, titles.TITLE_KEYWORDS_REPORT_SQL),
+    (titles.title_keywords_by_genre_report, titles.TITLE_KEYWORDS_BY_GENRE_REPORT_SQL),
+    (sales.retail_rejected_lines, sales.RETAIL_REJECTED_LINES_SQL),
+    (sales.top_buyers_report, sales.TOP_BUYERS_REPORT_SQL),
+    (sales.best_sellers_report, sales.BEST_SELLERS_REPORT_SQL),
+    (matrices.dense_export, matrices.DENSE_EXPORT_SQL),
+    (matrices.dense_to_coo, matrices.DENSE_TO_COO_SQL),
     (papers.paper_clean_text, papers.PAPER_CLEAN_TEXT_SQL),
     (papers.paper_terms, papers.PAPER_TERMS_SQL),
     (papers.query_terms, papers.QUERY_TERMS_SQL),
@@ -47,6 +55,8 @@ CASES = [
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 9) + 0.0
     if isinstance(v, Decimal):
@@ -72,6 +82,6 @@ def test_job_matches_expected_sql(spark, data_root, folder, job, sql):
     df = job(spark, path)
     cols, expected = _duck(path, sql)
     assert df.columns == cols
-    got = sorted(tuple(_norm(v) for v in r) for r in df.collect())
-    want = sorted(tuple(_norm(v) for v in r) for r in expected)
+    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
+    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=repr)
     assert got == want
