@@ -315,3 +315,12 @@ SELECT metric,
     END AS line
 FROM ({BEST_SELLERS_SQL})
 """
+
+RETAIL_LINES_BY_PERIOD_WRITE_SQL = f"""
+SELECT invoice, stock_code, customer_id, quantity, price,
+    (price * quantity)::DECIMAL(33,7) AS revenue, period,
+    coalesce(customer_id IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL, false) AS valid_customer,
+    coalesce(stock_code IS NOT NULL AND stock_code <> '' AND quantity IS NOT NULL AND price IS NOT NULL, false)
+        AS valid_product
+FROM ({CHECKED_LINES_SQL})
+"""
