@@ -51,27 +51,34 @@ def _double_consonant(w: str) -> bool:
     return len(w) >= 2 and w[-1] == w[-2] and _is_consonant(w, len(w) - 1)
 
 
-def _cvc(w: str) -> bool:
-    """Ends consonant-vowel-consonant, the last not w, x or y."""
-    if len(w) < 3:
-        return False
-    return (
-        _is_consonant(w, len(w) - 3)
-        and not _is_consonant(w, len(w) - 2)
-        and _is_consonant(w, len(w) - 1)
-        and w[-1] not in "wxy"
-    )
-
-
-def _replace(w: str, rules, min_m: int) -> str:
+def _cvc(w: str, extended: bool) -> bool:
+    """Ends consonant-vowel-consonant, the last not w, x or y.  In the extended
+    mode a two-letter vowel-consonant word also counts as such a short syllable."""
+    if len(w) >= 3:
+        return (
+            _is_consonant(w, len(w) - 3)
+            and not _is_consonant(w, len(w) - 2)
+            and _is_consonant(w, len(w) - 1)
+            and w[-1] not in "wxy"
+        )
+    return extended and len(w) == 2 and not _is_consonant(w, 0) and _is_consonant(w, 1)
+
+
+def _first_rule(w: str, rules, cond) -> str:
+    """Apply the first rule whose suffix ``w`` ends with, if ``cond`` holds for
+    the remaining stem; later rules are not tried once a suffix matches."""
     for suffix, repl in rules:
         if w.endswith(suffix):
             stem = w[: len(w) - len(suffix)]
-            return stem + repl if _measure(stem) > min_m else w
+            return stem + repl if cond(stem) else w
     return w
 
 
-# Step 2 and step 3 suffix replacements of the algorithm, as (suffix, replacement).
+def _positive_measure(stem: str) -> bool:
+    return _measure(stem) > 0
+
+
+# Step 2 and step 3 suffix replacements, as (suffix, replacement), tried in order.
 _STEP2 = [
     ("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"),
     ("izer", "ize"), ("abli", "able"), ("alli", "al"), ("entli", "ent"),
@@ -88,45 +95,83 @@ _STEP4 = [
     "al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment",
     "ent", "ion", "ou", "ism", "ate", "iti", "ous", "ive", "ize",
 ]
+# Irregular forms of the extended mode: word, stem.
+_IRREGULAR = {
+    "skies": "sky", "sky": "sky", "dying": "die", "lying": "lie", "tying": "tie",
+    "news": "news", "innings": "inning", "inning": "inning", "outings": "outing",
+    "outing": "outing", "cannings": "canning", "canning": "canning", "howe": "howe",
+    "proceed": "proceed", "exceed": "exceed", "succeed": "succeed",
+}
+
+
+def _step2(w: str, extended: bool) -> str:
+    if not extended:
+        return _first_rule(w, _STEP2, _positive_measure)
+    if w.endswith("alli") and _positive_measure(w[:-4]):
+        return _step2(w[:-4] + "al", extended)
+    rules = [("bli", "ble") if r == ("abli", "able") else r for r in _STEP2]
+    rules += [("fulli", "ful")]
+    for suffix, repl in rules:
+        if w.endswith(suffix):
+            stem = w[: len(w) - len(suffix)]
+            return stem + repl if _positive_measure(stem) else w
+    if w.endswith("logi") and _positive_measure(w[:-3]):
+        return w[:-1]
+    return w
+
 
+def porter_stem(word: str, extended: bool = True) -> str:
+    """Stem one lower-case word.
 
-def porter_stem(word: str) -> str:
-    """Stem one lower-case word; words of one or two letters are unchanged."""
+    ``extended=False`` follows the 1980 paper.  The extended mode (default)
+    adds the common departures: words of one or two letters and a few
+    irregular forms are looked up or kept, four-letter ``-ies``/``-ied`` words
+    end in ``-ie``, ``y`` becomes ``i`` only after a consonant that is not the
+    first letter, step 2 uses ``bli``, ``fulli`` and ``logi`` and re-runs after
+    ``alli``, and a two-letter vowel-consonant stem is a short syllable.
+    """
     w = word
-    if len(w) <= 2:
-        return w
+    if extended:
+        if w in _IRREGULAR:
+            return _IRREGULAR[w]
+        if len(w) <= 2:
+            return w
     # Step 1a: plurals.
-    if w.endswith("sses"):
+    if extended and len(w) == 4 and w.endswith("ies"):
+        w = w[:-3] + "ie"
+    elif w.endswith("sses") or w.endswith("ies"):
         w = w[:-2]
-    elif w.endswith("ies"):
-        w = w[:-2]
-    elif w.endswith("ss"):
-        pass
-    elif w.endswith("s"):
+    elif w.endswith("s") and not w.endswith("ss"):
         w = w[:-1]
-    # Step 1b: -eed, -ed, -ing.
-    tidy = False
-    if w.endswith("eed"):
+    # Step 1b: -ied (extended), -eed, -ed, -ing.
+    if extended and w.endswith("ied"):
+        w = w[:-3] + ("ie" if len(w) == 4 else "i")
+    elif w.endswith("eed"):
         if _measure(w[:-3]) > 0:
             w = w[:-1]
-    elif w.endswith("ed") and _has_vowel(w[:-2]):
-        w, tidy = w[:-2], True
-    elif w.endswith("ing") and _has_vowel(w[:-3]):
-        w, tidy = w[:-3], True
-    if tidy:
-        if w.endswith(("at", "bl", "iz")):
-            w += "e"
-        elif _double_consonant(w) and w[-1] not in "lsz":
-            w = w[:-1]
-        elif _measure(w) == 1 and _cvc(w):
-            w += "e"
-    # Step 1c: terminal y after a vowel-bearing stem becomes i.
-    if w.endswith("y") and _has_vowel(w[:-1]):
-        w = w[:-1] + "i"
-    w = _replace(w, _STEP2, 0)
-    w = _replace(w, _STEP3, 0)
+    else:
+        tidy = False
+        if w.endswith("ed") and _has_vowel(w[:-2]):
+            w, tidy = w[:-2], True
+        elif w.endswith("ing") and _has_vowel(w[:-3]):
+            w, tidy = w[:-3], True
+        if tidy:
+            if w.endswith(("at", "bl", "iz")):
+                w += "e"
+            elif _double_consonant(w):
+                if w[-1] not in "lsz":
+                    w = w[:-1]
+            elif _measure(w) == 1 and _cvc(w, extended):
+                w += "e"
+    # Step 1c: terminal y.
+    if w.endswith("y"):
+        stem = w[:-1]
+        if (len(stem) > 1 and _is_consonant(stem, len(stem) - 1)) if extended else _has_vowel(stem):
+            w = stem + "i"
+    w = _step2(w, extended)
+    w = _first_rule(w, _STEP3, _positive_measure)
     # Step 4: drop a suffix when the stem has measure above 1.
-    for suffix in sorted(_STEP4, key=len, reverse=True):
+    for suffix in _STEP4:
         if w.endswith(suffix):
             stem = w[: len(w) - len(suffix)]
             if _measure(stem) > 1 and (suffix != "ion" or stem.endswith(("s", "t"))):
@@ -136,10 +181,10 @@ def porter_stem(word: str) -> str:
     if w.endswith("e"):
         stem = w[:-1]
         m = _measure(stem)
-        if m > 1 or (m == 1 and not _cvc(stem)):
+        if m > 1 or (m == 1 and not _cvc(stem, extended)):
             w = stem
     # Step 5b: -ll to -l when the measure is above 1.
-    if _measure(w) > 1 and _double_consonant(w) and w.endswith("l"):
+    if w.endswith("ll") and _measure(w[:-1]) > 1:
         w = w[:-1]
     return w
 

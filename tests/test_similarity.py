@@ -109,6 +109,14 @@ def test_porter_examples():
     assert {w: porter_stem(w) for w in pairs} == pairs
 
 
+def test_porter_extended_and_paper_modes_differ_where_expected():
+    extended = {"skies": "sky", "dying": "die", "ties": "tie", "died": "die", "news": "news",
+                "sensibly": "sensibl", "analogi": "analog", "hopefulli": "hope", "on": "on", "a": "a"}
+    assert {w: porter_stem(w) for w in extended} == extended
+    paper = {"ties": "ti", "died": "di", "sensibly": "sensibli"}
+    assert {w: porter_stem(w, extended=False) for w in paper} == paper
+
+
 def test_plan_has_no_cartesian_product_or_row_udf(spark):
     qv = sim.query_vectors(_query(spark, "image models"), STOPS)
     plan = sim.top_similar(_papers(spark), qv, STOPS, False, 10)._jdf.queryExecution().executedPlan().toString()
