@@ -1,9 +1,10 @@
 """Suffix stripping of English words (Porter, 1980, "An algorithm for suffix
-stripping"), applied to a distinct vocabulary through an Arrow-batched pandas UDF.
+stripping"), applied through Arrow-batched pandas UDFs.
 
-Stemming is the one text step Spark has no built-in for.  Jobs stem the
-distinct words of a corpus (far fewer than its tokens) and join the stems back,
-so the Python here runs once per distinct word, not once per token.
+Stemming is the one text step Spark has no built-in for.  ``stem`` stems one
+word per row (used on a distinct vocabulary); ``stem_tokens`` stems token
+arrays in place, so a corpus is stemmed where it lies with no shuffle, and a
+per-worker cache makes the rule chain run about once per distinct word.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 from pyspark.sql import functions as F
 
 # Ship this module's code with the UDF, so executors need not have the
@@ -207,3 +208,35 @@ def _stem_series(words: pd.Series) -> pd.Series:
 def stem(word: Column | str) -> Column:
     """Column expression stemming each value (Arrow-batched pandas UDF)."""
     return _stem_series(F.col(word) if isinstance(word, str) else word)
+
+
+# Stems already computed in this Python worker.  Workers are reused across
+# tasks, so a corpus's vocabulary is stemmed about once per worker; the cache
+# stops growing at this many words (longer tails are stemmed each time).
+_CACHE: dict[str, str] = {}
+MAX_CACHED_STEMS = 1 << 20
+
+
+def _cached_stem(w: str) -> str:
+    s = _CACHE.get(w)
+    if s is None:
+        s = porter_stem(w)
+        if len(_CACHE) < MAX_CACHED_STEMS:
+            _CACHE[w] = s
+    return s
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _stem_array_series(arrays: pd.Series) -> pd.Series:
+    return pd.Series(
+        [None if a is None else [_cached_stem(w) for w in a] for a in arrays], dtype=object
+    )
+
+
+def stem_tokens(tokens: Column | str) -> Column:
+    """Column expression stemming every word of an array in place, order kept.
+
+    Works inside each row, so a tokenized corpus is stemmed where it lies,
+    without a shuffle; repeated words hit the worker's stem cache.
+    """
+    return _stem_array_series(F.col(tokens) if isinstance(tokens, str) else tokens)

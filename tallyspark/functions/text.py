@@ -69,7 +69,8 @@ def clean_tokens(text: Column | str, stop_words: Iterable[str] = ()) -> Column:
     each hyphen-minus becomes a space; every character that is not a letter,
     digit, underscore or white space is deleted (``and/or`` → ``andor``); the
     text is split on runs of white space; tokens equal to a stop word are
-    dropped.  Stop words are a small bounded list held in the expression.
+    dropped.  Stop words are a bounded list held in the expression; the
+    optimizer turns the membership test into a hash-set lookup.
     """
     ws = WHITESPACE_CLASS
     s = lower_chars(F.coalesce(_col(text), F.lit("")))
@@ -79,8 +80,7 @@ def clean_tokens(text: Column | str, stop_words: Iterable[str] = ()) -> Column:
     tokens = F.filter(F.split(s, rf"[{ws}]+"), lambda t: t != "")
     stops = sorted(set(stop_words))
     if stops:
-        stop_arr = F.array(*[F.lit(w) for w in stops])
-        tokens = F.filter(tokens, lambda t: ~F.array_contains(stop_arr, t))
+        tokens = F.filter(tokens, lambda t: ~t.isin(*stops))
     return tokens
 
 

@@ -6,8 +6,9 @@ every adjacent pair.  Weights are raw counts (no IDF, no hashing).
 
 Scale design:
 
-* Bags of words are counted inside each row (``term_counts``), so building
-  vectors and their norms needs no shuffle.
+* Bags of words are counted inside each row (``term_counts``), and stemming
+  also works in place (``stem_tokens``), so building vectors and their norms
+  needs no shuffle.
 * Dot products use an inverted-index join: paper terms stream through a
   broadcast hash join with the (small, size-checked) query term table, and the
   products are summed per (query, paper).  Only papers sharing a term with a
@@ -24,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.stemming import stem
+from tallyspark.functions.stemming import stem_tokens
 from tallyspark.functions.text import (
     clean_tokens,
     min_length,
@@ -52,30 +53,10 @@ def stop_list(stop_words: DataFrame, lang: str = "en", max_words: int = MAX_STOP
     return [r.word for r in rows if r.word is not None]
 
 
-def stem_token_arrays(df: DataFrame, tokens: str, keys: list[str]) -> DataFrame:
-    """Replace each token by its stem; ``keys`` must identify a row.
-
-    The distinct vocabulary is stemmed once (pandas UDF), joined back to the
-    token positions (broadcast when the vocabulary is small enough, a shuffle
-    join otherwise) and the tokens are regrouped in their original order.
-    Rows without tokens get an empty array.
-    """
-    exploded = df.select(*keys, F.posexplode_outer(tokens).alias("_pos", "_word"))
-    vocab = (
-        exploded.select(F.col("_word")).filter(F.col("_word").isNotNull()).distinct()
-        .withColumn("_stem", stem("_word"))
-    )
-    joined = exploded.join(bounded_broadcast(vocab), "_word", "left")
-    item = F.when(F.col("_word").isNotNull(), F.struct(F.col("_pos"), F.col("_stem")))
-    return joined.groupBy(*keys).agg(
-        F.transform(F.sort_array(F.collect_list(item)), lambda x: x["_stem"]).alias(tokens)
-    )
-
-
 def text_tokens(df: DataFrame, text: str, keys: list[str], stops: list[str], stemmed: bool) -> DataFrame:
     """``*keys, tokens``: cleaned tokens of ``text``, stop words removed, maybe stemmed."""
-    out = df.select(*keys, clean_tokens(text, stops).alias("tokens"))
-    return stem_token_arrays(out, "tokens", keys) if stemmed else out
+    tokens = clean_tokens(text, stops)
+    return df.select(*keys, (stem_tokens(tokens) if stemmed else tokens).alias("tokens"))
 
 
 def term_vectors(tokens_df: DataFrame, keys: list[str]) -> DataFrame:
@@ -210,7 +191,8 @@ def _fill_lists(papers: DataFrame, stops: list[str], stemmed: bool, k: int):
     without terms by id.  ``by_id``: the first k papers by id.  Vectors are
     built only for the papers among the first ``m`` ids (a filter the parquet
     scan applies), with ``m`` growing until enough papers with terms are seen;
-    every result brought to the driver is cut to at most 2k - 1 rows.
+    that head is kept in memory while both lists are taken from it, and every
+    result brought to the driver is cut to at most 2k - 1 rows.
     """
     need = 2 * k - 1
     m = 4 * need
@@ -225,14 +207,16 @@ def _fill_lists(papers: DataFrame, stops: list[str], stemmed: bool, k: int):
             head = paper_vectors(papers.filter(F.col("id") <= last[0].id), stops, stemmed)
         else:
             head = paper_vectors(papers, stops, stemmed).filter(F.col("id") <= last[0].id)
-        head = head.select("_row", "id", "norm_sq")
-        with_terms = head.filter(F.col("norm_sq") > 0).orderBy(*order).limit(need).collect()
-        if len(with_terms) >= need or whole:
-            empty = []
-            if len(with_terms) < need:
-                empty = head.filter(F.col("norm_sq") == 0).orderBy(*order).limit(need - len(with_terms)).collect()
-            by_id = head.orderBy(*order).limit(k).collect()
-            return _literal_rows(with_terms + empty), _literal_rows(by_id)
+        head = head.select("_row", "id", "norm_sq").persist()
+        try:
+            by_class = (
+                head.orderBy((F.col("norm_sq") > 0).desc(), *order).limit(need).collect()
+            )
+            if whole or sum(1 for r in by_class if r.norm_sq > 0) >= need:
+                by_id = head.orderBy(*order).limit(k).collect()
+                return _literal_rows(by_class), _literal_rows(by_id)
+        finally:
+            head.unpersist()
         m *= 4
 
 

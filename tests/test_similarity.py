@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyspark.functions.stemming import porter_stem
+from tallyspark.functions.stemming import porter_stem, stem, stem_tokens
 from tallyspark.functions.text import clean_tokens, min_length, term_counts, unigrams_and_bigrams
 from tallyspark.operators import similarity as sim
 
@@ -109,6 +109,22 @@ def test_porter_examples():
     assert {w: porter_stem(w) for w in pairs} == pairs
 
 
+def test_in_row_stemming_equals_word_stemming(spark):
+    rows = [
+        (1, ["running", "runs", "running", "ponies", "a"]),
+        (2, []),
+        (3, None),
+        (4, ["generalizations", "caresses", "sky", "skies"]),
+    ]
+    df = spark.createDataFrame(rows, "k int, tokens array<string>")
+    got = {r.k: r.s for r in df.select("k", stem_tokens("tokens").alias("s")).collect()}
+    want = {k: None if t is None else [porter_stem(w) for w in t] for k, t in rows}
+    assert got == want
+    words = df.select(F.explode("tokens").alias("w")).distinct()
+    by_word = {r.w: r.s for r in words.select("w", stem("w").alias("s")).collect()}
+    assert all(by_word[w] == porter_stem(w) for w in by_word)
+
+
 def test_porter_extended_and_paper_modes_differ_where_expected():
     extended = {"skies": "sky", "dying": "die", "ties": "tie", "died": "die", "news": "news",
                 "sensibly": "sensibl", "analogi": "analog", "hopefulli": "hope", "on": "on", "a": "a"}
@@ -122,3 +138,9 @@ def test_plan_has_no_cartesian_product_or_row_udf(spark):
     plan = sim.top_similar(_papers(spark), qv, STOPS, False, 10)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_stemmed_vectors_need_no_shuffle(spark):
+    pv = sim.paper_vectors(_papers(spark), STOPS, stemmed=True)
+    plan = pv._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "hashpartitioning" not in plan
