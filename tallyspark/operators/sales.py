@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numbers import PRICE_TYPE, QUANTITY_TYPE, parse_decimal, parse_integer
@@ -122,3 +122,44 @@ def best_sellers(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return best_by_measures(
         totals, "stock_code", {"quantity": "total_quantity", "revenue": "total_revenue"}, by
     )
+
+
+def retail_year_start(ts: Column) -> Column:
+    """Calendar year in which the retail year of ``ts`` starts.
+
+    Retail years run December to November, so December belongs to the year
+    that starts in it and January to November to the one that started the
+    December before.
+    """
+    return F.when(F.month(ts) == 12, F.year(ts)).otherwise(F.year(ts) - 1)
+
+
+def late_delivery_share(checked: DataFrame) -> DataFrame:
+    """Per delivery period: how many lines, and how much revenue, arrived in a
+    later retail year than the one their invoice was raised in.
+
+    ``period, lines, late_lines, late_line_share, revenue, late_revenue,
+    late_revenue_share, max_delay_days``.  Line counts cover every delivered
+    line; revenue covers lines whose quantity and price parse.  A revenue
+    share is null when the period's revenue is zero or absent.  One
+    aggregation with partial sums per task; the output has one row per period.
+    """
+    late = retail_year_start(F.col("invoice_date")) < retail_year_start(F.col("loaded_at"))
+    totals = checked.groupBy("period").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(late).alias("late_lines"),
+        F.sum("revenue").cast(TOTAL_REVENUE_TYPE).alias("revenue"),
+        F.sum(F.when(late, F.col("revenue"))).cast(TOTAL_REVENUE_TYPE).alias("late_revenue"),
+        F.max(F.datediff(F.col("loaded_at"), F.col("invoice_date"))).alias("max_delay_days"),
+    )
+    rev = F.col("revenue").cast("double")
+    return totals.select(
+        "period", "lines", "late_lines",
+        (F.col("late_lines").cast("double") / F.col("lines").cast("double")).alias("late_line_share"),
+        "revenue",
+        F.coalesce(F.col("late_revenue"), F.when(F.col("revenue").isNotNull(), F.lit(0).cast(TOTAL_REVENUE_TYPE)))
+        .alias("late_revenue"),
+        F.when(rev != 0, F.coalesce(F.col("late_revenue").cast("double"), F.lit(0.0)) / rev)
+        .alias("late_revenue_share"),
+        "max_delay_days",
+    )

@@ -143,6 +143,13 @@ def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_delivery_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lines and of revenue in each delivery period whose invoice was
+    raised in an earlier retail year (December to November), with the longest
+    delay in days.  Separates late deliveries from a period's own sales."""
+    return sales.late_delivery_share(_checked(spark, data_dir))
+
+
 # Jobs over sales files rather than the table.
 
 
@@ -168,7 +175,8 @@ SELECT invoice, stock_code, period, country, invoice_date,
     CASE WHEN regexp_full_match(quantity, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
          THEN TRY_CAST(trim(quantity) AS DECIMAL(14,3)) END AS quantity,
     CASE WHEN regexp_full_match(price, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-         THEN TRY_CAST(trim(price) AS DECIMAL(18,4)) END AS price
+         THEN TRY_CAST(trim(price) AS DECIMAL(18,4)) END AS price,
+    loaded_at
 FROM retail_lines
 """
 
@@ -215,6 +223,28 @@ WHERE quantity IS NOT NULL AND price IS NOT NULL
 GROUP BY period, month
 """
 
+LATE_DELIVERY_SHARE_SQL = f"""
+WITH y AS (
+    SELECT period, invoice_date, loaded_at, price * quantity AS revenue,
+        (CASE WHEN month(invoice_date) = 12 THEN year(invoice_date) ELSE year(invoice_date) - 1 END)
+        < (CASE WHEN month(loaded_at) = 12 THEN year(loaded_at) ELSE year(loaded_at) - 1 END) AS late
+    FROM ({CHECKED_LINES_SQL})
+),
+t AS (
+    SELECT period, count(*)::BIGINT AS lines, count(*) FILTER (WHERE late)::BIGINT AS late_lines,
+        sum(revenue)::DECIMAL(38,7) AS revenue,
+        sum(CASE WHEN late THEN revenue END)::DECIMAL(38,7) AS late_revenue,
+        max(date_diff('day', invoice_date::DATE, loaded_at::DATE))::INTEGER AS max_delay_days
+    FROM y GROUP BY period
+)
+SELECT period, lines, late_lines, late_lines::DOUBLE / lines AS late_line_share, revenue,
+    CASE WHEN revenue IS NULL THEN NULL ELSE coalesce(late_revenue, 0)::DECIMAL(38,7) END AS late_revenue,
+    CASE WHEN revenue::DOUBLE <> 0 THEN coalesce(late_revenue::DOUBLE, 0) / revenue::DOUBLE END
+        AS late_revenue_share,
+    max_delay_days
+FROM t
+"""
+
 RETAIL_CUSTOMER_LINES_VALID_SQL = f"""
 SELECT invoice, customer_id, quantity, price, (price * quantity)::DECIMAL(33,7) AS revenue, period
 FROM ({CHECKED_LINES_SQL})

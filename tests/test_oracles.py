@@ -19,6 +19,7 @@ CASES = [
     (titles.stop_word_union, titles.STOP_WORD_UNION_SQL),
     (titles.title_keywords_by_decade, titles.TITLE_KEYWORDS_BY_DECADE_SQL),
     (sales.revenue_by_month, sales.REVENUE_BY_MONTH_SQL),
+    (sales.late_delivery_share, sales.LATE_DELIVERY_SHARE_SQL),
     (sales.customer_revenue, sales.CUSTOMER_REVENUE_SQL),
     (sales.top_buyers_per_period, sales.TOP_BUYERS_PER_PERIOD_SQL),
     (sales.product_totals, sales.PRODUCT_TOTALS_SQL),

@@ -15,7 +15,7 @@ JOBS = [
     sales.customer_revenue, sales.top_buyers_per_period, sales.top_buyers_overall,
     sales.top_buyers_by_country, sales.top_buyers_report, sales.product_totals,
     sales.product_totals_per_period, sales.best_sellers, sales.best_sellers_by_period,
-    sales.best_sellers_report, sales.revenue_by_month, sales.retail_lines_by_period_write,
+    sales.best_sellers_report, sales.revenue_by_month, sales.late_delivery_share, sales.retail_lines_by_period_write,
     papers.paper_clean_text, papers.paper_terms, papers.paper_terms_stemmed, papers.paper_vector_norms,
     papers.paper_stem_vocabulary, papers.query_terms, papers.paper_query_scores,
     papers.similar_papers_unstemmed, papers.similar_papers, papers.similar_papers_per_query_unstemmed,

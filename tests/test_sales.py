@@ -104,3 +104,27 @@ def test_report_lines(spark):
                         '["StockCode: A\\"1", "Total Quantity: 108545.0"]')
     assert got[1].s == ('"The Best Selling Product in Terms of (Revenues) has:"\t'
                         '["StockCode: 22423", "Total Revenues: 327813.65"]')
+
+
+def test_late_delivery_share_by_retail_year(spark):
+    from datetime import datetime as dt
+
+    # Made-up deliveries: an on-time December invoice, a November invoice
+    # delivered in the next retail year, a late line whose price does not
+    # parse, and a period holding only lines without a parsable price.
+    rows = [
+        ("1", "A", None, "2", dt(2031, 12, 1, 9), "5.00", "1", "UK", "2031-32", dt(2031, 12, 2)),
+        ("2", "A", None, "1", dt(2032, 11, 30, 23), "10.00", "1", "UK", "2032-33", dt(2032, 12, 3)),
+        ("3", "A", None, "1", dt(2032, 12, 5), "30.00", "1", "UK", "2032-33", dt(2032, 12, 5)),
+        ("4", "A", None, "1", dt(2032, 10, 1), "N/A", "1", "UK", "2032-33", dt(2032, 12, 11)),
+        ("5", "A", None, "1", dt(2033, 11, 1), "?", "1", "UK", "2033-34", dt(2033, 12, 1)),
+    ]
+    df = spark.createDataFrame(rows, RETAIL_LINES_SCHEMA)
+    got = {r.period: r for r in sales.late_delivery_share(sales.check_lines(df)).collect()}
+    a, b, c = got["2031-32"], got["2032-33"], got["2033-34"]
+    assert (a.lines, a.late_lines, a.late_line_share, a.revenue, a.late_revenue) == (
+        1, 0, 0.0, Decimal("10.0000000"), Decimal("0E-7"))
+    assert a.late_revenue_share == 0.0 and a.max_delay_days == 1
+    assert (b.lines, b.late_lines, b.revenue, b.late_revenue) == (3, 2, Decimal("40.0000000"), Decimal("10.0000000"))
+    assert abs(b.late_line_share - 2 / 3) < 1e-12 and b.late_revenue_share == 0.25 and b.max_delay_days == 71
+    assert (c.lines, c.late_lines, c.revenue, c.late_revenue, c.late_revenue_share) == (1, 1, None, None, None)
