@@ -22,22 +22,30 @@ NUMBER_PATTERN = rf"^{_WS}[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{_W
 # Optional white space, optional sign, ASCII digits, optional white space.
 INTEGER_PATTERN = rf"^{_WS}[+-]?[0-9]+{_WS}$"
 
+# The same two patterns with the number itself (without the white space
+# around it) as group 1, so one match both checks and trims a value.
+_NUMBER_CORE = rf"^{_WS}([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS}$"
+_INTEGER_CORE = rf"^{_WS}([+-]?[0-9]+){_WS}$"
+
 QUANTITY_TYPE = "decimal(14,3)"
 PRICE_TYPE = "decimal(18,4)"
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", "")
+def _well_formed(c: Column, pattern: str, dtype: str) -> Column:
+    # A value that does not match extracts to the empty string, which is
+    # never cast.
+    core = F.regexp_extract(c, pattern, 1)
+    return F.when(core != "", core.try_cast(dtype))
 
 
 def parse_decimal(c: Column, dtype: str) -> Column:
     """Text to ``dtype``, rounded half away from zero; null unless well formed."""
-    return F.when(c.rlike(NUMBER_PATTERN), _strip(c).try_cast(dtype))
+    return _well_formed(c, _NUMBER_CORE, dtype)
 
 
 def parse_integer(c: Column) -> Column:
     """Text of plain digits to bigint (``012345`` is 12345); null otherwise."""
-    return F.when(c.rlike(INTEGER_PATTERN), _strip(c).try_cast("bigint"))
+    return _well_formed(c, _INTEGER_CORE, "bigint")
 
 
 def plain_decimal(c: Column, places: int) -> Column:

@@ -63,15 +63,20 @@ def test_no_valid_line_gives_no_rows(spark):
 
 
 def test_number_parsing(spark):
-    texts = ["1e2", "12.0", " 7 ", "+3", ".5", "12.", "1,25", "£2.10", "N/A", "?", "", "nan", "1_000", "1.23456"]
+    texts = ["1e2", "12.0", " 7 ", "+3", ".5", "12.", "1,25", "£2.10", "N/A", "?", "", "nan", "1_000", "1.23456",
+             "\t4\u00a0", "- 1", "."]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     from tallyspark.functions.numbers import parse_decimal
 
-    got = [r.v for r in df.select(parse_decimal(F.col("t"), "decimal(14,3)").alias("v")).collect()]
-    assert got == [Decimal("100.000"), Decimal("12.000"), Decimal("7.000"), Decimal("3.000"),
-                   Decimal("0.500"), Decimal("12.000"), None, None, None, None, None, None, None,
-                   Decimal("1.235")]
-    assert NUMBER_PATTERN.startswith("^")
+    rows = df.select(
+        parse_decimal(F.col("t"), "decimal(14,3)").alias("v"), F.col("t").rlike(NUMBER_PATTERN).alias("ok")
+    ).collect()
+    assert [r.v for r in rows] == [
+        Decimal("100.000"), Decimal("12.000"), Decimal("7.000"), Decimal("3.000"), Decimal("0.500"),
+        Decimal("12.000"), None, None, None, None, None, None, None, Decimal("1.235"), Decimal("4.000"),
+        None, None,
+    ]
+    assert all(r.ok == (r.v is not None) for r in rows)
 
 
 def test_customer_ids(spark):
