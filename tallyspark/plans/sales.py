@@ -168,18 +168,20 @@ def best_sellers_from_split_files(spark: SparkSession, root: str) -> DataFrame:
 # Expected-result SQL (DuckDB dialect) stating what the sales jobs return, over
 # tables registered under their own names.  Used to test the jobs.
 
-CHECKED_LINES_SQL = r"""
-SELECT invoice, stock_code, period, country, invoice_date,
+_CHECKED_LINES_SQL = r"""
+SELECT invoice, stock_code, period, country, invoice_date{extra},
     CASE WHEN regexp_full_match(customer_id, '\s*[+-]?[0-9]+\s*')
          THEN TRY_CAST(trim(customer_id) AS BIGINT) END AS customer_id,
     CASE WHEN regexp_full_match(quantity, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
          THEN TRY_CAST(trim(quantity) AS DECIMAL(14,3)) END AS quantity,
     CASE WHEN regexp_full_match(price, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-         THEN TRY_CAST(trim(price) AS DECIMAL(18,4)) END AS price,
-    loaded_at
+         THEN TRY_CAST(trim(price) AS DECIMAL(18,4)) END AS price
 FROM retail_lines
 """
 
+# Lines with parsed customer id, quantity and price (null when malformed).
+CHECKED_LINES_SQL = _CHECKED_LINES_SQL.replace("{extra}", "")
+
 CUSTOMER_REVENUE_SQL = f"""
 SELECT period, customer_id,
        sum(price * quantity)::DECIMAL(38,7) AS revenue, count(*)::BIGINT AS lines
@@ -228,7 +230,7 @@ WITH y AS (
     SELECT period, invoice_date, loaded_at, price * quantity AS revenue,
         (CASE WHEN month(invoice_date) = 12 THEN year(invoice_date) ELSE year(invoice_date) - 1 END)
         < (CASE WHEN month(loaded_at) = 12 THEN year(loaded_at) ELSE year(loaded_at) - 1 END) AS late
-    FROM ({CHECKED_LINES_SQL})
+    FROM ({_CHECKED_LINES_SQL.replace("{extra}", ", loaded_at")})
 ),
 t AS (
     SELECT period, count(*)::BIGINT AS lines, count(*) FILTER (WHERE late)::BIGINT AS late_lines,
