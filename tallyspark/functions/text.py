@@ -49,12 +49,16 @@ def lower_chars(text: Column) -> Column:
 def extract_words(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
     """All maximal runs of ``pattern`` in ``text``, in order, lower-cased.
 
-    Words are extracted first and lower-cased afterwards, one by one.  A null
-    text gives null, which ``explode`` turns into no rows.
+    The text is lower-cased per character first and the words extracted
+    after, which gives the same words as lower-casing each extracted word
+    (case mapping keeps letters letters and other characters non-letters, and
+    ``lower_chars`` keeps one character per character) without a lambda per
+    word.  Over all code points the only difference is U+A7CB and U+A7DC,
+    capitals new in Unicode 16 that the regular-expression engine does not yet
+    class as letters but whose lower-case forms it does.  A null text gives
+    null, which ``explode`` turns into no rows.
     """
-    return F.transform(
-        F.regexp_extract_all(_col(text), F.lit(pattern), 0), lambda w: lower_chars(w)
-    )
+    return F.regexp_extract_all(lower_chars(_col(text)), F.lit(pattern), 0)
 
 
 def split_names(text: Column | str, sep: str = ",") -> Column:

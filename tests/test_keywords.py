@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import extract_words
+from tallyspark.functions.text import WORD_PATTERN, extract_words, lower_chars
 from tallyspark.operators import keywords as kw
 from tallyspark.sources.tables import TITLES_SCHEMA
 
@@ -105,3 +105,12 @@ def test_empty_selection_gives_no_rows(spark):
     counts = kw.title_keyword_counts(_titles(spark), kw.stop_word_union(_stops(spark)), ("video",))
     assert kw.top_keywords(counts).count() == 0
     assert kw.stop_word_union(_stops(spark), []).count() == 0
+
+
+def test_lowering_whole_title_equals_lowering_each_word(spark):
+    titles = ["ΟΔΟΣ ΣΑΣ", "İSTANBUL'DA", "STRAẞE ǅungla", "Ⅻ Ⓐb", "été L'ÉTÉ", "Ｆｕｌｌ１２", "A_b-C"]
+    df = spark.createDataFrame([(t,) for t in titles], "t string")
+    per_word = F.transform(F.regexp_extract_all("t", F.lit(WORD_PATTERN), 0), lambda w: lower_chars(w))
+    rows = df.select(extract_words("t").alias("a"), per_word.alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
+    assert rows[0].a == ["οδοσ", "σασ"]
