@@ -16,7 +16,8 @@ Scale design:
 * Papers sharing nothing with a query score 0 (or -1 when a vector is empty).
   They matter for a top-k only when fewer than k papers share a term, and then
   only the first ones by id; those few are taken from a bounded fill list
-  instead of pairing every paper with every query.
+  (built only when some query needs it) instead of pairing every paper with
+  every query.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from tallyspark.functions.text import (
     unigrams_and_bigrams,
 )
 from tallyspark.operators.joins import bounded_broadcast
-from tallyspark.session import spread
+from tallyspark.session import materialize, spread
 
 # Largest stop list held inside expressions.
 MAX_STOP_WORDS = 100_000
@@ -184,15 +185,14 @@ def _literal_rows(rows) -> Column:
 MAX_HEAD_IDS = 1 << 20
 
 
-def _fill_lists(papers: DataFrame, stops: list[str], stemmed: bool, k: int):
-    """The first papers by id, as two bounded literal lists.
+def _fill_by_class(papers: DataFrame, stops: list[str], stemmed: bool, k: int) -> Column:
+    """The first 2k - 1 papers with terms by id, then papers without terms by
+    id, as a bounded literal list.
 
-    ``by_class``: the first 2k - 1 papers with terms by id, then papers
-    without terms by id.  ``by_id``: the first k papers by id.  Vectors are
-    built only for the papers among the first ``m`` ids (a filter the parquet
-    scan applies), with ``m`` growing until enough papers with terms are seen;
-    that head is kept in memory while both lists are taken from it, and every
-    result brought to the driver is cut to at most 2k - 1 rows.
+    Vectors are built only for the papers among the first ``m`` ids (a filter
+    the parquet scan applies), with ``m`` growing until enough papers with
+    terms are seen; that head is kept in memory while the list is taken, and
+    the result brought to the driver is cut to at most 2k - 1 rows.
     """
     need = 2 * k - 1
     m = 4 * need
@@ -209,32 +209,58 @@ def _fill_lists(papers: DataFrame, stops: list[str], stemmed: bool, k: int):
             head = paper_vectors(papers, stops, stemmed).filter(F.col("id") <= last[0].id)
         head = head.select("_row", "id", "norm_sq").persist()
         try:
-            by_class = (
-                head.orderBy((F.col("norm_sq") > 0).desc(), *order).limit(need).collect()
-            )
-            if whole or sum(1 for r in by_class if r.norm_sq > 0) >= need:
-                by_id = head.orderBy(*order).limit(k).collect()
-                return _literal_rows(by_class), _literal_rows(by_id)
+            rows = head.orderBy((F.col("norm_sq") > 0).desc(), *order).limit(need).collect()
         finally:
             head.unpersist()
+        if whole or sum(1 for r in rows if r.norm_sq > 0) >= need:
+            return _literal_rows(rows)
         m *= 4
 
 
+def _fill_by_id(papers: DataFrame, k: int) -> Column:
+    """The first k papers by id, as a bounded literal list.  Only ids are read:
+    against a query without terms every paper scores -1."""
+    rows = (
+        with_row_identity(papers).select("_row", "id", F.lit(0).cast("bigint").alias("norm_sq"))
+        .orderBy("id", "_row").limit(k).collect()
+    )
+    return _literal_rows(rows)
+
+
 def top_similar(
     papers: DataFrame, qvecs: DataFrame, stops: list[str], stemmed: bool = False, k: int = 10
 ) -> DataFrame:
     """``query_id, rank, id, score``: the k best papers of every query.
 
     Order: score descending (scores within 1e-12 tie), then id ascending.
-    The corpus is vectorized once, for the candidate join; papers sharing no
-    term come from the bounded fill lists.
+    The corpus is vectorized once, for the candidate join, and the k best
+    candidates of every query are saved (at most k rows per query).  Papers
+    sharing no term score 0 if they have terms, else -1, and every paper
+    scores -1 against a query without terms; they are needed only by queries
+    with fewer than k candidates, and then come from bounded fill lists.
     """
     cands = overlap_scores(paper_vectors(papers, stops, stemmed), qvecs)
-    # Papers sharing no term: score 0 if the paper has terms, else -1; for a
-    # query without terms every paper scores -1.  At most k - 1 papers of a
-    # query can be candidates when it needs filling, so the first 2k - 1
-    # papers by (class, id) always hold enough non-candidates.
-    by_class, by_id = _fill_lists(papers, stops, stemmed, k)
+    order = [F.round("score", SCORE_DIGITS).desc(), F.col("id").asc(), F.col("_row").asc()]
+    best = materialize(
+        cands.withColumn("_r", F.row_number().over(Window.partitionBy("query_id").orderBy(*order)))
+        .filter(F.col("_r") <= k)
+        .select("query_id", "_row", "id", "score")
+    )
+    found = best.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
+    short = (
+        qvecs.select("query_id", (F.col("norm_sq") > 0).alias("_q_has_terms"))
+        .join(found, "query_id", "left")
+        .filter(F.coalesce(F.col("_n"), F.lit(0)) < k)
+    )
+    flags = short.agg(
+        F.max(F.col("_q_has_terms").cast("int")).alias("with_terms"),
+        F.max((~F.col("_q_has_terms")).cast("int")).alias("without_terms"),
+    ).first()
+    # At most k - 1 papers of a query can be candidates when it needs
+    # filling, so the first 2k - 1 papers by (class, id) always hold enough
+    # non-candidates.
+    by_class = _fill_by_class(papers, stops, stemmed, k) if flags.with_terms else _literal_rows([])
+    by_id = _fill_by_id(papers, k) if flags.without_terms else _literal_rows([])
     fill = (
         qvecs.select(
             "query_id",
@@ -247,16 +273,8 @@ def top_similar(
             .otherwise(F.lit(-1.0)).alias("score"),
         )
     )
-    # Only the k best candidates of a query can reach its top k.  A paper in
-    # both the candidates and the fill list keeps its candidate score; the
-    # union is small (at most 3k - 1 rows per query), so merging it is cheap
-    # and the candidate pipeline is used once.
-    order = [F.round("score", SCORE_DIGITS).desc(), F.col("id").asc(), F.col("_row").asc()]
-    best = (
-        cands.withColumn("_r", F.row_number().over(Window.partitionBy("query_id").orderBy(*order)))
-        .filter(F.col("_r") <= k)
-        .select("query_id", "_row", "id", "score")
-    )
+    # A paper in both the candidates and the fill list keeps its candidate
+    # score; the union is small (at most 3k - 1 rows per query).
     ranked = best.unionByName(fill).groupBy("query_id", "_row", "id").agg(F.max("score").alias("score"))
     w = Window.partitionBy("query_id").orderBy(*order)
     return (
