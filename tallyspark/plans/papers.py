@@ -98,6 +98,36 @@ def similar_papers(
     return _similar(spark, data_dir, query_text, k, stemmed=True, per_query=False)
 
 
+def primary_category(categories: str = "categories"):
+    """The first subject label of a paper (null for an empty list)."""
+    return F.get(F.col(categories), 0)
+
+
+def similar_papers_in_category(
+    spark: SparkSession, data_dir: str, query_text: str | None = None, category: str | None = None,
+    k: int = 10,
+) -> DataFrame:
+    """The k papers closest to one query (raw unstemmed term counts) among the
+    papers whose primary category is ``category``.
+
+    By default the category is the primary category of the most papers (ties
+    by name), found with one grouped count.  Scores are as in the corpus-wide
+    search; papers outside the category are not ranked.
+    """
+    papers, queries, stops = _inputs(spark, data_dir)
+    if category is None:
+        top = (
+            papers.groupBy(primary_category().alias("category")).count()
+            .filter(F.col("category").isNotNull())
+            .orderBy(F.col("count").desc(), F.col("category")).limit(1).collect()
+        )
+        category = top[0].category if top else None
+    subset = papers.filter(primary_category() == F.lit(category))
+    qsrc = _one_query(spark, queries, query_text)
+    ranked = sim.top_similar(subset, sim.query_vectors(qsrc, stops), stops, False, k)
+    return ranked.select(F.lit(category).cast("string").alias("category"), "rank", "id", "score")
+
+
 def similar_papers_per_query_unstemmed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every stored query, the k closest papers by unstemmed term counts."""
     return _similar(spark, data_dir, None, k, stemmed=False, per_query=True)
@@ -171,12 +201,16 @@ FROM src LEFT JOIN t USING (rid)
 GROUP BY src.rid, src.id
 """
 
-_SCORES_SQL = f"""
-WITH p AS ({_terms_sql('papers', 'id', 'summary')}),
+
+def _scores_sql(papers: str) -> str:
+    """Rows ``query_id, rid, id, dot, score`` of every stored query against
+    every row of the ``papers`` relation."""
+    return f"""
+WITH p AS ({_terms_sql(papers, 'id', 'summary')}),
 q AS ({_terms_sql('paper_queries', 'query_id', 'query_text')}),
 pn AS (
     SELECT src.rid, src.id, coalesce(sum(p.tf * p.tf), 0) AS n
-    FROM (SELECT row_number() OVER () AS rid, id FROM papers) src LEFT JOIN p USING (rid)
+    FROM (SELECT row_number() OVER () AS rid, id FROM {papers}) src LEFT JOIN p USING (rid)
     GROUP BY src.rid, src.id
 ),
 qn AS (
@@ -197,6 +231,9 @@ pairs AS (
 SELECT * FROM pairs
 """
 
+
+_SCORES_SQL = _scores_sql("papers")
+
 PAPER_QUERY_SCORES_SQL = f"""
 SELECT id, dot, score FROM ({_SCORES_SQL})
 WHERE query_id = (SELECT min(query_id) FROM paper_queries)
@@ -214,3 +251,18 @@ SIMILAR_PAPERS_UNSTEMMED_SQL = f"""
 SELECT rank, id, score FROM ({SIMILAR_PAPERS_PER_QUERY_UNSTEMMED_SQL})
 WHERE query_id = (SELECT min(query_id) FROM paper_queries)
 """
+
+_TOP_CATEGORY_SQL = """
+SELECT category FROM (
+    SELECT categories[1] AS category, count(*) AS n FROM papers
+    WHERE categories[1] IS NOT NULL GROUP BY category
+) ORDER BY n DESC, category LIMIT 1
+"""
+
+SIMILAR_PAPERS_IN_CATEGORY_SQL = f"""
+SELECT ({_TOP_CATEGORY_SQL}) AS category, rank, id, score FROM (
+    SELECT query_id, id, score,
+        (row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, id, rid))::INTEGER AS rank
+    FROM ({_scores_sql(f"(SELECT * FROM papers WHERE categories[1] = ({_TOP_CATEGORY_SQL}))")})
+) WHERE rank <= 10 AND query_id = (SELECT min(query_id) FROM paper_queries)
+"""

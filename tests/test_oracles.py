@@ -51,6 +51,7 @@ CASES = [
     (papers.paper_vector_norms, papers.PAPER_VECTOR_NORMS_SQL),
     (papers.paper_query_scores, papers.PAPER_QUERY_SCORES_SQL),
     (papers.similar_papers_unstemmed, papers.SIMILAR_PAPERS_UNSTEMMED_SQL),
+    (papers.similar_papers_in_category, papers.SIMILAR_PAPERS_IN_CATEGORY_SQL),
     (papers.similar_papers_per_query_unstemmed, papers.SIMILAR_PAPERS_PER_QUERY_UNSTEMMED_SQL),
 ]
 

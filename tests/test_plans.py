@@ -18,7 +18,7 @@ JOBS = [
     sales.best_sellers_report, sales.revenue_by_month, sales.late_delivery_share, sales.retail_lines_by_period_write,
     papers.paper_clean_text, papers.paper_terms, papers.paper_terms_stemmed, papers.paper_vector_norms,
     papers.paper_stem_vocabulary, papers.query_terms, papers.paper_query_scores,
-    papers.similar_papers_unstemmed, papers.similar_papers, papers.similar_papers_per_query_unstemmed,
+    papers.similar_papers_unstemmed, papers.similar_papers_in_category, papers.similar_papers, papers.similar_papers_per_query_unstemmed,
     papers.similar_papers_per_query,
     matrices.matrix_multiply, matrices.matrix_multiply_filled, matrices.matrix_multiply_and_check,
     matrices.matrix_reconcile, matrices.matrix_reconcile_cells, matrices.dense_to_coo, matrices.dense_export,

@@ -144,3 +144,26 @@ def test_stemmed_vectors_need_no_shuffle(spark):
     pv = sim.paper_vectors(_papers(spark), STOPS, stemmed=True)
     plan = pv._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan and "hashpartitioning" not in plan
+
+
+def test_category_search_ranks_only_that_primary_category(spark, scratch):
+    from tallyspark.plans import papers as paper_plans
+
+    # Made-up papers: two in cs.LG (one listing it second only), one with no
+    # categories at all.
+    rows = [
+        ("p1", "t", "image model", ["cs.CV", "cs.LG"]),
+        ("p2", "t", "image model image", ["cs.LG"]),
+        ("p3", "t", "graph model", ["cs.LG", "cs.CV"]),
+        ("p4", "t", "image", []),
+    ]
+    spark.createDataFrame(rows, "id string, title string, summary string, categories array<string>") \
+        .write.parquet(f"{scratch}/papers.parquet")
+    spark.createDataFrame([(1, "image model")], "query_id bigint, query_text string") \
+        .write.parquet(f"{scratch}/paper_queries.parquet")
+    spark.createDataFrame([(w, "en") for w in STOPS], "word string, lang string") \
+        .write.parquet(f"{scratch}/stop_words.parquet")
+    got = [(r.category, r.rank, r.id) for r in paper_plans.similar_papers_in_category(spark, scratch).collect()]
+    assert got == [("cs.LG", 1, "p2"), ("cs.LG", 2, "p3")]
+    one = paper_plans.similar_papers_in_category(spark, scratch, category="cs.CV").collect()
+    assert [(r.id, round(r.score, 6)) for r in one] == [("p1", 1.0)]
