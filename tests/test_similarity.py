@@ -167,3 +167,43 @@ def test_category_search_ranks_only_that_primary_category(spark, scratch):
     assert got == [("cs.LG", 1, "p2"), ("cs.LG", 2, "p3")]
     one = paper_plans.similar_papers_in_category(spark, scratch, category="cs.CV").collect()
     assert [(r.id, round(r.score, 6)) for r in one] == [("p1", 1.0)]
+
+
+def _brute_top(papers, queries, k):
+    """Per query, the k best (id, score) by a direct Python computation."""
+
+    def vec(text):
+        toks = [t for t in (text or "").lower().split() if t not in STOPS and len(t) >= 2]
+        return Counter(toks + [f"{a} {b}" for a, b in zip(toks, toks[1:])])
+
+    out = {}
+    pvecs = [(pid, vec(text)) for pid, text in papers]
+    for qid, qtext in queries:
+        qv = vec(qtext)
+        scored = []
+        for pid, pv in pvecs:
+            na, nb = sum(v * v for v in pv.values()), sum(v * v for v in qv.values())
+            dot = sum(v * qv[t] for t, v in pv.items())
+            scored.append((pid, dot / math.sqrt(na * nb) if na and nb else -1.0))
+        scored.sort(key=lambda x: (-round(x[1], 12), x[0]))
+        out[qid] = [(pid, round(s, 9)) for pid, s in scored[:k]]
+    return out
+
+
+_WORD = st.sampled_from(["aa", "bb", "cc", "dd", "the", "x"])
+_TEXT = st.one_of(st.none(), st.lists(_WORD, max_size=5).map(" ".join))
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    papers=st.lists(st.tuples(st.sampled_from(["p1", "p2", "p3", "p4", "p5", "p6"]), _TEXT), min_size=1, max_size=9),
+    queries=st.lists(st.lists(_WORD, max_size=4).map(" ".join), min_size=1, max_size=3),
+)
+def test_top_k_matches_brute_force(spark, papers, queries):
+    qrows = list(enumerate(queries))
+    qv = sim.query_vectors(spark.createDataFrame(qrows, "query_id bigint, query_text string"), STOPS)
+    top = sim.top_similar(_papers(spark, papers), qv, STOPS, False, 3)
+    got = {}
+    for r in top.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.id, round(r.score, 9)))
+    assert got == _brute_top(papers, qrows, 3)
