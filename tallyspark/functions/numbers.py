@@ -27,25 +27,31 @@ INTEGER_PATTERN = rf"^{_WS}[+-]?[0-9]+{_WS}$"
 _NUMBER_CORE = rf"^{_WS}([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS}$"
 _INTEGER_CORE = rf"^{_WS}([+-]?[0-9]+){_WS}$"
 
+# Plain values as most lines carry them (``12``, ``2.50``).  Anything these
+# accept the patterns above accept too, with the whole value as the number,
+# so they only skip the slower white-space-aware match.
+_PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+_PLAIN_INTEGER = r"^[0-9]+$"
+
 QUANTITY_TYPE = "decimal(14,3)"
 PRICE_TYPE = "decimal(18,4)"
 
 
-def _well_formed(c: Column, pattern: str, dtype: str) -> Column:
+def _well_formed(c: Column, plain: str, pattern: str, dtype: str) -> Column:
     # A value that does not match extracts to the empty string, which is
     # never cast.
-    core = F.regexp_extract(c, pattern, 1)
+    core = F.when(c.rlike(plain), c).otherwise(F.regexp_extract(c, pattern, 1))
     return F.when(core != "", core.try_cast(dtype))
 
 
 def parse_decimal(c: Column, dtype: str) -> Column:
     """Text to ``dtype``, rounded half away from zero; null unless well formed."""
-    return _well_formed(c, _NUMBER_CORE, dtype)
+    return _well_formed(c, _PLAIN_NUMBER, _NUMBER_CORE, dtype)
 
 
 def parse_integer(c: Column) -> Column:
     """Text of plain digits to bigint (``012345`` is 12345); null otherwise."""
-    return _well_formed(c, _INTEGER_CORE, "bigint")
+    return _well_formed(c, _PLAIN_INTEGER, _INTEGER_CORE, "bigint")
 
 
 def plain_decimal(c: Column, places: int) -> Column:
