@@ -73,12 +73,13 @@ def clean_tokens(text: Column | str, stop_words: Iterable[str] = ()) -> Column:
     each hyphen-minus becomes a space; every character that is not a letter,
     digit, underscore or white space is deleted (``and/or`` → ``andor``); the
     text is split on runs of white space; tokens equal to a stop word are
-    dropped.  Stop words are a bounded list held in the expression; the
-    optimizer turns the membership test into a hash-set lookup.
+    dropped.  Stripping needs no pass of its own: white space at either end
+    only yields empty pieces at the split, and empty pieces are dropped.
+    Stop words are a bounded list held in the expression; the optimizer turns
+    the membership test into a hash-set lookup.
     """
     ws = WHITESPACE_CLASS
     s = lower_chars(F.coalesce(_col(text), F.lit("")))
-    s = F.regexp_replace(s, rf"^[{ws}]+|[{ws}]+$", "")
     s = F.translate(s, "-", " ")
     s = F.regexp_replace(s, rf"[^\p{{L}}\p{{N}}_{ws}]", "")
     tokens = F.filter(F.split(s, rf"[{ws}]+"), lambda t: t != "")
