@@ -133,3 +133,20 @@ def test_late_delivery_share_by_retail_year(spark):
     assert (b.lines, b.late_lines, b.revenue, b.late_revenue) == (3, 2, Decimal("40.0000000"), Decimal("10.0000000"))
     assert abs(b.late_line_share - 2 / 3) < 1e-12 and b.late_revenue_share == 0.25 and b.max_delay_days == 71
     assert (c.lines, c.late_lines, c.revenue, c.late_revenue, c.late_revenue_share) == (1, 1, None, None, None)
+
+
+def test_period_table_rerun_and_per_period_replace(spark, scratch):
+    from tallyspark.sources.sales_files import read_period_table, write_period_table
+
+    path = f"{scratch}/period_table"
+    both = sales.typed_lines(sales.check_lines(_lines(spark).unionByName(_lines(spark, period="2032-33"))))
+    write_period_table(both, path)
+    write_period_table(both, path)
+    first = read_period_table(spark, path)
+    assert first.count() == 2 * len(LINES)
+    assert first.exceptAll(both).count() == 0 and both.exceptAll(first).count() == 0
+    # A new delivery for one period replaces that period only.
+    newer = sales.typed_lines(sales.check_lines(_lines(spark, LINES[:2], period="2032-33")))
+    write_period_table(newer, path)
+    after = {r.period: r["count"] for r in read_period_table(spark, path).groupBy("period").count().collect()}
+    assert after == {"2031-32": len(LINES), "2032-33": 2}
