@@ -1,7 +1,10 @@
 """Sales checks, totals and rankings on small hand-built lines."""
 
-from decimal import Decimal
+import re
+from decimal import ROUND_HALF_UP, Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numbers import NUMBER_PATTERN
@@ -150,3 +153,33 @@ def test_period_table_rerun_and_per_period_replace(spark, scratch):
     write_period_table(newer, path)
     after = {r.period: r["count"] for r in read_period_table(spark, path).groupBy("period").count().collect()}
     assert after == {"2031-32": len(LINES), "2032-33": 2}
+
+
+def _python_number(text, places, limit):
+    """The parse rule written directly: strict pattern (Unicode white space,
+    ASCII digits), then half-up rounding."""
+
+    m = re.fullmatch(r"\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*", text or "")
+    if text is None or m is None:
+        return None
+    v = Decimal(m.group(1))
+    if abs(v) >= limit:
+        return None
+    return v.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+
+
+@settings(max_examples=10, deadline=None)
+@given(texts=st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+-.eE ,\t\u00a0£a", max_size=9)),
+                      min_size=1, max_size=40))
+def test_number_parsing_matches_the_rule(spark, texts):
+    from tallyspark.functions.numbers import parse_decimal, parse_integer
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(
+        parse_decimal(F.col("t"), "decimal(14,3)").alias("q"), parse_integer(F.col("t")).alias("c")
+    ).collect()
+    for t, r in zip(texts, rows):
+        assert r.q == _python_number(t, 3, Decimal(10) ** 11), t
+        whole = None if t is None else re.fullmatch(r"\s*[+-]?[0-9]+\s*", t)
+        want = int(t) if whole and abs(int(t)) < 2**63 else None
+        assert r.c == want, t
