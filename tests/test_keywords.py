@@ -1,5 +1,9 @@
 """Title keyword operators on small hand-built titles."""
 
+from collections import Counter
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import WORD_PATTERN, extract_words, lower_chars
@@ -114,3 +118,33 @@ def test_lowering_whole_title_equals_lowering_each_word(spark):
     rows = df.select(extract_words("t").alias("a"), per_word.alias("b")).collect()
     assert all(r.a == r.b for r in rows)
     assert rows[0].a == ["οδοσ", "σασ"]
+
+
+_TITLE_WORD = st.sampled_from(["Love", "love", "WAR", "the", "Night", "2", "l'été", "x"])
+_GENRES = st.one_of(st.none(), st.lists(st.sampled_from(["Drama", "Sci-Fi", "Crime", ""]), max_size=3).map(",".join))
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["movie", "short"]), st.lists(_TITLE_WORD, max_size=5), _GENRES),
+                     min_size=1, max_size=12))
+def test_keywords_by_genre_match_brute_force(spark, rows):
+    titles = [(f"t{i}", ty, " ".join(ws), " ".join(ws), 0, None, None, None, g) for i, (ty, ws, g) in enumerate(rows)]
+    df = spark.createDataFrame(titles, TITLES_SCHEMA)
+    stops = {w for w, _ in STOPS}
+    counts = Counter()
+    for _, ty, title, _, _, _, _, _, genres in titles:
+        if ty != "movie" or genres is None:
+            continue
+        words = [w.lower() for w in title.split() if w.lower() not in stops]
+        for g in (g for g in genres.split(",") if g):
+            counts.update((g, w) for w in words)
+    want = {}
+    for (g, w), n in sorted(counts.items(), key=lambda x: (x[0][0], -x[1], x[0][1])):
+        if len(want.setdefault(g, [])) < 3:
+            want[g].append((w, n))
+    cnt = kw.title_keyword_counts(df.filter(F.col("genres").isNotNull()), kw.stop_word_union(_stops(spark), None),
+                                  ("movie",), group="genre", group_expr=kw.genre_names("genres"))
+    got = {}
+    for r in kw.top_keywords_by_group(cnt, "genre", 3).orderBy("genre", "rank").collect():
+        got.setdefault(r.genre, []).append((r.word, r.n))
+    assert got == want
