@@ -54,3 +54,25 @@ def test_global_top_k_is_take_ordered(spark, data_root):
 def test_counts_aggregate_before_shuffle(spark, data_root):
     plan = _plan(titles.title_word_counts(spark, os.path.join(data_root, "sf0.001")))
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("parts", [1, 13])
+def test_results_do_not_depend_on_partitioning(spark, data_root, parts):
+    from tallyspark.operators import keywords as kw
+    from tallyspark.operators import sales as so
+    from tallyspark.sources.tables import read_table
+
+    d = os.path.join(data_root, "sf0.001")
+    lines = read_table(spark, d, "retail_lines")
+    titles = read_table(spark, d, "titles")
+    stops = kw.stop_word_union(read_table(spark, d, "stop_words"))
+
+    def results(lines, titles):
+        checked = so.check_lines(lines)
+        return (
+            so.top_buyers(so.customer_lines(checked), ["period"], 10).orderBy("period", "rank").collect(),
+            so.best_sellers(so.product_totals(so.product_lines(checked))).orderBy("metric").collect(),
+            kw.top_keywords(kw.title_keyword_counts(titles, stops), 50).orderBy("rank").collect(),
+        )
+
+    assert results(lines, titles) == results(lines.repartition(parts), titles.repartition(parts))
