@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import simhash
+from tallyspark.llm import decontaminate, pii, quality, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +16,37 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of every document; texts within 3 bits of 64 are linked."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, max_distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, with the terms that disclose it, as digests and span lists."""
+    found = pii.sanitise(_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.stop)), ",")
+
+    base = F.filter("private", lambda x: x.kind != "term")
+    counts = [F.size(F.filter("private", lambda x, k=k: x.kind == k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("private")).alias("spans")
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in 13-word passages of benchmark items, and the items found."""
+    found = decontaminate.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    result = F.col("benchmark")
+    return found.select(
+        "doc_id",
+        result.n_words.alias("n_words"),
+        result.n_hit.alias("n_hit"),
+        F.size(result["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(result["items"], ","), 256).alias("items_sha256"),
+        result.contaminated.alias("contaminated"),
+    )
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repeat counts of every document, its perplexity, and whether it is kept."""
+    found = quality.quality_rules(_table(spark, folder, "documents"))
+    return found.select("doc_id", "quality.*")
