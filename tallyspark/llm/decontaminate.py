@@ -84,15 +84,17 @@ def contamination(
     hits = hits.select("row", F.size(F.array_distinct(F.flatten(covered))).cast("long").alias("n_hit"))
     named = found.select("row", "passage").distinct().join(windows, "passage")
     named = named.groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    result = hits.join(named, "row").withColumnRenamed("row", "_row")
+    result = hits.join(named, "row").withColumnRenamed("row", "_key")
 
-    n_words = F.regexp_count(F.coalesce(docs[text_col], F.lit("")), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")).cast("long")
-    n_hit = F.coalesce(result["n_hit"], F.lit(0))
+    # Words are counted and keys made before the join, so that the text moves only if the caller wants it.
+    n_words = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")).cast("long")
+    kept = F.struct(*(c for c in docs.columns if c != "benchmark")).alias("_row")
+    keyed = docs.select(kept, n_words.alias("_words"), row_key(F.col(id_col), F.col(text_col)).alias("_key"))
+    n_hit = F.coalesce("n_hit", F.lit(0))
     benchmark = F.struct(
-        n_words.alias("n_words"),
+        F.col("_words").alias("n_words"),
         n_hit.alias("n_hit"),
-        F.coalesce(result["items"], F.array().cast("array<string>")).alias("items"),
-        ((n_hit > 0) & (100 * n_hit >= least_percent * n_words)).alias("contaminated"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        ((n_hit > 0) & (100 * n_hit >= least_percent * F.col("_words"))).alias("contaminated"),
     )
-    joined = docs.join(result, row_key(docs[id_col], docs[text_col]) == result["_row"], "left")
-    return joined.select(*(docs[c] for c in docs.columns if c != "benchmark"), benchmark.alias("benchmark"))
+    return keyed.join(result, "_key", "left").select("_row.*", benchmark.alias("benchmark"))

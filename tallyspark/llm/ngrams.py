@@ -26,19 +26,25 @@ def slices(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield part
 
 
+def gram_type(order: int) -> type:
+    """The number type that holds n-grams of this many bytes."""
+    return np.uint32 if order <= 4 else np.uint64
+
+
 def grams_of(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte of each text, and the place where each text's n-grams start.
 
     An n-gram is a number of ``order`` bytes, the last one lowest.  0xFF, which
     UTF-8 never uses, stands before each text and once after it, so a text of
-    n bytes has n + 1 n-grams.
+    n bytes has n + 1 n-grams.  ``order`` is at most 7.
     """
     edge = bytes([EDGE]) * (order - 1)
     data = np.frombuffer(b"".join(x for text in texts for x in (edge, text, b"\xff")), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    grams = np.zeros(len(data) - order + 1, np.uint32)
+    number = gram_type(order)
+    grams = np.zeros(len(data) - order + 1, number)
     for i in range(order):
-        grams |= data[i : i + len(grams)].astype(np.uint32) << np.uint32(8 * (order - 1 - i))
+        grams |= data[i : i + len(grams)].astype(number) << number(8 * (order - 1 - i))
     starts = np.cumsum(sizes) - sizes
     inside = np.ones(len(grams), bool)
     later = starts[1:] + (order - 1) * np.arange(len(starts) - 1)

@@ -167,12 +167,15 @@ def sanitise(
         spans.union(least)
         .withColumn("rank", rank)
         .withColumn("done", F.coalesce(F.max("stop").over(earlier), F.lit(0)))
+        .where((F.col("kind") != "term") | (F.col("start") >= F.col("done")))
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct("start", "rank", "kind", "stop", "by", "done"))).alias("spans"))
-        .withColumnRenamed("row", "_row")
+        .withColumnRenamed("row", "_key")
     )
-    joined = docs.join(spans, row_key(docs[id_col], docs[text_col]) == spans["_row"], "left")
-    text, found = docs[text_col], spans["spans"]
+    # The key is made before the join, so that the text moves only if the caller wants it.
+    kept = F.struct(*(c for c in docs.columns if c != "private")).alias("_row")
+    joined = docs.select(kept, row_key(F.col(id_col), F.col(text_col)).alias("_key")).join(spans, "_key", "left")
+    text, found = F.col("_row")[text_col], F.col("spans")
 
     def replaced(x: Column) -> Column:
         between = F.substring(text, x.done + 1, F.greatest(x.start - x.done, F.lit(0)))
@@ -180,6 +183,6 @@ def sanitise(
 
     rest = F.substring(text, F.array_max(F.transform(found, lambda x: x.stop)) + 1, F.length(text))
     clean = F.when(found.isNull(), text).otherwise(F.concat(F.array_join(F.transform(found, replaced), ""), rest))
-    columns = [clean.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "private"]
+    columns = [(clean if c == text_col else F.col("_row")[c]).alias(c) for c in docs.columns if c != "private"]
     empty = F.array().cast(spans.schema["spans"].dataType)
     return joined.select(*columns, F.coalesce(found, empty).alias("private"))

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontaminate, pii, quality, simhash
+from tallyspark.llm import decontaminate, html_text, mixture, pii, ppm, quality, simhash, url_rules
+
+#: Pages that are allowed or blocked whatever their words: (verdict, host, path).
+PAGE_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+#: The share of tokens that each language is to have in the mixed corpus.
+LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,8 +37,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.stop)), ",")
 
-    base = F.filter("private", lambda x: x.kind != "term")
-    counts = [F.size(F.filter("private", lambda x, k=k: x.kind == k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("private", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base, counts = F.filter("private", lambda x: x.kind != "term"), map(number, pii.KINDS)
     return found.select(
         "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("private")).alias("spans")
     )
@@ -50,3 +64,32 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repeat counts of every document, its perplexity, and whether it is kept."""
     found = quality.quality_rules(_table(spark, folder, "documents"))
     return found.select("doc_id", "quality.*")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page allowed or blocked by its URL; pages that a given rule fits are the labels to learn from."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    given = url_rules.judge_by_rules(F.col("url"), PAGE_RULES)["verdict"]
+    labelled = pages.select("url", (given == "block").alias("blocked"))
+    return url_rules.judge_urls(pages, PAGE_RULES, labelled).select("page_id", "judged.*")
+
+
+def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to sample each document for the languages to have their shares of all tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labelled = _table(spark, folder, "documents").select("text", F.col("lang").alias("domain"))
+    return mixture.mixing_rates(docs, labelled, LANGUAGE_SHARES).select("doc_id", "mix.*")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    tree = html_text.train_block_tree(spark)
+    pages = _table(spark, folder, "pages").select("page_id", "url", html_text.main_text(F.col("html"), tree).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document; a seventh of them, by a hash of the id, is not learned from."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return ppm.score_texts(docs, held_out).select("doc_id", "lm.*")
