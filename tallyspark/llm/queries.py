@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontaminate, html_text, mixture, pii, ppm, quality, simhash, url_rules
+from tallyspark.llm import decontaminate, html_text, mixture, pii, ppm, quality, repeats, simhash, url_rules
 
 #: Pages that are allowed or blocked whatever their words: (verdict, host, path).
 PAGE_RULES = [
@@ -93,3 +93,11 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     return ppm.score_texts(docs, held_out).select("doc_id", "lm.*")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), least=400)
+    result = F.col("repeats")
+    counts = (result[c].alias(c) for c in ("n_bytes", "n_removed", "n_spans"))
+    return found.select("doc_id", *counts, F.sha2(result.kept, 256).alias("kept_sha256"))
