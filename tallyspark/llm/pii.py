@@ -115,9 +115,10 @@ def disclosing_terms(
         F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both")
     )
     pairs = materialize(pairs.where(F.col("contexts") >= least_contexts))
-    candidates = materialize(pairs.select("word").distinct())
+    # Words are counted before the join, so that it meets each of them once.
     seen = docs.select(F.explode_outer(F.array_distinct(words(F.col(text_col)))).alias("word"))
-    seen = seen.join(small_side(candidates), "word").groupBy("word").agg(F.count("*").alias("with_word"))
+    seen = seen.groupBy("word").agg(F.count("*").alias("with_word"))
+    seen = seen.join(small_side(materialize(pairs.select("word").distinct())), "word")
     holders = finds.select("row", value).distinct().groupBy("about").agg(F.count("*").alias("with_value"))
     n = F.lit(docs.count())
     told = F.log(F.col("both") * n / (F.col("with_value") * F.col("with_word"))) / F.log(n / F.col("with_value"))
