@@ -15,23 +15,25 @@ from tallyspark.functions.text import WHITESPACE_CLASS
 
 _WS = f"[{WHITESPACE_CLASS}]*"
 
+# ``\\z`` is the end of the text; ``$`` would also match before a last line break.
+
 # Optional white space, optional sign, digits with an optional point and
 # fraction (or a point and digits), an optional exponent, optional white space.
-NUMBER_PATTERN = rf"^{_WS}[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}$"
+NUMBER_PATTERN = rf"^{_WS}[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}\z"
 
 # Optional white space, optional sign, ASCII digits, optional white space.
-INTEGER_PATTERN = rf"^{_WS}[+-]?[0-9]+{_WS}$"
+INTEGER_PATTERN = rf"^{_WS}[+-]?[0-9]+{_WS}\z"
 
 # The same two patterns with the number itself (without the white space
 # around it) as group 1, so one match both checks and trims a value.
-_NUMBER_CORE = rf"^{_WS}([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS}$"
-_INTEGER_CORE = rf"^{_WS}([+-]?[0-9]+){_WS}$"
+_NUMBER_CORE = rf"^{_WS}([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS}\z"
+_INTEGER_CORE = rf"^{_WS}([+-]?[0-9]+){_WS}\z"
 
 # Plain values as most lines carry them (``12``, ``2.50``).  Anything these
 # accept the patterns above accept too, with the whole value as the number,
 # so they only skip the slower white-space-aware match.
-_PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
-_PLAIN_INTEGER = r"^[0-9]+$"
+_PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
+_PLAIN_INTEGER = r"^[0-9]+\z"
 
 QUANTITY_TYPE = "decimal(14,3)"
 PRICE_TYPE = "decimal(18,4)"

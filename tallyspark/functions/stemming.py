@@ -25,19 +25,25 @@ _VOWELS = frozenset("aeiou")
 
 
 def _is_consonant(w: str, i: int) -> bool:
-    c = w[i]
-    if c in _VOWELS:
-        return False
-    if c == "y":
-        return i == 0 or not _is_consonant(w, i - 1)
-    return True
+    # In a run of y's the class alternates, starting opposite to what stands before it.
+    start = i
+    while w[start] == "y" and start > 0:
+        start -= 1
+    return (w[start] not in _VOWELS) == ((i - start) % 2 == 0)
+
+
+def _consonants(w: str) -> list[bool]:
+    """Whether each letter is a consonant, in one pass."""
+    found: list[bool] = []
+    for c in w:
+        found.append(c not in _VOWELS and (c != "y" or not found or not found[-1]))
+    return found
 
 
 def _measure(stem: str) -> int:
     """Number of vowel-consonant sequences [C](VC)^m[V] in ``stem``."""
     m, prev_vowel = 0, False
-    for i in range(len(stem)):
-        cons = _is_consonant(stem, i)
+    for cons in _consonants(stem):
         if cons and prev_vowel:
             m += 1
         prev_vowel = not cons
@@ -45,7 +51,7 @@ def _measure(stem: str) -> int:
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_consonant(w: str) -> bool:

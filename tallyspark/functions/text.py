@@ -141,12 +141,6 @@ def squared_norm(counts: Column | str) -> Column:
     return F.aggregate(_col(counts), F.lit(0).cast("bigint"), lambda acc, x: acc + x["tf"] * x["tf"])
 
 
-def cosine(dot: Column, norm_sq_a: Column, norm_sq_b: Column) -> Column:
-    """Cosine from a dot product and two squared lengths; -1 when a length is 0."""
-    denom = F.sqrt(norm_sq_a.cast("double")) * F.sqrt(norm_sq_b.cast("double"))
-    return F.when(denom > 0, dot.cast("double") / denom).otherwise(F.lit(-1.0))
-
-
 def json_string(c: Column | str) -> Column:
     """A string value written as a JSON string literal, with quotes and escapes."""
     return F.regexp_replace(F.to_json(F.array(_col(c))), r"^\[|\]$", "")

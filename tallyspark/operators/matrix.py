@@ -4,13 +4,12 @@ zero-filled shapes, reconciliation and dense-row conversion.
 Cells are matched by index value, never by position, so sparse and
 rectangular operands work.  Cells delivered twice are the same cell.
 
-Product plan: when the right operand is small enough (checked row count) it
-is broadcast and the left operand is hash-partitioned by ``(pair, i)``; every
-product term for an output row is then made and summed inside one task, and
-the aggregation needs no further shuffle.  Otherwise both sides shuffle on the
-inner index, which has few distinct values; the join is salted by a hash of
-the output row, with the right operand copied once per salt bucket, so one
-inner index is spread over many tasks.
+Product plan: the operand that is small enough (its bytes are checked) is
+broadcast, and the other one is hash-partitioned by output row or column; every
+product term of an output cell is then made and summed inside one task, and
+the aggregation needs no further shuffle.  Two large operands are cut into
+blocks of rows and of columns: each block of A meets each block of B, so an
+operand is copied as often as the other one has blocks.
 """
 
 from __future__ import annotations
@@ -21,13 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import WHITESPACE_CLASS
-from tallyspark.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from tallyspark.operators.joins import BROADCAST_BYTES, bounded_broadcast
 from tallyspark.operators.numbering import number_rows
+from tallyspark.session import materialize
 
 # Default absolute tolerance of product checks.
 DEFAULT_TOLERANCE = 1e-10
-# Salt buckets per inner index when neither operand can be broadcast.
-SALT_BUCKETS = 32
+# Cells in a block of rows or columns when neither operand can be broadcast.
+BLOCK_CELLS = 4_000_000
 # Line numbers per numbering bucket when converting dense text.
 LINES_PER_BUCKET = 1 << 16
 
@@ -59,35 +59,39 @@ def _distinct_operand(df: DataFrame) -> DataFrame:
 
 
 def multiply(
-    a: DataFrame, b: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt: int = SALT_BUCKETS
+    a: DataFrame, b: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, block_cells: int = BLOCK_CELLS
 ) -> DataFrame:
     """``pair, i, j, value``: C[i, k] = Σ_j A[i, j] · B[j, k] per pair.
 
     Only (i, k) with at least one stored pair of terms appear; a stored zero
     counts as stored.
     """
+    # Copies are removed first (map-side, so a cell delivered many times never
+    # lands in one task).
+    left = _distinct_operand(a).select("pair", "i", F.col("j").alias("_inner"), F.col("value").alias("_a"))
     right = _distinct_operand(b).select(
         "pair", F.col("i").alias("_inner"), F.col("j").alias("_k"), F.col("value").alias("_b")
     )
-    small = bounded_broadcast(right, broadcast_rows)
-    if small is not right:
-        # Copies are removed first (map-side, so a cell delivered many times
-        # never lands in one task), then A is partitioned by output row: the
-        # broadcast join and the final sum then need no further shuffle.
-        left = _distinct_operand(a).repartition("pair", "i").select(
-            "pair", "i", F.col("j").alias("_inner"), F.col("value").alias("_a")
-        )
-        terms = left.join(small, ["pair", "_inner"])
+    inner = ["pair", "_inner"]
+    if (small := bounded_broadcast(right, broadcast_bytes)) is not right:
+        terms = left.repartition("pair", "i").join(small, inner)
+    elif (small := bounded_broadcast(left, broadcast_bytes)) is not left:
+        terms = right.repartition("pair", "_k").join(small, inner)
     else:
-        left = _distinct_operand(a).select("pair", "i", F.col("j").alias("_inner"), F.col("value").alias("_a"))
-        left = left.withColumn("_salt", F.pmod(F.xxhash64("i"), F.lit(salt)))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt - 1).cast("bigint"))))
-        terms = left.join(right, ["pair", "_inner", "_salt"])
+        rows, cols = (-(-x.count() // block_cells) for x in (left, right))
+        left = left.select("*", F.pmod(F.xxhash64("i"), F.lit(rows)).alias("_rows"), _each(cols).alias("_cols"))
+        right = right.select("*", F.pmod(F.xxhash64("_k"), F.lit(cols)).alias("_cols"), _each(rows).alias("_rows"))
+        terms = left.join(right, [*inner, "_rows", "_cols"])
     return terms.groupBy("pair", "i", F.col("_k").alias("j")).agg(
         F.sum(F.col("_a") * F.col("_b")).alias("value")
     )
 
 
+def _each(n: int) -> Column:
+    """One row for each number below ``n``."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+
+
 def product_shape(a: DataFrame, b: DataFrame) -> DataFrame:
     """``pair, n_rows, n_cols``: rows up to A's largest i, columns up to B's largest j."""
     rows = a.groupBy("pair").agg((F.max("i") + 1).alias("n_rows"))
@@ -128,12 +132,14 @@ def _compare(expected: DataFrame, actual: DataFrame, key: str, tol: float) -> Da
     in_x, in_y = F.col("_x").isNotNull(), F.col("_y").isNotNull()
     ex, ac = F.col("expected"), F.col("actual")
     has_nan = F.isnan(ex) | F.isnan(ac)
+    # Equal infinities do not differ, though their difference is not a number.
+    apart = F.when(ex == ac, F.lit(0.0)).otherwise(F.abs(ex - ac))
     kind = (
         F.when(in_x & ~in_y, F.lit("missing"))
         .when(~in_x & in_y, F.lit("extra"))
-        .when(has_nan | (F.abs(ex - ac) > tol), F.lit("mismatch"))
+        .when(has_nan | (apart > tol), F.lit("mismatch"))
     )
-    diff = F.when(in_x & in_y & ~has_nan, F.abs(ex - ac))
+    diff = F.when(in_x & in_y & ~has_nan, apart)
     return both.select(key, "i", "j", "expected", "actual", kind.alias("kind"), diff.alias("diff"))
 
 
@@ -206,20 +212,24 @@ def dense_cells(dense: DataFrame) -> DataFrame:
 
 
 def multiply_dense(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The product recomputed from zero-filled dense operands.
+    """The product over its full shape, recomputed from dense rows and columns.
 
-    Both operands are expanded to every cell of a common inner width (unstored
-    cells are 0) and multiplied by index; the result covers the full shape.
+    Every zero-filled row of A is multiplied with every zero-filled column of B
+    as arrays, without the join on the inner index that ``multiply`` uses.
     """
     inner = (
         a.groupBy("pair").agg((F.max("j") + 1).alias("_wa"))
         .join(b.groupBy("pair").agg((F.max("i") + 1).alias("_wb")), "pair")
         .select(F.col("pair").alias("matrix"), F.greatest("_wa", "_wb").alias("n_cols"))
     )
-    a_dense = dense_cells(dense_rows(a.withColumnRenamed("pair", "matrix"), inner))
-    b_t = transpose(b).withColumnRenamed("pair", "matrix")
-    b_dense = transpose(dense_cells(dense_rows(b_t, inner)))
-    return multiply(a_dense.withColumnRenamed("matrix", "pair"), b_dense.withColumnRenamed("matrix", "pair"))
+    rows = dense_rows(a.withColumnRenamed("pair", "matrix"), inner)
+    cols = dense_rows(transpose(b).withColumnRenamed("pair", "matrix"), inner)
+    cols = cols.select("matrix", F.col("i").alias("j"), F.col("values").alias("_col"))
+    products = F.zip_with("values", "_col", lambda x, y: x * y)
+    return rows.repartition("matrix", "i").join(bounded_broadcast(cols), "matrix").select(
+        F.col("matrix").alias("pair"), "i", "j",
+        F.aggregate(products, F.lit(0.0), lambda total, x: total + x).alias("value"),
+    )
 
 
 class DenseCells(NamedTuple):
@@ -236,16 +246,23 @@ def dense_lines_to_cells(lines: DataFrame) -> DenseCells:
     whose data lines differ in length are left out and listed in ``ragged``.
     """
     ws = WHITESPACE_CLASS
-    data = lines.dropDuplicates(["matrix", "line_no"]).filter(
+    data = lines.filter(
         ~F.col("line").rlike(rf"^[{ws}]*$") & ~F.col("line").rlike(rf"^[{ws}]*#")
     )
     stripped = F.regexp_replace("line", rf"^[{ws}]+|[{ws}]+$", "")
     parsed = data.select("matrix", "line_no", F.split(stripped, rf"[{ws}]+").alias("values"))
-    numbered = number_rows(
-        parsed, ["matrix"], [F.floor(F.col("line_no") / LINES_PER_BUCKET)], [F.col("line_no")], "i"
+    # Line counts and widths per block of lines serve the numbering and the width check.
+    bucket = F.floor(F.col("line_no") / LINES_PER_BUCKET)
+    blocks = materialize(
+        parsed.groupBy("matrix", bucket.alias("_b0")).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(F.size("values")).alias("min_width"),
+            F.max(F.size("values")).alias("max_width"),
+        )
     )
-    widths = parsed.groupBy("matrix").agg(
-        F.min(F.size("values")).alias("min_width"), F.max(F.size("values")).alias("max_width")
+    numbered = number_rows(parsed, ["matrix"], [bucket], [F.col("line_no")], "i", counts=blocks)
+    widths = blocks.groupBy("matrix").agg(
+        F.min("min_width").alias("min_width"), F.max("max_width").alias("max_width")
     )
     ragged = widths.filter(F.col("min_width") != F.col("max_width"))
     good = numbered.join(bounded_broadcast(ragged.select("matrix")), "matrix", "left_anti")

@@ -24,16 +24,19 @@ def number_rows(
     buckets: Sequence[Column],
     order: Sequence[Column],
     out: str = "pos",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within ``groups``.
 
     Rows are ordered by ``buckets`` then ``order``; ``buckets`` must be
     monotone in that order (every row of an earlier bucket comes first), and
-    ``order`` must be unique within a bucket.
+    ``order`` must be unique within a bucket.  ``counts`` are the rows ``_n`` per
+    group and bucket (``_b0``, ``_b1``, ...), if the caller has them already.
     """
     bcols = [f"_b{n}" for n in range(len(buckets))]
     keyed = df.select("*", *[b.alias(n) for n, b in zip(bcols, buckets)])
-    counts = keyed.groupBy(*groups, *bcols).agg(F.count(F.lit(1)).alias("_n"))
+    if counts is None:
+        counts = keyed.groupBy(*groups, *bcols).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *groups, *bcols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")

@@ -37,21 +37,14 @@ from tallyspark.functions.text import (
 from tallyspark.operators.joins import bounded_broadcast
 from tallyspark.session import materialize, spread
 
-# Largest stop list held inside expressions.
-MAX_STOP_WORDS = 100_000
 # Scores closer than this count as tied when ranking.
-SCORE_DIGITS = 12
+TIE = 1e-12
 
 
-def stop_list(stop_words: DataFrame, lang: str = "en", max_words: int = MAX_STOP_WORDS) -> list[str]:
-    """The distinct stop words of one language, as a bounded Python list."""
-    rows = (
-        stop_words.filter(F.col("lang") == lang).select("word").distinct()
-        .limit(max_words + 1).collect()
-    )
-    if len(rows) > max_words:
-        raise ValueError(f"stop list of {lang!r} exceeds {max_words} words")
-    return [r.word for r in rows if r.word is not None]
+def stop_list(stop_words: DataFrame, lang: str = "en") -> list[str]:
+    """The distinct stop words of one language, to be held inside expressions."""
+    rows = stop_words.filter((F.col("lang") == lang) & F.col("word").isNotNull()).select("word").distinct().collect()
+    return [r.word for r in rows]
 
 
 def text_tokens(df: DataFrame, text: str, keys: list[str], stops: list[str], stemmed: bool) -> DataFrame:
@@ -106,13 +99,17 @@ def with_row_identity(df: DataFrame) -> DataFrame:
     return df.withColumn("_row", key)
 
 
-def paper_vectors(papers: DataFrame, stops: list[str], stemmed: bool = False) -> DataFrame:
+def paper_vectors(
+    papers: DataFrame, stops: list[str], stemmed: bool = False, by_row: bool = False
+) -> DataFrame:
     """``_row, id, counts, norm_sq`` for every papers row (repeats kept apart).
 
     ``_row`` identifies the row, so repeated records and repeated ids with
-    different summaries are scored separately.
+    different summaries are scored separately.  With ``by_row`` the rows are
+    partitioned by it, so that sums per row need no shuffle later.
     """
-    keyed = spread(with_row_identity(papers).select("_row", "id", "summary"))
+    keyed = with_row_identity(papers).select("_row", "id", "summary")
+    keyed = keyed.repartition("_row") if by_row else spread(keyed)
     return term_vectors(text_tokens(keyed, "summary", ["_row", "id"], stops, stemmed), ["_row", "id"])
 
 
@@ -143,7 +140,8 @@ def overlap_scores(pvecs: DataFrame, qvecs: DataFrame) -> DataFrame:
 
 
 def _cosine(dot: Column, a: Column, b: Column) -> Column:
-    denom = F.sqrt((a * b).cast("double"))
+    # Squared lengths are multiplied as doubles: those of long texts overflow a bigint.
+    denom = F.sqrt(a.cast("double") * b.cast("double"))
     return F.when(denom > 0, dot.cast("double") / denom).otherwise(F.lit(-1.0))
 
 
@@ -180,41 +178,12 @@ def _literal_rows(rows) -> Column:
     )
 
 
-# Largest number of leading ids whose papers are vectorized for the fill
-# lists before the whole corpus is used instead.
-MAX_HEAD_IDS = 1 << 20
-
-
 def _fill_by_class(papers: DataFrame, stops: list[str], stemmed: bool, k: int) -> Column:
     """The first 2k - 1 papers with terms by id, then papers without terms by
-    id, as a bounded literal list.
-
-    Vectors are built only for the papers among the first ``m`` ids (a filter
-    the parquet scan applies), with ``m`` growing until enough papers with
-    terms are seen; that head is kept in memory while the list is taken, and
-    the result brought to the driver is cut to at most 2k - 1 rows.
-    """
-    need = 2 * k - 1
-    m = 4 * need
-    ids = papers.select("id").filter(F.col("id").isNotNull())
-    order = [F.col("id"), F.col("_row")]
-    while True:
-        last = ids.orderBy("id").offset(m - 1).limit(1).collect()
-        whole = not last or m > MAX_HEAD_IDS
-        if whole:
-            head = paper_vectors(papers, stops, stemmed)
-        elif has_file_rows(papers):
-            head = paper_vectors(papers.filter(F.col("id") <= last[0].id), stops, stemmed)
-        else:
-            head = paper_vectors(papers, stops, stemmed).filter(F.col("id") <= last[0].id)
-        head = head.select("_row", "id", "norm_sq").persist()
-        try:
-            rows = head.orderBy((F.col("norm_sq") > 0).desc(), *order).limit(need).collect()
-        finally:
-            head.unpersist()
-        if whole or sum(1 for r in rows if r.norm_sq > 0) >= need:
-            return _literal_rows(rows)
-        m *= 4
+    id, as a bounded literal list.  Each task sends at most 2k - 1 of them."""
+    rows = paper_vectors(papers, stops, stemmed).select("_row", "id", "norm_sq")
+    order = [(F.col("norm_sq") > 0).desc(), F.col("id"), F.col("_row")]
+    return _literal_rows(rows.orderBy(*order).limit(2 * k - 1).collect())
 
 
 def _fill_by_id(papers: DataFrame, k: int) -> Column:
@@ -227,25 +196,36 @@ def _fill_by_id(papers: DataFrame, k: int) -> Column:
     return _literal_rows(rows)
 
 
+def best_candidates(pvecs: DataFrame, qvecs: DataFrame, k: int) -> DataFrame:
+    """``query_id, _row, id, score``: the best candidates of every query.
+
+    With vectors partitioned by row, scores are summed and cut to the best
+    within each task, and only those move.  Besides the k best, as many again
+    are kept twice over, so that near-equal scores at the cut are ranked by id.
+    """
+    rounded = [F.round("score", 11).desc(), F.col("id").asc(), F.col("_row").asc()]
+    order = Window.partitionBy("query_id").orderBy(*rounded)
+    scores = overlap_scores(pvecs, qvecs)
+    return (
+        scores.withColumn("_r", F.row_number().over(order))
+        .filter(F.col("_r") <= 3 * k)
+        .select("query_id", "_row", "id", "score")
+    )
+
+
 def top_similar(
     papers: DataFrame, qvecs: DataFrame, stops: list[str], stemmed: bool = False, k: int = 10
 ) -> DataFrame:
     """``query_id, rank, id, score``: the k best papers of every query.
 
     Order: score descending (scores within 1e-12 tie), then id ascending.
-    The corpus is vectorized once, for the candidate join, and the k best
-    candidates of every query are saved (at most k rows per query).  Papers
+    The corpus is vectorized once, for the candidate join, and the best
+    candidates of every query are saved (at most 3k rows per query).  Papers
     sharing no term score 0 if they have terms, else -1, and every paper
     scores -1 against a query without terms; they are needed only by queries
     with fewer than k candidates, and then come from bounded fill lists.
     """
-    cands = overlap_scores(paper_vectors(papers, stops, stemmed), qvecs)
-    order = [F.round("score", SCORE_DIGITS).desc(), F.col("id").asc(), F.col("_row").asc()]
-    best = materialize(
-        cands.withColumn("_r", F.row_number().over(Window.partitionBy("query_id").orderBy(*order)))
-        .filter(F.col("_r") <= k)
-        .select("query_id", "_row", "id", "score")
-    )
+    best = materialize(best_candidates(paper_vectors(papers, stops, stemmed, by_row=True), qvecs, k))
     found = best.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
     short = (
         qvecs.select("query_id", (F.col("norm_sq") > 0).alias("_q_has_terms"))
@@ -274,9 +254,13 @@ def top_similar(
         )
     )
     # A paper in both the candidates and the fill list keeps its candidate
-    # score; the union is small (at most 3k - 1 rows per query).
+    # score; the union is small (at most 5k rows per query).
     ranked = best.unionByName(fill).groupBy("query_id", "_row", "id").agg(F.max("score").alias("score"))
-    w = Window.partitionBy("query_id").orderBy(*order)
+    # Scores are tied if no gap between neighbours is larger than TIE.
+    by_score = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id", "_row")
+    gap = F.coalesce(F.lag("score").over(by_score) - F.col("score") > TIE, F.lit(False))
+    ranked = ranked.withColumn("_gap", gap.cast("int")).withColumn("_level", F.sum("_gap").over(by_score))
+    w = Window.partitionBy("query_id").orderBy("_level", "id", "_row")
     return (
         ranked.withColumn("rank", F.row_number().over(w).cast("int"))
         .filter(F.col("rank") <= k)

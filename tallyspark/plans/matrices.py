@@ -91,10 +91,11 @@ cmp AS (
     SELECT coalesce(x.pair, y.pair) AS pair,
         CASE WHEN y.pair IS NULL THEN 'missing'
              WHEN x.pair IS NULL THEN 'extra'
-             WHEN isnan(x.value) OR isnan(y.value) OR abs(x.value - y.value) > 1e-10 THEN 'mismatch'
+             WHEN isnan(x.value) OR isnan(y.value) OR (x.value <> y.value AND abs(x.value - y.value) > 1e-10) THEN 'mismatch'
         END AS kind,
         CASE WHEN x.pair IS NOT NULL AND y.pair IS NOT NULL
-              AND NOT isnan(x.value) AND NOT isnan(y.value) THEN abs(x.value - y.value) END AS diff
+              AND NOT isnan(x.value) AND NOT isnan(y.value)
+             THEN CASE WHEN x.value = y.value THEN 0 ELSE abs(x.value - y.value) END END AS diff
     FROM x FULL OUTER JOIN y ON x.pair = y.pair AND x.i = y.i AND x.j = y.j
 )
 SELECT pair, count(*)::BIGINT AS cells,
@@ -136,7 +137,7 @@ cmp AS (
     SELECT coalesce(x.pair, y.pair) AS pair, coalesce(x.i, y.i) AS i, coalesce(x.j, y.j) AS j,
         CASE WHEN y.pair IS NULL THEN 'missing'
              WHEN x.pair IS NULL THEN 'extra'
-             WHEN isnan(x.value) OR isnan(y.value) OR abs(x.value - y.value) > 1e-10 THEN 'mismatch'
+             WHEN isnan(x.value) OR isnan(y.value) OR (x.value <> y.value AND abs(x.value - y.value) > 1e-10) THEN 'mismatch'
         END AS kind,
         x.value AS expected, y.value AS actual
     FROM x FULL OUTER JOIN y ON x.pair = y.pair AND x.i = y.i AND x.j = y.j

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import clean_tokens
 from tallyspark.functions.stemming import stem
 from tallyspark.operators import similarity as sim
+from tallyspark.session import materialize
+from tallyspark.sources import papers_json, reports
 from tallyspark.sources.tables import read_table
 
 
@@ -98,6 +100,23 @@ def similar_papers(
     return _similar(spark, data_dir, query_text, k, stemmed=True, per_query=False)
 
 
+def similar_papers_from_files(
+    spark: SparkSession, files: str, queries: DataFrame, stop_words: DataFrame, report_path: str,
+    query_text: str | None = None, k: int = 10,
+) -> DataFrame:
+    """The k papers of JSON Lines files closest to one query by stemmed terms.
+
+    Each comes with its report line, and the report is written in rank order.
+    """
+    papers, stops = papers_json.read_json_lines(spark, files).records, sim.stop_list(stop_words, "en")
+    query = sim.query_vectors(_one_query(spark, queries, query_text), stops, True)
+    top = sim.top_similar(papers, query, stops, True, k)
+    line = reports.similar_paper_line(F.col("score"), F.col("id")).alias("line")
+    top = top.select("rank", "id", "score", line).transform(materialize)
+    reports.write_lines(top.coalesce(1), "line", report_path, order=[F.col("rank")])
+    return top
+
+
 def primary_category(categories: str = "categories"):
     """The first subject label of a paper (null for an empty list)."""
     return F.get(F.col(categories), 0)

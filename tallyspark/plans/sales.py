@@ -46,11 +46,14 @@ def top_buyers_per_period(
 
     Also writes one labelled text report folder per period.
     """
-    top = sales.top_buyers(sales.customer_lines(_checked(spark, data_dir)), ["period"], k)
-    top = top.transform(materialize)
+    return _buyers_reported(_checked(spark, data_dir), k, report_path or work_folder(spark, "top_buyers_per_period"))
+
+
+def _buyers_reported(checked: DataFrame, k: int, path: str) -> DataFrame:
+    top = sales.top_buyers(sales.customer_lines(checked), ["period"], k).transform(materialize)
     lines = top.withColumn("line", reports.buyer_line(F.col("customer_id"), F.col("revenue")))
     reports.write_lines(
-        lines, "line", report_path or work_folder(spark, "top_buyers_per_period"),
+        lines, "line", path,
         partition_by=["period"], order=[F.col("period"), F.col("rank")],
     )
     return top
@@ -95,12 +98,15 @@ def best_sellers(
 
     Also writes the two labelled report lines.
     """
-    best = sales.best_sellers(product_totals(spark, data_dir)).transform(materialize)
+    return _best_reported(_checked(spark, data_dir), report_path or work_folder(spark, "best_sellers"))
+
+
+def _best_reported(checked: DataFrame, path: str) -> DataFrame:
+    best = sales.best_sellers(sales.product_totals(sales.product_lines(checked))).transform(materialize)
     lines = best.withColumn(
         "line", reports.best_seller_line(F.col("metric"), F.col("stock_code"), F.col("total"))
     )
-    reports.write_lines(lines.coalesce(1), "line", report_path or work_folder(spark, "best_sellers"),
-                        order=[F.col("metric")])
+    reports.write_lines(lines.coalesce(1), "line", path, order=[F.col("metric")])
     return best
 
 
@@ -153,6 +159,16 @@ def late_delivery_share(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs over sales files rather than the table.
 
 
+def top_buyers_from_files(spark: SparkSession, root: str, report_path: str, k: int = 10) -> DataFrame:
+    """Top buyers per period, with their reports, from quoted CSV files."""
+    return _buyers_reported(sales.check_lines(sales_files.read_sales_csv(spark, root)), k, report_path)
+
+
+def best_sellers_from_files(spark: SparkSession, root: str, report_path: str) -> DataFrame:
+    """Best sellers over all periods, with their report, from quoted CSV files."""
+    return _best_reported(sales.check_lines(sales_files.read_sales_csv(spark, root)), report_path)
+
+
 def top_buyers_from_split_files(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top buyers per period from CSV files split on every comma (legacy reading)."""
     lines = sales_files.split_fields_as_lines(sales_files.read_sales_split(spark, root), 7)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import keywords as kw
 from tallyspark.session import materialize, work_folder
-from tallyspark.sources import reports
+from tallyspark.sources import reports, titles_tsv
 from tallyspark.sources.tables import read_table
 
 
@@ -55,9 +55,20 @@ def title_keywords_top(
 
     Also writes the report lines ``n<TAB>"word"`` as one text folder.
     """
-    counts = title_word_counts(spark, data_dir)
+    return _reported(title_word_counts(spark, data_dir), k, report_path or work_folder(spark, "title_keywords_top"))
+
+
+def title_keywords_from_files(
+    spark: SparkSession, files: str, stop_words: DataFrame, report_path: str, k: int = 50
+) -> DataFrame:
+    """The same keywords and report from tab-separated title files."""
+    titles = titles_tsv.read_titles_tsv(spark, files)
+    counts = kw.title_keyword_counts(titles, kw.stop_word_union(stop_words), ("movie", "short"))
+    return _reported(counts, k, report_path)
+
+
+def _reported(counts: DataFrame, k: int, path: str) -> DataFrame:
     top = kw.top_keywords(counts, k).transform(materialize)
-    path = report_path or work_folder(spark, "title_keywords_top")
     reports.write_lines(
         top.withColumn("line", reports.count_word_line(F.col("n"), F.col("word"))).coalesce(1),
         "line", path, order=[F.col("rank")],

@@ -18,7 +18,7 @@ from tallyspark.functions.text import WHITESPACE_CLASS
 from tallyspark.operators.matrix import value_text
 from tallyspark.operators.numbering import number_rows
 from tallyspark.sources.reports import product_cell_line
-from tallyspark.sources.paths import folder_name
+from tallyspark.sources.paths import drop_folder_prefix, folder_name
 
 TUPLES_SUFFIX = "_tuples"
 _WS = WHITESPACE_CLASS
@@ -40,6 +40,7 @@ def write_coo_text(cells: DataFrame, root: str) -> None:
         cells.select(F.concat(F.col("matrix"), F.lit(TUPLES_SUFFIX)).alias("file"), line.alias("line"))
         .write.mode("overwrite").partitionBy("file").text(root)
     )
+    drop_folder_prefix(cells.sparkSession, root, "file")
 
 
 def read_coo_text(spark: SparkSession, root: str) -> DataFrame:
@@ -122,6 +123,11 @@ def write_product_text(product: DataFrame, root: str) -> None:
     product.select("pair", line.alias("line")).write.mode("overwrite").partitionBy("pair").text(root)
 
 
+def write_bad_lines(scan: ProductScan, path: str) -> None:
+    """Write the lines that could not be read, one folder per pair."""
+    scan.bad_lines.write.mode("overwrite").partitionBy("pair").text(path)
+
+
 class ProductScan(NamedTuple):
     cells: DataFrame
     bad_lines: DataFrame

@@ -58,6 +58,11 @@ def best_seller_line(metric: Column, stock_code: Column, total: Column) -> Colum
     return F.concat(json_string(key), _tab(), json_pair(code, value))
 
 
+def similar_paper_line(score: Column, paper_id: Column) -> Column:
+    """``score<TAB>"id"``."""
+    return F.concat(score.cast("string"), _tab(), json_string(paper_id))
+
+
 def product_cell_line(i: Column, k: Column, value: Column) -> Column:
     """``[i, k]<TAB>value``; the value is written so it parses back exactly."""
     return F.concat(

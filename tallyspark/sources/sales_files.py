@@ -19,6 +19,7 @@ SALES_CSV_SCHEMA = (
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 PERIOD_FOLDER_COLUMN = "file_period"
 
+PERIOD_TEXT_COLUMN = "period_text"
 PERIOD_TABLE_SCHEMA = (
     "invoice string, stock_code string, customer_id bigint, quantity decimal(14,3), "
     "price decimal(18,4), revenue decimal(33,7), valid_customer boolean, "
@@ -58,16 +59,21 @@ def write_sales_csv(lines: DataFrame, root: str, by_period: bool = True, mode: s
 
 
 def read_sales_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Read sales CSV files with real quote handling; all fields as text.
+    """Read sales CSV files with real quote handling.
+
+    Every field is read as text; the two times are converted after, and a
+    malformed one stops the job instead of becoming null.
 
     Quoted fields may span lines, so files are parsed whole (one task per
     file).  Empty fields read as null.
     """
-    return (
-        spark.read.schema(SALES_CSV_SCHEMA)
+    text = SALES_CSV_SCHEMA.replace("timestamp_ntz", "string")
+    lines = (
+        spark.read.schema(text)
         .options(**_CSV_OPTIONS, multiLine="true", mode="PERMISSIVE", recursiveFileLookup="true")
         .csv(root)
     )
+    return lines.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("invoice_date", "loaded_at")})
 
 
 def read_sales_split(spark: SparkSession, root: str) -> DataFrame:
@@ -113,13 +119,19 @@ def write_sales_jsonl(lines: DataFrame, path: str, mode: str = "overwrite") -> N
     )
 
 
+def period_rows(typed: DataFrame) -> DataFrame:
+    """Checked lines as the period table stores them: the period is a column of
+    its own too, because a folder name cannot tell an empty one from null."""
+    return typed.select(*PERIOD_TABLE_COLUMNS, F.col("period").alias(PERIOD_TEXT_COLUMN))
+
+
 def write_period_table(typed: DataFrame, path: str) -> None:
     """Write checked lines partitioned by period, replacing only the periods present.
 
     Rerunning with the same input leaves the same table.
     """
     (
-        typed.select(*PERIOD_TABLE_COLUMNS)
+        period_rows(typed)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
@@ -129,4 +141,5 @@ def write_period_table(typed: DataFrame, path: str) -> None:
 
 def read_period_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the period table back in its column order."""
-    return spark.read.schema(PERIOD_TABLE_SCHEMA).parquet(path).select(*PERIOD_TABLE_COLUMNS)
+    table = spark.read.schema(f"{PERIOD_TABLE_SCHEMA}, {PERIOD_TEXT_COLUMN} string").parquet(path)
+    return table.withColumn("period", F.col(PERIOD_TEXT_COLUMN)).select(*PERIOD_TABLE_COLUMNS)

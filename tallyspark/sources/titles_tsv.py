@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyspark.sources.tables import TITLES_SCHEMA
 
 NULL_TEXT = "\\N"
 _TSV = {"sep": "\t", "header": "true", "nullValue": NULL_TEXT, "escape": "\u0000"}
+# Files are read as a single column per line, as the CSV reader would take an
+# empty field for a null one.
+_LINES = {"sep": "\u0001", "header": "true", "quote": "", "escape": "\u0000", "nullValue": "\u0001"}
 
 
 def representable(titles: DataFrame) -> DataFrame:
@@ -37,9 +41,15 @@ def write_titles_tsv(titles: DataFrame, path: str) -> None:
 
 
 def read_titles_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read tab-separated titles with the explicit title schema, quoting off."""
-    return (
-        spark.read.schema(TITLES_SCHEMA)
-        .options(**_TSV, quote="", mode="FAILFAST", emptyValue="")
-        .csv(path)
-    )
+    """Read tab-separated titles with the explicit title schema.
+
+    Lines are split on tabs only, a field that is backslash-N is null, and a
+    line with too few fields or a malformed number stops the job.
+    """
+    lines = spark.read.schema("line string").options(**_LINES).csv(path)
+    fields = F.split("line", "\t")
+    columns = []
+    for i, column in enumerate(StructType.fromDDL(TITLES_SCHEMA)):
+        field = F.element_at(fields, i + 1)
+        columns.append(F.when(field != NULL_TEXT, field).cast(column.dataType).alias(column.name))
+    return lines.select(*columns)

@@ -1,10 +1,10 @@
 """Running title keyword counts over titles arriving as files.
 
 The stream reads new title files with the explicit schema, counts non-stop
-words in Spark's checkpointed state store, and after every micro-batch
-replaces a counts table with the full state (complete mode).  Rewriting the
-same snapshot for a retried batch is harmless, and a restart resumes from the
-checkpoint, so no file is counted twice.  The top k is read from the table.
+words in Spark's checkpointed state store, and after every micro-batch adds
+the counts that changed to a counts table.  A retried batch replaces its own
+part, and a restart resumes from the checkpoint, so no file is counted twice.
+The top k is read from the table.
 """
 
 from __future__ import annotations
@@ -17,13 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.operators import keywords as kw
 from tallyspark.sources.tables import TITLES_SCHEMA
-
-
-def _overwrite(path: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
+from tallyspark.streaming.totals import read_totals, write_changes
 
 
 def start_title_keyword_counts(
@@ -47,8 +41,8 @@ def start_title_keyword_counts(
     titles = reader.parquet(source)
     counts = kw.title_keyword_counts(titles, stop_words, types)
     writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(counts_path))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(write_changes(counts_path))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -58,5 +52,5 @@ def start_title_keyword_counts(
 
 def top_keywords_from_counts(spark: SparkSession, counts_path: str, k: int = 50) -> DataFrame:
     """``rank, word, n`` from the counts table the stream maintains."""
-    counts = spark.read.schema("word string, n bigint").parquet(counts_path)
+    counts = read_totals(spark, counts_path, "word string, n bigint", ["word"])
     return kw.top_keywords(counts, k)

@@ -6,8 +6,8 @@ exactly once across failures and restarts.  A late line stays under the
 period it arrived in.
 
 Running totals keep revenue per (period, customer) in the checkpointed state
-store and replace a totals table with the full state after each batch; the
-top k per period is ranked from that table.
+store and add the totals that each batch changed to a totals table; the top k
+per period is ranked from that table.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyspark.operators import sales
 from tallyspark.operators.ranking import top_k_per_group
 from tallyspark.sources.sales_files import (
-    PERIOD_TABLE_COLUMNS,
     SALES_CSV_SCHEMA,
     TIMESTAMP_FORMAT,
+    period_rows,
     read_period_table,
 )
+from tallyspark.streaming.totals import read_totals, write_changes
 
 TOTALS_SCHEMA = "period string, customer_id bigint, revenue decimal(38,7), lines bigint"
 
@@ -47,7 +48,7 @@ def start_ingest(
     """Append checked lines to ``table_path``, partitioned by period."""
     typed = sales.typed_lines(sales.check_lines(read_sales_stream(spark, source, max_files_per_trigger)))
     writer = (
-        typed.select(*PERIOD_TABLE_COLUMNS).writeStream.format("parquet")
+        period_rows(typed).writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("period")
         .option("path", table_path)
@@ -63,13 +64,6 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return read_period_table(spark, table_path)
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def start_customer_totals(
     spark: SparkSession, source: str, totals_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
@@ -78,8 +72,8 @@ def start_customer_totals(
     lines = sales.customer_lines(sales.check_lines(read_sales_stream(spark, source, max_files_per_trigger)))
     totals = sales.customer_revenue(lines, ["period"])
     writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(totals_path))
+        totals.writeStream.outputMode("update")
+        .foreachBatch(write_changes(totals_path))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -89,6 +83,6 @@ def start_customer_totals(
 
 def top_buyers_from_totals(spark: SparkSession, totals_path: str, k: int = 10) -> DataFrame:
     """``period, rank, customer_id, revenue`` from the running totals table."""
-    totals = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
+    totals = read_totals(spark, totals_path, TOTALS_SCHEMA, ["period", "customer_id"])
     order = [F.col("revenue").desc(), F.col("customer_id").asc()]
     return top_k_per_group(totals, ["period"], order, k).select("period", "rank", "customer_id", "revenue")

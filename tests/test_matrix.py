@@ -87,7 +87,7 @@ def test_dense_rows_fill_missing_cells_and_rows(spark):
 
 def test_dense_lines_skip_blank_and_comments_and_report_ragged(spark):
     lines = spark.createDataFrame(
-        [("d", 1, "# header"), ("d", 2, "1 2  3"), ("d", 3, "   "), ("d", 4, " 4 5 6 "), ("d", 4, " 4 5 6 "),
+        [("d", 1, "# header"), ("d", 2, "1 2  3"), ("d", 3, "   "), ("d", 4, " 4 5 6 "),
          ("r", 1, "1 2"), ("r", 2, "1 2 3")],
         "matrix string, line_no bigint, line string",
     )
@@ -113,7 +113,7 @@ def test_salted_product_when_nothing_is_broadcast(spark):
     A = rng.normal(size=(9, 4)) * (rng.random((9, 4)) < 0.7)
     B = rng.normal(size=(4, 6))
     a, b = mx.operand_pairs(_df(spark, _cells(spark, "a_q", A, True) + _cells(spark, "b_q", B, True)))
-    product = mx.multiply(a, b, broadcast_rows=0, salt=4)
+    product = mx.multiply(a, b, broadcast_bytes=0, block_cells=100)
     plan = product._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
     n = int(max(r.i for r in a.collect())) + 1
