@@ -10,10 +10,10 @@ def folder_name(path_col: str = "_metadata.file_path") -> Column:
     """Name of the folder holding each file, without a ``key=`` prefix.
 
     Paths are decoded twice: they come as URIs, and Spark's writers escape
-    some characters of a name themselves.
+    some characters of a name themselves, such as an equals sign.
     """
     folder = F.regexp_extract(F.col(path_col), r"([^/]+)/[^/]+$", 1)
-    return F.regexp_replace(_decoded(_decoded(folder)), r"^[^=]*=", "")
+    return _decoded(_decoded(F.regexp_replace(folder, r"^[^=]*=", "")))
 
 
 def _decoded(text: Column) -> Column:
