@@ -79,6 +79,12 @@ def count_grams(docs: DataFrame, text: Column, group: Column, order: int) -> Dat
     return counted.groupBy("group", "gram").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of a table of counts ``n`` from some power of two on: the lowest that leaves at most ``most`` rows."""
+    left = counts.agg(*(F.count_if(F.col("n") >= 1 << i) for i in range(63))).first()
+    return counts.where(F.col("n") >= next((1 << i for i, rows in enumerate(left) if rows <= most), 1 << 62))
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where ``wanted`` stand in the sorted ``keys``, and which of them do."""
     at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))

@@ -11,11 +11,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.ngrams import count_grams, find, gram_type, grams_of, slices
+from tallyspark.llm.ngrams import count_grams, find, gram_type, grams_of, most_frequent, slices
 from tallyspark.session import materialize
 
-#: Byte sequences are kept in the trie if they hold at least this share of all, so that at most 2 million are.
-LEAST_GRAM_SHARE = 1 / (1 << 21)
+#: So many byte sequences are kept in the trie at most, the most frequent ones.
+MOST_GRAMS = 1 << 21
 #: Words of at least this share of all are looked up within the scoring tasks, at most a million; others are joined.
 LEAST_WORD_SHARE = 1 / (1 << 20)
 
@@ -103,8 +103,7 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text", order
     """
     known = docs.where(~held_out)
     grams = materialize(count_grams(known, F.col(text_col), F.lit(""), order))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    kept = grams.where(F.col("n") >= total * LEAST_GRAM_SHARE).select("gram", "n").toPandas().sort_values("gram")
+    kept = most_frequent(grams.select("gram", "n"), MOST_GRAMS).toPandas().sort_values("gram")
     words = materialize(count_words(known, F.col(text_col)))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = F.col("n") >= tokens * LEAST_WORD_SHARE
