@@ -28,6 +28,8 @@ from tallyspark.session import materialize
 DEFAULT_TOLERANCE = 1e-10
 # Cells in a block of rows or columns when neither operand can be broadcast.
 BLOCK_CELLS = 4_000_000
+# Row or column numbers made at once.
+NUMBERS_PER_BLOCK = 1 << 16
 # Line numbers per numbering bucket when converting dense text.
 LINES_PER_BUCKET = 1 << 16
 
@@ -99,15 +101,22 @@ def product_shape(a: DataFrame, b: DataFrame) -> DataFrame:
     return rows.join(cols, "pair")
 
 
+def each_below(df: DataFrame, count: str, out: str) -> DataFrame:
+    """Each row once for every number ``out`` below its ``count``.
+
+    Numbers are made in blocks, so that no array or task holds all of them.
+    """
+    zero, size = F.lit(0).cast("bigint"), F.lit(NUMBERS_PER_BLOCK).cast("bigint")
+    last = F.floor((F.col(count) - 1) / size)
+    blocks = df.select("*", F.explode(F.sequence(zero, last)).alias("_block")).repartition(*df.columns, "_block")
+    start = F.col("_block") * size
+    numbers = F.sequence(start, F.least(start + size, F.col(count)) - 1)
+    return blocks.select(*df.columns, F.explode(numbers).alias(out))
+
+
 def full_grid(shape: DataFrame) -> DataFrame:
-    """Every ``(pair, i, j)`` of each shape.  Rows are spread over tasks before
-    the columns are generated, so a large shape is not built in one task."""
-    rows = shape.select(
-        "pair", "n_cols", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_rows") - 1)).alias("i")
-    ).repartition("pair", "i")
-    return rows.select(
-        "pair", "i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_cols") - 1)).alias("j")
-    )
+    """Every ``(pair, i, j)`` of each shape."""
+    return each_below(each_below(shape, "n_rows", "i"), "n_cols", "j").select("pair", "i", "j")
 
 
 def multiply_filled(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -192,9 +201,7 @@ def dense_rows(cells: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     stored = c.groupBy("matrix", "i").agg(
         F.collect_list(F.struct(F.col("j"), F.col("value"))).alias("_cells")
     )
-    grid = shape.select(
-        "matrix", "n_cols", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_rows") - 1)).alias("i")
-    )
+    grid = each_below(shape, "n_rows", "i")
     row = F.coalesce(F.col("_cells"), F.array().cast("array<struct<j:bigint,value:double>>"))
     absent = F.array_except(
         F.sequence(F.lit(0).cast("bigint"), F.col("n_cols") - 1), F.transform(row, lambda s: s["j"])
