@@ -16,7 +16,7 @@ from tallyspark.llm.pii import sanitise
 from tallyspark.llm.quality import quality_rules
 from tallyspark.llm.queries import LANGUAGE_SHARES
 from tallyspark.llm.simhash import near_duplicates
-from tallyspark.llm.words import small_side
+from tallyspark.operators.joins import bounded_broadcast
 from tallyspark.session import materialize, work_folder
 
 
@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
     groups = near_duplicates(numbered, id_col="_row", shingle=3, max_distance=3)
     first = materialize(groups.where("_row = component_id").select("_row"))
-    return numbered.join(small_side(first), "_row", "left_semi").select(docs.columns)
+    return numbered.join(bounded_broadcast(first), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

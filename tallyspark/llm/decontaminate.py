@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.words import row_key, small_side, words
+from tallyspark.llm.words import row_key, words
+from tallyspark.operators.joins import bounded_broadcast
 from tallyspark.session import materialize
 
 
@@ -29,7 +30,7 @@ def rarest_words(passages: DataFrame, docs: DataFrame, text_col: str) -> DataFra
     placed = passages.select("passage", F.posexplode("passage").alias("place", "word"))
     vocabulary = materialize(placed.select("word").distinct())
     seen = docs.select(F.explode_outer(words(F.col(text_col))).alias("word"))
-    counts = seen.join(small_side(vocabulary), "word").groupBy("word").agg(F.count("*").alias("n"))
+    counts = seen.join(bounded_broadcast(vocabulary), "word").groupBy("word").agg(F.count("*").alias("n"))
     first = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "place")).alias("first")
     return placed.join(counts, "word", "left").groupBy("passage").agg(first).where(
         "first.n > 0"
@@ -70,7 +71,7 @@ def contamination(
         docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row"), words(F.col(text_col)).alias("words"))
         .select("row", "words", F.posexplode_outer("words").alias("at", "word"))
         .select("row", "at", "word", before.alias("before"), around.alias("around"))
-        .join(small_side(index), "word")
+        .join(bounded_broadcast(index), "word")
         .where(start >= 1)
         .where(F.slice("around", F.greatest(start, F.lit(1)), F.size("passage")) == F.col("passage"))
         .select("row", "passage", (F.col("at") - F.col("place")).alias("start"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.words import ascii_lower, row_key, small_side, words
+from tallyspark.llm.words import ascii_lower, row_key, words
+from tallyspark.operators.joins import bounded_broadcast
 from tallyspark.session import materialize
 
 LOCAL = r"[A-Za-z0-9._%+-]"
@@ -118,7 +119,7 @@ def disclosing_terms(
     # Words are counted before the join, so that it meets each of them once.
     seen = docs.select(F.explode_outer(F.array_distinct(words(F.col(text_col)))).alias("word"))
     seen = seen.groupBy("word").agg(F.count("*").alias("with_word"))
-    seen = seen.join(small_side(materialize(pairs.select("word").distinct())), "word")
+    seen = seen.join(bounded_broadcast(materialize(pairs.select("word").distinct())), "word")
     holders = finds.select("row", value).distinct().groupBy("about").agg(F.count("*").alias("with_value"))
     n = F.lit(docs.count())
     told = F.log(F.col("both") * n / (F.col("with_value") * F.col("with_word"))) / F.log(n / F.col("with_value"))

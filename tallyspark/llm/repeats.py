@@ -11,7 +11,8 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.words import row_key, small_side
+from tallyspark.llm.words import row_key
+from tallyspark.operators.joins import bounded_broadcast
 from tallyspark.session import materialize
 
 #: Bytes of the string that marks a sampled place.
@@ -234,7 +235,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     open_ = materialize(open_.agg(F.collect_list(F.struct("mark", "slots", "first", "last")).alias("places")))
     at = F.col("at")
     pieces = (
-        keyed.join(small_side(open_), "row")
+        keyed.join(bounded_broadcast(open_), "row")
         .select("row", "text", F.explode_outer("places").alias("at"))
         .select(
             "row", at.mark.alias("mark"), at.slots.alias("slots"), at.first.alias("first"),
@@ -274,5 +275,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     others = F.struct(*(c for c in docs.columns if c not in (text_col, "repeats"))).alias("_row")
     result = docs.select(others, row_key(F.col(id_col), F.col(text_col)).alias("row"), text)
-    result = result.join(small_side(materialize(spans)), "row", "left")
+    result = result.join(bounded_broadcast(materialize(spans)), "row", "left")
     return result.select("_row.*", cut("text", "spans.start", "spans.stop").alias("repeats"))

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.words import small_side
+from tallyspark.operators.joins import bounded_broadcast
 from tallyspark.session import materialize
 
 BLOCKED, ALLOWED = " block", " allow"
@@ -91,7 +91,7 @@ def judge_urls(
     index = materialize(mine_rules(labelled, least_support, least_confidence))
     urls = pages.select(F.col(url_col).alias("_url")).where(F.col("_url").isNotNull()).distinct()
     found = urls.select("_url", url_tokens(F.col("_url")).alias("tokens"))
-    found = found.select("_url", "tokens", F.explode_outer("tokens").alias("word")).join(small_side(index), "word")
+    found = found.select("_url", "tokens", F.explode_outer("tokens").alias("word")).join(bounded_broadcast(index), "word")
     blocked = found.where(F.size(F.array_except("words", "tokens")) == 0).select("_url").distinct()
     blocked = blocked.withColumn("_mined", F.lit("block"))
 
