@@ -39,5 +39,23 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def roots(parents: DataFrame) -> DataFrame:
+    """One row ``(node, root)`` per node of a forest given as ``(node, parent)`` rows.
+
+    Each node has one parent at most, and no node is its own ancestor.  Every
+    round looks twice as far up, and only for nodes whose root is not yet
+    found, so that one deep tree does not cost rounds over all of them.
+    """
+    node, parent = parents.columns
+    known = materialize(parents.select(F.col(node).alias("node"), F.col(parent).alias("root"), F.lit(False).alias("done")))
+    while not known.where("not done").isEmpty():
+        above = known.select(F.col("node").alias("root"), F.struct("root", "done").alias("above"))
+        further = known.where("not done").join(above, "root", "left").select(
+            "node", F.coalesce("above.root", "root").alias("root"), F.coalesce("above.done", F.lit(True)).alias("done")
+        )
+        known = materialize(known.where("done").union(further))
+    return known.select("node", "root")
+
+
 def _digest(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())

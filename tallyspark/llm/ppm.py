@@ -15,7 +15,7 @@ from tallyspark.llm.ngrams import count_grams, find, gram_type, grams_of, most_f
 from tallyspark.session import materialize
 
 #: So many byte sequences are kept in the trie at most, the most frequent ones.
-MOST_GRAMS = 1 << 21
+MOST_GRAMS = 1 << 20
 #: Words of at least this share of all are looked up within the scoring tasks, at most a million; others are joined.
 LEAST_WORD_SHARE = 1 / (1 << 20)
 
@@ -88,7 +88,14 @@ def count_words(docs: DataFrame, text: Column) -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text", order: int = 6) -> DataFrame:
+def _sorted(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The two columns of a table of bounded size, sorted by the first."""
+    keys, n = (x.to_numpy() for x in counts.toArrow().columns)
+    order = np.argsort(keys)
+    return keys[order], n[order]
+
+
+def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text", order: int = 5) -> DataFrame:
     """Adds ``lm`` to each row: log10 probabilities of its text by models of the texts not held out.
 
     ``score`` is the code length of the text's bytes and its end in a trie of
@@ -103,14 +110,11 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text", order
     """
     known = docs.where(~held_out)
     grams = materialize(count_grams(known, F.col(text_col), F.lit(""), order))
-    kept = most_frequent(grams.select("gram", "n"), MOST_GRAMS).toPandas().sort_values("gram")
+    kept, times = _sorted(most_frequent(grams.select("gram", "n"), MOST_GRAMS))
     words = materialize(count_words(known, F.col(text_col)))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = F.col("n") >= tokens * LEAST_WORD_SHARE
-    head = words.where(frequent).toPandas().sort_values("word")
-    models = docs.sparkSession.sparkContext.broadcast(
-        (Trie(kept.gram.to_numpy(np.int64), kept.n.to_numpy(np.int64), order), head.word.to_numpy(np.int64), head.n.to_numpy(np.int64))
-    )
+    models = docs.sparkSession.sparkContext.broadcast((Trie(kept, times, order), *_sorted(words.where(frequent))))
 
     @F.pandas_udf("score double, n_tokens long, n_known long, logs double, rare array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.graph import components
+from tallyspark.llm.graph import roots
 from tallyspark.session import materialize
 
 #: The marks that begin a quoted line, and a line that only announces a quotation.
@@ -51,7 +51,7 @@ def link_quotes(
     A message answers the one that first wrote the passage it quotes at the
     outermost level (the longest, if there are several), among earlier messages
     of the same scope, such as a subject line or a mailing list.  Messages
-    linked in this way are a conversation, named by its smallest id; sorted by
+    linked in this way are a conversation, named by its first one's id; sorted by
     the time sent, every message follows those that it answers.
 
     A message without a known quotation starts a conversation of its own.  Null
@@ -71,8 +71,7 @@ def link_quotes(
     best = F.max(F.struct(-F.col("level"), F.col("length"), F.col("first"))).alias("best")
     answers = quoted.groupBy("message_id").agg(best).select("message_id", F.col("best.first.message_id").alias("answers"))
     answers = materialize(answers)
-    groups = components(answers.select("message_id", "answers"))
-    links = groups.join(answers, groups["node"] == answers["message_id"], "left").select("node", "root", "answers")
+    links = roots(answers).join(answers.withColumnRenamed("message_id", "node"), "node")
 
     joined = messages.join(links, messages[id_col] == links["node"], "left")
     own = F.filter(F.split(messages[text_col], "\n"), lambda x: ~x.rlike(MARKS) & ~x.rlike(ANNOUNCES))

@@ -3,7 +3,7 @@ import random
 import pytest
 import xxhash
 
-from tallyspark.llm.graph import components
+from tallyspark.llm.graph import components, roots
 from tallyspark.llm.simhash import near_duplicates, near_links
 
 
@@ -36,6 +36,12 @@ def test_components_of_a_random_graph(spark):
     assert found == {n: r for n, r in expected.items() if any(n in x and x[0] != x[1] for x in links)}
 
 
+def test_roots_of_deep_and_flat_trees(spark):
+    parents = [(i, i - 1) for i in range(1, 70)] + [(100 + i, 99) for i in range(30)] + [(200, 129)]
+    found = {r.node: r.root for r in roots(spark.createDataFrame(parents, "message long, answers long")).collect()}
+    assert found == {n: 0 if n < 99 else 99 for n, _ in parents}
+
+
 @pytest.mark.parametrize("most", [1, 2, 3, 5])
 def test_links_connect_what_all_pairs_connect(spark, most):
     rnd = random.Random(most)
