@@ -170,6 +170,16 @@ def repeats_in(
     return (piece[found], place[found], longest[longest > 0]), (piece[kinds], place[kinds], hashes)
 
 
+def runs(piece: np.ndarray, place: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches (piece, start, stop) that overlapping repeats cover together."""
+    start = piece << 32 | place
+    order = np.argsort(start)
+    start, reached = start[order], np.maximum.accumulate((start + length)[order])
+    new = np.flatnonzero(np.r_[True, start[1:] > reached[:-1]][: len(start)])
+    stop = reached[np.r_[new[1:], len(start)] - 1] if len(start) else start
+    return start[new] >> 32, start[new] & 0xFFFFFFFF, stop & 0xFFFFFFFF
+
+
 def _compare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Repeats among pieces sorted by ``mark, slot``; different strings too, where a mark has several slots."""
     held: list[pa.RecordBatch] = []
@@ -179,11 +189,13 @@ def _compare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
         table = pa.Table.from_batches(held)
         first, owned, slots, mark = (table.column(c).to_numpy() for c in ("first", "owned", "slots", "mark"))
         found, kinds = repeats_in(table.column("piece").to_pylist(), owned, least)
+        in_piece, start, stop = runs(*found)
         split = slots[kinds[0]] > 1
-        piece = np.r_[found[0], kinds[0][split]]
-        start = first[piece] + np.r_[found[1], kinds[1][split]]
-        stop = start + np.r_[found[2], np.full(split.sum(), least)]
-        window = pa.array(np.r_[np.zeros(len(found[0]), np.int64), kinds[2][split]], mask=np.arange(len(piece)) < len(found[0]))
+        piece = np.r_[in_piece, kinds[0][split]]
+        start = first[piece] + np.r_[start, kinds[1][split]]
+        stop = first[piece] + np.r_[stop, kinds[1][split] + least]
+        window = np.r_[np.zeros(len(in_piece), np.int64), kinds[2][split]]
+        window = pa.array(window, mask=np.arange(len(piece)) < len(in_piece))
         rows = table.column("row").combine_chunks().take(pa.array(piece))
         columns = [rows, pa.array(start), pa.array(stop), pa.array(mark[piece]), window]
         return pa.RecordBatch.from_arrays(columns, names=["row", "start", "stop", "mark", "window"])

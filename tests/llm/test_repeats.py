@@ -46,3 +46,10 @@ def test_groups_hold_all_occurrences_of_a_repeat():
 
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_overlapping_repeats_are_one_run():
+    found = repeats.runs(np.array([1, 0, 0, 1]), np.array([0, 5, 3, 20]), np.array([9, 4, 4, 2]))
+    assert [x.tolist() for x in found] == [[0, 1, 1], [3, 0, 20], [9, 9, 22]]
+    none = np.array([], np.int64)
+    assert [len(x) for x in repeats.runs(none, none, none)] == [0, 0, 0]
