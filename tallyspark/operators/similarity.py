@@ -22,6 +22,8 @@ Scale design:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,17 +102,18 @@ def with_row_identity(df: DataFrame) -> DataFrame:
 
 
 def paper_vectors(
-    papers: DataFrame, stops: list[str], stemmed: bool = False, by_row: bool = False
+    papers: DataFrame, stops: list[str], stemmed: bool = False, by_row: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``_row, id, counts, norm_sq`` for every papers row (repeats kept apart).
+    """``_row, id, *keep, counts, norm_sq`` for every papers row (repeats kept apart).
 
     ``_row`` identifies the row, so repeated records and repeated ids with
     different summaries are scored separately.  With ``by_row`` the rows are
     partitioned by it, so that sums per row need no shuffle later.
     """
-    keyed = with_row_identity(papers).select("_row", "id", "summary")
+    keys = ["_row", "id", *keep]
+    keyed = with_row_identity(papers).select(*keys, "summary")
     keyed = keyed.repartition("_row") if by_row else spread(keyed)
-    return term_vectors(text_tokens(keyed, "summary", ["_row", "id"], stops, stemmed), ["_row", "id"])
+    return term_vectors(text_tokens(keyed, "summary", keys, stops, stemmed), keys)
 
 
 def query_vectors(queries: DataFrame, stops: list[str], stemmed: bool = False) -> DataFrame:
@@ -127,14 +130,16 @@ def _query_terms(qvecs: DataFrame) -> DataFrame:
 
 
 def overlap_scores(pvecs: DataFrame, qvecs: DataFrame) -> DataFrame:
-    """``query_id, _row, id, dot, score`` for every (query, paper) sharing a term."""
-    pterms = explode_terms(pvecs, ["_row", "id", "norm_sq"])
+    """``query_id, _row, id, dot, score``, and what else ``pvecs`` has, for every
+    (query, paper) sharing a term."""
+    keys = [c for c in pvecs.columns if c not in ("counts", "norm_sq")]
+    pterms = explode_terms(pvecs, [*keys, "norm_sq"])
     joined = pterms.join(bounded_broadcast(_query_terms(qvecs)), "term")
-    dots = joined.groupBy("query_id", "q_norm_sq", "_row", "id", "norm_sq").agg(
+    dots = joined.groupBy("query_id", "q_norm_sq", *keys, "norm_sq").agg(
         F.sum(F.col("tf") * F.col("q_tf")).alias("dot")
     )
     return dots.select(
-        "query_id", "_row", "id", "dot",
+        "query_id", *keys, "dot",
         _cosine(F.col("dot"), F.col("norm_sq"), F.col("q_norm_sq")).alias("score"),
     )
 
@@ -196,20 +201,20 @@ def _fill_by_id(papers: DataFrame, k: int) -> Column:
     return _literal_rows(rows)
 
 
-def best_candidates(pvecs: DataFrame, qvecs: DataFrame, k: int) -> DataFrame:
-    """``query_id, _row, id, score``: the best candidates of every query.
+def best_candidates(pvecs: DataFrame, qvecs: DataFrame, k: int, groups: Sequence[str] = ()) -> DataFrame:
+    """``query_id, *groups, _row, id, score``: the best candidates of every query (in each group).
 
     With vectors partitioned by row, scores are summed and cut to the best
     within each task, and only those move.  Besides the k best, as many again
     are kept twice over, so that near-equal scores at the cut are ranked by id.
     """
     rounded = [F.round("score", 11).desc(), F.col("id").asc(), F.col("_row").asc()]
-    order = Window.partitionBy("query_id").orderBy(*rounded)
+    order = Window.partitionBy("query_id", *groups).orderBy(*rounded)
     scores = overlap_scores(pvecs, qvecs)
     return (
         scores.withColumn("_r", F.row_number().over(order))
         .filter(F.col("_r") <= 3 * k)
-        .select("query_id", "_row", "id", "score")
+        .select("query_id", *groups, "_row", "id", "score")
     )
 
 
@@ -255,14 +260,50 @@ def top_similar(
     )
     # A paper in both the candidates and the fill list keeps its candidate
     # score; the union is small (at most 5k rows per query).
-    ranked = best.unionByName(fill).groupBy("query_id", "_row", "id").agg(F.max("score").alias("score"))
+    return _ranked(best.unionByName(fill), ["query_id"], k)
+
+
+def _ranked(scores: DataFrame, groups: list[str], k: int) -> DataFrame:
+    """``*groups, rank, id, score``: the k best papers of each group, counted once by their best score."""
+    ranked = scores.groupBy(*groups, "_row", "id").agg(F.max("score").alias("score"))
     # Scores are tied if no gap between neighbours is larger than TIE.
-    by_score = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id", "_row")
+    by_score = Window.partitionBy(*groups).orderBy(F.col("score").desc(), "id", "_row")
     gap = F.coalesce(F.lag("score").over(by_score) - F.col("score") > TIE, F.lit(False))
     ranked = ranked.withColumn("_gap", gap.cast("int")).withColumn("_level", F.sum("_gap").over(by_score))
-    w = Window.partitionBy("query_id").orderBy("_level", "id", "_row")
+    w = Window.partitionBy(*groups).orderBy("_level", "id", "_row")
     return (
         ranked.withColumn("rank", F.row_number().over(w).cast("int"))
         .filter(F.col("rank") <= k)
-        .select("query_id", "rank", "id", "score")
+        .select(*groups, "rank", "id", "score")
+    )
+
+
+def top_similar_per_group(
+    papers: DataFrame, group: str, qvecs: DataFrame, stops: list[str], k: int = 10
+) -> DataFrame:
+    """``query_id, <group>, rank, id, score``: the k best papers of every query in every group.
+
+    Scores and ties are those of ``top_similar``.  Papers that share no term
+    with a query matter only as the first of their group by id, so at most
+    3k - 1 of each group are paired with the queries.  The result has up to k
+    rows for every query and group, so the queries' ids are a bounded list.
+    """
+    vectors = paper_vectors(papers.filter(F.col(group).isNotNull()), stops, by_row=True, keep=[group])
+    best = best_candidates(vectors, qvecs, k, [group])
+    has_terms = F.col("norm_sq") > 0
+    in_group = Window.partitionBy(group)
+    by_id = F.row_number().over(in_group.orderBy("id", "_row"))
+    by_class = F.row_number().over(in_group.orderBy(has_terms.desc(), "id", "_row"))
+    first = vectors.select(group, "_row", "id", "norm_sq").withColumn("_by_id", by_id).withColumn("_by_class", by_class)
+    queries = [(r.query_id, r.norm_sq > 0) for r in qvecs.select("query_id", "norm_sq").collect()]
+    pairs = F.array(*(F.struct(F.lit(q).alias("query_id"), F.lit(t).alias("terms")) for q, t in queries))
+    fill = (
+        first.filter((F.col("_by_id") <= k) | (F.col("_by_class") < 2 * k))
+        .withColumn("_q", F.explode(pairs))
+        .filter(F.when(F.col("_q.terms"), F.col("_by_class") < 2 * k).otherwise(F.col("_by_id") <= k))
+        .select(
+            "_q.query_id", group, "_row", "id",
+            F.when(F.col("_q.terms") & has_terms, F.lit(0.0)).otherwise(F.lit(-1.0)).alias("score"),
+        )
     )
+    return _ranked(best.unionByName(fill), ["query_id", group], k)

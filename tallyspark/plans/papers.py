@@ -147,6 +147,14 @@ def similar_papers_in_category(
     return ranked.select(F.lit(category).cast("string").alias("category"), "rank", "id", "score")
 
 
+def similar_papers_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every stored query and primary category, the k closest papers of the
+    category by unstemmed term counts."""
+    papers, queries, stops = _inputs(spark, data_dir)
+    papers = papers.withColumn("category", primary_category())
+    return sim.top_similar_per_group(papers, "category", sim.query_vectors(queries, stops), stops, k)
+
+
 def similar_papers_per_query_unstemmed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every stored query, the k closest papers by unstemmed term counts."""
     return _similar(spark, data_dir, None, k, stemmed=False, per_query=True)

@@ -1,6 +1,7 @@
 """Cosine similarity: cleaning, terms, stemming and ranking."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -207,3 +208,27 @@ def test_top_k_matches_brute_force(spark, papers, queries):
     for r in top.orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.id, round(r.score, 9)))
     assert got == _brute_top(papers, qrows, 3)
+
+
+def test_best_papers_of_each_category_match_a_full_ranking(spark):
+    rnd = random.Random(11)
+    word = lambda: rnd.choice(["alpha", "beta", "gamma", "delta", "eta"])
+    papers = [(f"p{i:02}", " ".join(word() for _ in range(rnd.randrange(4))), rnd.choice("xyz")) for i in range(60)]
+    papers += [("p99", "alpha", None), ("p98", None, "w"), ("p97", "alpha", "w")]
+    table = spark.createDataFrame(papers, "id string, summary string, category string")
+    queries = spark.createDataFrame([(1, "alpha beta"), (2, "zeta"), (3, "")], "query_id bigint, query_text string")
+    vectors = sim.query_vectors(queries, [])
+    found = [tuple(r) for r in sim.top_similar_per_group(table, "category", vectors, [], 4).collect()]
+    scores = {}
+    for query in (1, 2, 3):
+        one = sim.query_vectors(queries.where(f"query_id = {query}"), [])
+        for row in sim.all_scores(sim.paper_vectors(table, [], keep=["category"]), one).collect():
+            scores[query, row.id] = row.score
+    expected = []
+    for query in (1, 2, 3):
+        for category in "wxyz":
+            ids = [p[0] for p in papers if p[2] == category]
+            best = sorted(ids, key=lambda i: (-round(scores[query, i], 11), i))[:4]
+            expected += [(query, category, rank, i, scores[query, i]) for rank, i in enumerate(best, 1)]
+    assert [x[:4] for x in sorted(found)] == [x[:4] for x in sorted(expected)]
+    assert [x[4] for x in sorted(found)] == pytest.approx([x[4] for x in sorted(expected)])
