@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from tallyspark.llm.words import row_key
 from tallyspark.operators.joins import bounded_broadcast
@@ -96,22 +97,39 @@ def sample_places(docs: DataFrame, least: int) -> DataFrame:
     return docs.mapInArrow(sample, schema)
 
 
+def _pair_ranks(ranks: np.ndarray, size: int) -> np.ndarray:
+    """Ranks of strings of twice ``size``, from those of their halves.
+
+    Rank pairs are sorted together with their places where 64 bits hold all
+    three, which is much faster than sorting places by rank.
+    """
+    bits = np.uint64(len(ranks).bit_length())
+    high, low = ranks.astype(np.uint64), np.zeros(len(ranks), np.uint64)
+    low[:-size] = high[size:]
+    if 3 * int(bits) > 64:
+        return np.unique(high << np.uint64(32) | low, return_inverse=True)[1].astype(np.uint32)
+    pairs = np.sort((high << bits | low) << bits | np.arange(len(ranks), dtype=np.uint64))
+    found = np.empty(len(ranks), np.uint32)
+    new = np.diff(pairs >> bits, prepend=pairs[:1] >> bits) != 0
+    found[(pairs & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)] = np.cumsum(new)
+    return found
+
+
 def suffix_array(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes that begin at ``starts`` in order, and what each shares with the one before it.
 
-    Suffix i ends at ``stops[i]``.  Ranks of strings of 8 bytes are doubled up
-    to 512 bytes; common prefixes are added up from equal ranks.
+    Suffix i ends at ``stops[i]``.  Ranks of single bytes are doubled up to
+    strings of 512; common prefixes are added up from equal ranks.
     """
     padded = np.r_[data, np.zeros(1024, np.uint8)].astype(np.uint64)
     first = np.zeros(len(data) + 1016, np.uint64)
     for i in range(8):
         first |= padded[i : i + len(first)] << np.uint64(56 - 8 * i)
-    ranks, size = [np.unique(first, return_inverse=True)[1].astype(np.uint32)], 8
+    ranks, size = [(first >> np.uint64(56)).astype(np.uint32)], 1
     while size < 512:
-        pairs = ranks[-1].astype(np.uint64) << np.uint64(32)
-        pairs[:-size] |= ranks[-1][size:]
-        ranks.append(np.unique(pairs, return_inverse=True)[1].astype(np.uint32))
+        ranks.append(_pair_ranks(ranks[-1], size))
         size *= 2
+    ranks = ranks[3:]
     order = np.argsort(ranks[-1][starts], kind="stable")
     a, b = starts[order[:-1]], starts[order[1:]]
     shared = np.zeros(len(a), np.int64)
@@ -189,16 +207,19 @@ def _compare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
         table = pa.Table.from_batches(held)
         first, owned, slots, mark = (table.column(c).to_numpy() for c in ("first", "owned", "slots", "mark"))
         found, kinds = repeats_in(table.column("piece").to_pylist(), owned, least)
-        in_piece, start, stop = runs(*found)
-        split = slots[kinds[0]] > 1
-        piece = np.r_[in_piece, kinds[0][split]]
-        start = first[piece] + np.r_[start, kinds[1][split]]
-        stop = first[piece] + np.r_[stop, kinds[1][split] + least]
-        window = np.r_[np.zeros(len(in_piece), np.int64), kinds[2][split]]
-        window = pa.array(window, mask=np.arange(len(piece)) < len(in_piece))
+        covered, start, stop = runs(*found)
+        # Different strings at successive places of a piece are one row.
+        split = np.flatnonzero(slots[kinds[0]] > 1)
+        split = split[np.lexsort((kinds[1][split], kinds[0][split]))]
+        in_piece, place, hashes = (x[split] for x in kinds)
+        new = np.flatnonzero(np.r_[True, (np.diff(in_piece) != 0) | (np.diff(place) != 1)][: len(split)])
+        piece = np.r_[covered, in_piece[new]]
+        offsets = np.r_[np.zeros(len(covered), np.int64), new, len(split)]
+        strings = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes))
+        start, stop = np.r_[start, place[new]], np.r_[stop, place[new]]
         rows = table.column("row").combine_chunks().take(pa.array(piece))
-        columns = [rows, pa.array(start), pa.array(stop), pa.array(mark[piece]), window]
-        return pa.RecordBatch.from_arrays(columns, names=["row", "start", "stop", "mark", "window"])
+        columns = [rows, *map(pa.array, (first[piece] + start, first[piece] + stop, mark[piece])), strings]
+        return pa.RecordBatch.from_arrays(columns, names=["row", "start", "stop", "mark", "strings"])
 
     for batch in batches:
         begin = 0
@@ -259,14 +280,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .sortWithinPartitions("mark", "slot")
     )
     schema = keyed.select("row").schema
-    for name in ("start", "stop", "mark", "window"):
+    for name in ("start", "stop", "mark"):
         schema = schema.add(name, "long")
+    schema = schema.add("strings", ArrayType(LongType()))
     shared = materialize(pieces.mapInArrow(lambda batches: _compare(batches, least), schema))
-    windows = shared.where("window is not null")
-    twice = windows.groupBy("mark", "window").agg(F.count("*").alias("n")).where("n > 1")
+    # A mark with many strings has them in a few tasks: they are dealt evenly before they become rows.
+    strings = shared.where(F.size("strings") > 0).repartition("row", "start")
+    strings = strings.select("row", "mark", "start", F.posexplode_outer("strings").alias("at", "string"))
+    twice = strings.groupBy("mark", "string").agg(F.count("*").alias("n")).where("n > 1")
+    start = F.col("start") + F.col("at")
+    matched = strings.join(twice, ["mark", "string"]).select("row", start.alias("start"), (start + least).alias("stop"))
     spans = (
-        copied.union(shared.where("window is null").select("row", "start", "stop"))
-        .union(windows.join(twice, ["mark", "window"]).select("row", "start", "stop"))
+        copied.union(shared.where(F.size("strings") == 0).select("row", "start", "stop"))
+        .union(matched)
         .groupBy("row")
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     )
