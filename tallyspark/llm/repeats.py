@@ -20,8 +20,8 @@ from tallyspark.session import materialize
 MARK = 32
 #: Bytes of text hashed at once; longer texts are cut into overlapping blocks.
 BLOCK = 1 << 21
-#: Bytes of passages in one suffix array.
-CHUNK = 1 << 21
+#: Bytes of passages in one suffix array, about; with under 2 million, rank pairs and places fit into 64 bits.
+CHUNK = 3 << 19
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
