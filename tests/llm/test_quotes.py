@@ -31,7 +31,7 @@ def test_replies_are_linked_through_nested_quotes(spark):
             (12, (11, 10, "Fine.\n\nBye.")),
             (13, (10, 10, "So can I.")),
             (13, (10, 10, "So can I.")),
-            (14, (None, 14, "What?")),
+            (14, (11, 10, "What?")),
             (15, (None, 15, "Too early.")),
             (16, (None, 16, None)),
             (None, (None, None, "No id.")),
@@ -40,5 +40,18 @@ def test_replies_are_linked_through_nested_quotes(spark):
     )
 
 
+def test_replies_under_another_subject_find_their_original(spark):
+    rows = [
+        (1, "Lunch", 1, "Who comes along?"),
+        (2, "Trip", 2, "Who comes along?"),
+        (3, "RE: Fwd: trip", 3, "> Who comes along?\nI do."),
+        (4, "Something else", 4, "> > Who comes along?\n> I do.\nGood."),
+        (5, "Re: Lunch", 5, "> Who comes along?\nI do."),
+        (6, "No subject", 6, "> > Who comes along?\n> I do.\n\n> Good.\nSee you."),
+    ]
+    found = link_quotes(archive(spark, [(*r, "x") for r in rows])).collect()
+    assert {r.message_id: r.reply.answers for r in found} == {1: None, 2: None, 3: 2, 4: 3, 5: 1, 6: 3}
+
+
 def test_no_messages(spark):
     assert link_quotes(archive(spark, [])).count() == 0
