@@ -80,15 +80,16 @@ def find_personal_data(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
 
 
 def disclosing_terms(
-    finds: DataFrame, docs: DataFrame, text_col: str, least_contexts: int, threshold: float
+    finds: DataFrame, docs: DataFrame, text_col: str, threshold: float
 ) -> DataFrame:
     """Terms near personal data that reveal it: ``row, kind, start, stop, value, disclosed``.
 
     What a term discloses of a value is their pointwise mutual information
     over documents, as a share of the value's information content: 1 if the
-    term occurs only with that value, 0 if they are independent.  Pairs seen in
-    fewer than ``least_contexts`` different surroundings are no evidence, so
-    copies of one text never make its words suspicious.
+    term occurs only with that value, 0 if they are independent.  Of c different
+    surroundings that a pair is seen in, the first is no evidence, as every
+    word there goes with the value; so the share is multiplied by (c - 1) / c.
+    Copies of one text thus never make its words suspicious.
     """
     typed = "struct<at:int,terms:array<struct<start:int,term:string>>>"
 
@@ -115,7 +116,7 @@ def disclosing_terms(
     pairs = near.groupBy("about", "word").agg(
         F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both")
     )
-    pairs = materialize(pairs.where(F.col("contexts") >= least_contexts))
+    pairs = materialize(pairs.where(F.col("contexts") > 1))
     # Words are counted before the join, so that it meets each of them once.
     seen = docs.select(F.explode_outer(F.array_distinct(words(F.col(text_col)))).alias("word"))
     seen = seen.groupBy("word").agg(F.count("*").alias("with_word"))
@@ -123,6 +124,7 @@ def disclosing_terms(
     holders = finds.select("row", value).distinct().groupBy("about").agg(F.count("*").alias("with_value"))
     n = F.lit(docs.count())
     told = F.log(F.col("both") * n / (F.col("with_value") * F.col("with_word"))) / F.log(n / F.col("with_value"))
+    told = F.round(told * (1 - 1 / F.col("contexts")), 9)
     strong = pairs.join(seen, "word").join(holders, "about").select("about", "word", told.alias("disclosed"))
     return near.join(strong.where(F.col("disclosed") >= threshold), ["about", "word"]).select(
         "row",
@@ -138,7 +140,6 @@ def sanitise(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    least_contexts: int = 3,
     generalise_at: float = 0.5,
     remove_at: float = 0.9,
 ) -> DataFrame:
@@ -154,7 +155,7 @@ def sanitise(
     and get the same spans.  A column named ``private`` is replaced.
     """
     finds = materialize(find_personal_data(docs, id_col, text_col))
-    near = disclosing_terms(finds, docs, text_col, least_contexts, generalise_at)
+    near = disclosing_terms(finds, docs, text_col, generalise_at)
     shape = (
         F.when(F.col("disclosed") >= remove_at, "")
         .when(F.col("value").rlike("[0-9]"), "<NUMBER>")

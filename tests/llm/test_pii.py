@@ -74,6 +74,14 @@ def test_terms_that_occur_only_with_one_person_are_removed(spark):
     assert {x.kind for i in range(10, 60) for x in found[i].private} == {"email"}
 
 
+def test_terms_of_values_seen_twice_are_judged(spark):
+    rows = [(1, "Then Zanzibari wrote to zed@ex.org again"), (2, "Ask zed@ex.org, says Zanzibari there")]
+    rows += [(i, f"Then ask u{i}@ex.org again, says someone there who wrote") for i in range(10, 60)]
+    found = {r.doc_id: r.text for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == "Then <NAME> wrote to <EMAIL> again"
+    assert found[2] == "Ask <EMAIL>, says <NAME> there"
+
+
 def test_words_of_copies_are_no_evidence(spark):
     rows = [(i, "Zanzibari people write to zed@ex.org every day") for i in range(20)]
     found = sanitise(spark.createDataFrame(rows, "doc_id long, text string")).first()
