@@ -1,4 +1,4 @@
-"""Personal data in texts, and the terms near it that give it away."""
+"""Personal data in texts, and the terms that give it away."""
 
 from __future__ import annotations
 
@@ -23,9 +23,11 @@ KINDS = {
     "phone": ("+", r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 
-#: Characters on either side of a find in which terms are looked for, and what counts as a term there.
+#: Characters on either side of a find by which its surroundings are told apart.
 REACH = 80
-TERM = r"(?<=[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])[0-9A-Za-z\x{80}-\x{10FFFF}]{4,}(?=[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])"
+#: Terms are words of at least so many characters.
+LEAST_TERM = 4
+TERM = rf"(?<![0-9A-Za-z\x{{80}}-\x{{10FFFF}}])[0-9A-Za-z\x{{80}}-\x{{10FFFF}}]{{{LEAST_TERM},}}+"
 
 
 def is_valid(kind: Column, value: Column) -> Column:
@@ -80,59 +82,60 @@ def find_personal_data(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
 
 
 def disclosing_terms(
-    finds: DataFrame, docs: DataFrame, text_col: str, threshold: float
+    finds: DataFrame, docs: DataFrame, id_col: str, text_col: str, threshold: float
 ) -> DataFrame:
-    """Terms near personal data that reveal it: ``row, kind, start, stop, value, disclosed``.
+    """Terms that reveal personal data, wherever they occur: ``row, kind, start, stop, value, disclosed``.
 
     What a term discloses of a value is their pointwise mutual information
     over documents, as a share of the value's information content: 1 if the
     term occurs only with that value, 0 if they are independent.  Of c different
-    surroundings that a pair is seen in, the first is no evidence, as every
-    word there goes with the value; so the share is multiplied by (c - 1) / c.
-    Copies of one text thus never make its words suspicious.
+    surroundings of the value in documents with the term, the first is no
+    evidence, as every word there goes with the value; so the share is
+    multiplied by (c - 1) / c.  Copies of one text thus never make its words
+    suspicious.
     """
-    typed = "struct<at:int,terms:array<struct<start:int,term:string>>>"
-
-    def terms(text: str, start: Column) -> Column:
-        """Terms in a short text that itself begins at ``start``."""
-
-        def add(acc: Column, x: Column) -> Column:
-            at = acc.at + x.gap.size
-            term = F.struct(at.alias("start"), F.coalesce(x.value, F.lit("")).alias("term"))
-            stop = at + F.coalesce(F.length(x.value), F.lit(0))
-            return F.struct(stop.alias("at"), F.concat(acc.terms, F.array(term)).alias("terms")).cast(typed)
-
-        none = F.struct(start.alias("at"), F.array().alias("terms")).cast(typed)
-        return F.aggregate(_matches(F.coalesce(text, F.lit("")), TERM), none, add).terms
-
+    row = row_key(F.col(id_col), F.col(text_col)).alias("row")
+    term = F.explode(F.filter(F.array_distinct(words(F.col(text_col))), lambda x: F.length(x) >= LEAST_TERM)).alias("word")
     value = F.concat("kind", F.lit(":"), "value").alias("about")
-    context = F.xxhash64("before", "after").alias("context")
-    around = F.concat(terms("before", F.col("start") - F.length("before")), terms("after", F.col("stop")))
-    near = (
-        finds.select("row", value, context, F.explode(around).alias("found"))
-        .where("found.term != ''")
-        .select("row", "about", "context", "found.*", ascii_lower(F.col("found.term")).alias("word"))
+    held = finds.select("row", value, F.xxhash64("before", "after").alias("context"))
+    held = materialize(held.groupBy("row", "about").agg(F.min("context").alias("context")))
+    # A value with one surrounding discloses nothing by the discount, so its words need no count.
+    holders = held.groupBy("about").agg(F.count_distinct("context").alias("with_value")).where("with_value > 1")
+    holders = materialize(holders)
+    values = held.join(bounded_broadcast(holders.select("about")), "about").groupBy("row")
+    values = materialize(values.agg(F.collect_list(F.struct("about", "context")).alias("values")))
+    pairs = (
+        docs.select(row, F.col(text_col))
+        .join(bounded_broadcast(values), "row")
+        .select("values", term)
+        .select("word", F.explode("values").alias("of"))
+        .groupBy("of.about", "word")
+        .agg(F.count_distinct("of.context").alias("both"), F.count("*").alias("rows"))
     )
-    pairs = near.groupBy("about", "word").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both")
-    )
-    pairs = materialize(pairs.where(F.col("contexts") > 1))
+    pairs = materialize(pairs.where("both > 1"))
     # Words are counted before the join, so that it meets each of them once.
-    seen = docs.select(F.explode_outer(F.array_distinct(words(F.col(text_col)))).alias("word"))
-    seen = seen.groupBy("word").agg(F.count("*").alias("with_word"))
+    seen = docs.select(term).groupBy("word").agg(F.count("*").alias("seen"))
     seen = seen.join(bounded_broadcast(materialize(pairs.select("word").distinct())), "word")
-    holders = finds.select("row", value).distinct().groupBy("about").agg(F.count("*").alias("with_value"))
-    n = F.lit(docs.count())
-    told = F.log(F.col("both") * n / (F.col("with_value") * F.col("with_word"))) / F.log(n / F.col("with_value"))
-    told = F.round(told * (1 - 1 / F.col("contexts")), 9)
-    strong = pairs.join(seen, "word").join(holders, "about").select("about", "word", told.alias("disclosed"))
-    return near.join(strong.where(F.col("disclosed") >= threshold), ["about", "word"]).select(
-        "row",
-        F.lit("term").alias("kind"),
-        "start",
-        (F.col("start") + F.length("term")).alias("stop"),
-        F.col("term").alias("value"),
-        "disclosed",
+    n, both = F.lit(docs.count()), F.col("both")
+    with_word = F.col("seen") - F.col("rows") + both
+    told = F.log(both * n / (F.col("with_value") * with_word)) / F.log(n / F.col("with_value"))
+    told = F.round(told * (1 - 1 / both), 9).alias("disclosed")
+    strong = pairs.join(seen, "word").join(holders, "about").select("word", told).where(F.col("disclosed") >= threshold)
+    strong = bounded_broadcast(materialize(strong.groupBy("word").agg(F.max("disclosed").alias("disclosed"))))
+
+    # Places are looked for only in the texts that have such a term.
+    holding = docs.select(row, term).join(strong, "word").select("row").distinct()
+    texts = docs.select(row, F.monotonically_increasing_id().alias("copy"), F.col(text_col).alias("text")).join(bounded_broadcast(materialize(holding)), "row")
+    in_text = Window.partitionBy("row", "copy").orderBy("at")
+    size = F.coalesce(F.length("found.value"), F.lit(0))
+    return (
+        texts.select("row", "copy", F.posexplode(_matches(F.col("text"), TERM)).alias("at", "found"))
+        .select("row", "copy", "at", (F.col("found.gap.size") + size).alias("size"), F.col("found.value").alias("value"))
+        .withColumn("stop", F.sum("size").over(in_text).cast("int"))
+        .withColumn("word", ascii_lower(F.col("value")))
+        .join(strong, "word")
+        .select("row", F.lit("term").alias("kind"), (F.col("stop") - F.length("value")).alias("start"), "stop", "value", "disclosed")
+        .distinct()
     )
 
 
@@ -146,7 +149,7 @@ def sanitise(
     """Replaces personal data in ``text_col`` and adds the spans that were replaced as an array ``private``.
 
     E-mail addresses, IP addresses, card and phone numbers become ``<EMAIL>``
-    and so on.  Terms near them that disclose at least ``generalise_at`` of
+    and so on.  Terms that disclose at least ``generalise_at`` of
     their information become ``<NAME>``, ``<NUMBER>`` or ``<WORD>``; from
     ``remove_at`` on they are removed.  Spans are (start, rank, kind, stop, by)
     in order of start, then kind; places count characters of the given text.
@@ -155,7 +158,7 @@ def sanitise(
     and get the same spans.  A column named ``private`` is replaced.
     """
     finds = materialize(find_personal_data(docs, id_col, text_col))
-    near = disclosing_terms(finds, docs, text_col, generalise_at)
+    near = disclosing_terms(finds, docs, id_col, text_col, generalise_at)
     shape = (
         F.when(F.col("disclosed") >= remove_at, "")
         .when(F.col("value").rlike("[0-9]"), "<NUMBER>")

@@ -82,6 +82,17 @@ def test_terms_of_values_seen_twice_are_judged(spark):
     assert found[2] == "Ask <EMAIL>, says <NAME> there"
 
 
+def test_disclosing_terms_are_replaced_wherever_they_occur(spark):
+    rnd = random.Random(5)
+    common = lambda n: " ".join(rnd.choice(["alpha", "beta", "gamma", "delta"]) for _ in range(n))
+    rows = [(i, f"Zanzibari {common(60)} zed@ex.org {common(60)}") for i in range(6)]
+    rows += [(6, f"{common(9)} Zanzibari")] + [(i, f"{common(60)} u{i}@ex.org {common(60)}") for i in range(10, 90)]
+    found = {r.doc_id: r.text for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i].startswith("<NAME> ") for i in range(6))
+    assert found[6] == rows[6][1].replace("Zanzibari", "<NAME>")
+    assert all("alpha" in found[i] for i in range(10, 90))
+
+
 def test_words_of_copies_are_no_evidence(spark):
     rows = [(i, "Zanzibari people write to zed@ex.org every day") for i in range(20)]
     found = sanitise(spark.createDataFrame(rows, "doc_id long, text string")).first()
