@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontaminate, html_text, mixture, pii, ppm, quality, repeats, simhash, url_rules
+from tallyspark.llm import decontaminate, html_text, mixture, periodic, pii, ppm, quality, repeats, simhash, url_rules
 
 #: Pages that are allowed or blocked whatever their words: (verdict, host, path).
 PAGE_RULES = [
@@ -101,3 +101,20 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     result = F.col("repeats")
     counts = (result[c].alias(c) for c in ("n_bytes", "n_removed", "n_spans"))
     return found.select("doc_id", *counts, F.sha2(result.kept, 256).alias("kept_sha256"))
+
+
+def periodic_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of every text that repeat themselves four times or more, the strongest of them, and digests."""
+    found = periodic.find_runs(docs.select("doc_id", "text"), least=6, times=4)
+    runs = F.col("periodic.runs")
+    best = periodic.strongest(runs)
+    found = found.select("doc_id", runs.alias("runs"), best.alias("best"), F.col("periodic.collapsed").alias("collapsed"))
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x.start, x.length, x.period), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
