@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontaminate, html_text, mixture, periodic, pii, ppm, quality, repeats, simhash, url_rules
+from tallyspark.llm import decontaminate, html_text, mixture, overlap, periodic, pii, ppm, quality, repeats, simhash, url_rules
 
 #: Pages that are allowed or blocked whatever their words: (verdict, host, path).
 PAGE_RULES = [
@@ -30,6 +30,12 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def overlapping_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document; texts that share 80 % of their five-word n-grams are linked."""
+    found = overlap.near_texts(_table(spark, folder, "documents"), size=5, percent=80)
+    return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, with the terms that disclose it, as digests and span lists."""
     found = pii.sanitise(_table(spark, folder, "documents"))
