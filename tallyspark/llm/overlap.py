@@ -61,12 +61,13 @@ class NgramHasher:
 class NearSizes:
     """What follows from two sets of n-grams sharing ``percent`` of their union, for one of size n.
 
-    It has at most n * (100 - percent) / 100 n-grams that the other lacks.  Of the
-    n-grams they share, the first few in any one order are therefore among the
-    first ``listed`` of each; there are at least ``needed`` of those.
+    It has at most ``lacking`` n-grams that the other has not.  Of the n-grams
+    they share, the first few in any one order are therefore among the first
+    ``listed`` of each; there are at least ``needed`` of those.
     """
 
     def __init__(self, percent: int):
+        self.lacking = F.expr(f"n_ngrams * {100 - percent} div 100")
         self.listed = F.expr(f"cast(n_ngrams * {100 - percent} div 100 + n_ngrams div 10 + 1 as int)")
         self.needed = F.expr(f"cast((n_ngrams * {percent} + 99) div 100 div 10 + 1 as int)")
 
@@ -266,13 +267,14 @@ def near_texts(
     texts = keyed.select("row", "text").join(bounded_broadcast(open_), "row").dropDuplicates(["row"])
     sets = materialize(texts.mapInArrow(list_ngrams, "set long, n_ngrams long, alone int, ngrams array<long>"))
 
-    looked_up = sets.select("set", "n_ngrams", "alone", F.explode(F.slice("ngrams", F.lit(1), near.listed)).alias("ngram"))
-    centers = looked_up.groupBy("ngram").agg(F.count("*").alias("holders"), F.min(F.struct("alone", "set")).alias("center"))
+    held = sets.select("set", "n_ngrams", "alone", F.explode("ngrams").alias("ngram"))
+    centers = held.groupBy("ngram").agg(F.count("*").alias("holders"), F.min(F.struct("alone", "set")).alias("center"))
     centers = materialize(centers.where("holders > 1").select("ngram", "holders", F.col("center.set").alias("center")))
     rarest = F.sort_array(F.collect_list(F.struct("holders", "ngram", "center")))
-    mine = looked_up.join(bounded_broadcast(centers), "ngram").groupBy("set", "n_ngrams").agg(rarest.alias("shared"))
-    mine = mine.where(F.size("shared") >= near.needed)
-    within = F.slice("shared", F.lit(1), F.size("shared") - near.needed + 1)
+    mine = held.join(bounded_broadcast(centers), "ngram").groupBy("set", "n_ngrams").agg(rarest.alias("shared"))
+    # N-grams that no other set has are the rarest, and use up some of those to look at.
+    wanted = near.lacking + 1 - (F.col("n_ngrams") - F.size("shared"))
+    within = F.slice("shared", F.lit(1), F.greatest(wanted, F.lit(0)).cast("int"))
     pairs = mine.select("set", "n_ngrams", F.explode(F.array_distinct(F.transform(within, lambda x: x.center))).alias("center"))
     pairs = materialize(pairs.where("set != center"))
 
