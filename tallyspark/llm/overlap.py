@@ -246,11 +246,12 @@ def near_texts(
             yield pa.RecordBatch.from_arrays(columns, names=["id", "row", "set", "n_ngrams", "first"])
 
     schema = keyed.select("id", "row").schema.add("set", "long").add("n_ngrams", "long").add("first", ArrayType(LongType()))
-    marked = materialize(keyed.mapInArrow(mark, schema))
+    marks = keyed.mapInArrow(mark, schema)
+    marked = materialize(marks.drop("first"))
     kinds = materialize(
         marked.where("n_ngrams > 0").groupBy("set", "n_ngrams").agg(F.min("id").alias("first_id"), F.min("row").alias("row"))
     )
-    holders = marked.select("set", F.explode("first").alias("ngram")).groupBy("ngram")
+    holders = marks.select("set", F.explode("first").alias("ngram")).groupBy("ngram")
     alone = holders.agg(F.min("set").alias("set"), F.max("set").alias("other")).where("set = other")
     alone = alone.groupBy("set").agg(F.count("*").cast("int").alias("alone"))
     open_ = kinds.join(alone, "set", "left").fillna(0, ["alone"]).where(near.listed - F.col("alone") >= near.needed)
