@@ -1,10 +1,16 @@
+import random
+
 import corpus_pipeline
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     """All texts are made up for the test."""
-    words = "the small house stands at the end of a long road where nobody ever walks after dark".split()
-    text = lambda i: " ".join(words[(i * k + k * k) % len(words)] for k in range(1, 60))
+    parts = ["sto", "ver", "mal", "ten", "dor", "hin", "bel", "ras", "qui", "non"]
+    words = [a + b + c for a in parts for b in parts for c in ("e", "a", "in")]
+
+    def text(number):
+        return " ".join(random.Random(number).sample(words, 60))
+
     rows = [(i, text(i), "en", "s", 0) for i in range(5)]
     rows += [(20, rows[1][1], "en", "s", 0), (21, "too short", "en", "s", 0), (22, None, None, None, None)]
     passage = " ".join(f"answer{i}" for i in range(20))
