@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.sources.records import read_records
 from tallyspark.sources.tables import PAPERS_SCHEMA
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -22,13 +23,12 @@ CORRUPT_COLUMN = "_corrupt_record"
 def read_json_arrays(spark: SparkSession, path: str, schema: str = PAPERS_SCHEMA) -> DataFrame:
     """Records of files that each hold one JSON array of objects.
 
-    A file is parsed whole, so files (not splits) are the unit of parallelism.
+    Large files are read by many tasks, whether they have line breaks or not.
+    A malformed record stops the job.
     """
-    return (
-        spark.read.schema(schema)
-        .options(multiLine="true", mode="FAILFAST", timestampNTZFormat=TIMESTAMP_FORMAT)
-        .json(path)
-    )
+    record = F.ltrim("record", F.lit(" \t\r\n,[\ufeff"))
+    options = {"mode": "FAILFAST", "timestampNTZFormat": TIMESTAMP_FORMAT}
+    return read_records(spark, path, objects=True).select(F.from_json(record, schema, options).alias("r")).select("r.*")
 
 
 def write_json_lines(records: DataFrame, path: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.sales import RAW_COLUMNS
 from tallyspark.sources.paths import folder_name
+from tallyspark.sources.records import read_records
 
 # Text schema of a sales CSV file; timestamps are ISO text to the microsecond.
 SALES_CSV_SCHEMA = (
@@ -64,15 +65,14 @@ def read_sales_csv(spark: SparkSession, root: str) -> DataFrame:
     Every field is read as text; the two times are converted after, and a
     malformed one stops the job instead of becoming null.
 
-    Quoted fields may span lines, so files are parsed whole (one task per
-    file).  Empty fields read as null.
+    Quoted fields may span lines; large files are read by many tasks all the
+    same.  Empty fields read as null.
     """
     text = SALES_CSV_SCHEMA.replace("timestamp_ntz", "string")
-    lines = (
-        spark.read.schema(text)
-        .options(**_CSV_OPTIONS, multiLine="true", mode="PERMISSIVE", recursiveFileLookup="true")
-        .csv(root)
-    )
+    records = read_records(spark, root, header=True)
+    record = F.rtrim("record", F.lit("\r\n"))
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+    lines = records.where(record != "").select(F.from_csv(record, text, options).alias("line")).select("line.*")
     return lines.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("invoice_date", "loaded_at")})
 
 

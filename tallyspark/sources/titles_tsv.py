@@ -15,9 +15,6 @@ from tallyspark.sources.tables import TITLES_SCHEMA
 
 NULL_TEXT = "\\N"
 _TSV = {"sep": "\t", "header": "true", "nullValue": NULL_TEXT, "escape": "\u0000"}
-# Files are read as a single column per line, as the CSV reader would take an
-# empty field for a null one.
-_LINES = {"sep": "\u0001", "header": "true", "quote": "", "escape": "\u0000", "nullValue": "\u0001"}
 
 
 def representable(titles: DataFrame) -> DataFrame:
@@ -44,12 +41,14 @@ def read_titles_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read tab-separated titles with the explicit title schema.
 
     Lines are split on tabs only, a field that is backslash-N is null, and a
-    line with too few fields or a malformed number stops the job.
+    line with too few fields or a malformed number stops the job.  Every file
+    has a header: lines that hold the column names are left out.
     """
-    lines = spark.read.schema("line string").options(**_LINES).csv(path)
-    fields = F.split("line", "\t")
+    schema = StructType.fromDDL(TITLES_SCHEMA)
+    lines = spark.read.text(path).where(~F.col("value").isin("", "\t".join(schema.names)))
+    fields = F.split("value", "\t")
     columns = []
-    for i, column in enumerate(StructType.fromDDL(TITLES_SCHEMA)):
+    for i, column in enumerate(schema):
         field = F.element_at(fields, i + 1)
         columns.append(F.when(field != NULL_TEXT, field).cast(column.dataType).alias(column.name))
     return lines.select(*columns)

@@ -12,10 +12,11 @@ from tallyspark.sources.tables import PAPERS_SCHEMA, RETAIL_LINES_SCHEMA, TITLES
 
 
 def test_titles_tsv_round_trip_keeps_quotes_spaces_and_nulls(spark, scratch):
-    # Made-up titles: an unbalanced quote, padding, a backslash, nulls, a tab.
+    # Made-up titles: an unbalanced quote, padding, a backslash, control characters, nulls, a tab.
     rows = [
         ("t1", "movie", '"Bôkô', '"Bôkô', 0, None, None, None, None),
         ("t2", "short", "  Padded  ", "x\\y", 1, 1999, 2001, 90, "Crime,Drama"),
+        ("t4", "movie", "con\x01trol \x00", "", 0, None, None, None, "Drama"),
         ("t3", "movie", "Tab\there", "t", 0, None, None, None, "Drama"),
     ]
     df = spark.createDataFrame(rows, TITLES_SCHEMA)
@@ -23,7 +24,7 @@ def test_titles_tsv_round_trip_keeps_quotes_spaces_and_nulls(spark, scratch):
     titles_tsv.write_titles_tsv(kept, scratch)
     back = titles_tsv.read_titles_tsv(spark, scratch)
     assert sorted(back.collect()) == sorted(kept.collect())
-    assert kept.count() == 2
+    assert kept.count() == 3
 
 
 def test_sales_csv_round_trip_and_split_reading(spark, scratch):
