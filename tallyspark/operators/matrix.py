@@ -7,9 +7,8 @@ rectangular operands work.  Cells delivered twice are the same cell.
 Product plan: the operand that is small enough (its bytes are checked) is
 broadcast, and the other one is hash-partitioned by output row or column; every
 product term of an output cell is then made and summed inside one task, and
-the aggregation needs no further shuffle.  Two large operands are cut into
-blocks of rows and of columns: each block of A meets each block of B, so an
-operand is copied as often as the other one has blocks.
+the aggregation needs no further shuffle.  Two large operands are multiplied as
+packed blocks (``matrix_blocks``).
 """
 
 from __future__ import annotations
@@ -21,13 +20,17 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import WHITESPACE_CLASS
 from tallyspark.operators.joins import BROADCAST_BYTES, bounded_broadcast
+from tallyspark.operators.matrix_blocks import dealt, every, multiply_blocks
 from tallyspark.operators.numbering import number_rows
 from tallyspark.session import materialize
 
 # Default absolute tolerance of product checks.
 DEFAULT_TOLERANCE = 1e-10
-# Cells in a block of rows or columns when neither operand can be broadcast.
-BLOCK_CELLS = 4_000_000
+# Cells in a block of rows or columns, and in one bucket of it, when neither operand can be broadcast.
+BLOCK_CELLS = 16_000_000
+BUCKET_CELLS = 1_000_000
+# Rows, and columns, in a block of dense ones.
+BLOCK_ROWS = 1000
 # Row or column numbers made at once.
 NUMBERS_PER_BLOCK = 1 << 16
 # Line numbers per numbering bucket when converting dense text.
@@ -80,20 +83,13 @@ def multiply(
     elif (small := bounded_broadcast(left, broadcast_bytes)) is not left:
         terms = right.repartition("pair", "_k").join(small, inner)
     else:
-        rows, cols = (-(-x.count() // block_cells) for x in (left, right))
-        left = left.select("*", F.pmod(F.xxhash64("i"), F.lit(rows)).alias("_rows"), _each(cols).alias("_cols"))
-        right = right.select("*", F.pmod(F.xxhash64("_k"), F.lit(cols)).alias("_cols"), _each(rows).alias("_rows"))
-        terms = left.join(right, [*inner, "_rows", "_cols"])
+        rows, cols = (max(-(-x.count() // block_cells), 1) for x in (a, b))
+        return multiply_blocks(a, b, rows, cols, -(-block_cells // BUCKET_CELLS))
     return terms.groupBy("pair", "i", F.col("_k").alias("j")).agg(
         F.sum(F.col("_a") * F.col("_b")).alias("value")
     )
 
 
-def _each(n: int) -> Column:
-    """One row for each number below ``n``."""
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
-
-
 def product_shape(a: DataFrame, b: DataFrame) -> DataFrame:
     """``pair, n_rows, n_cols``: rows up to A's largest i, columns up to B's largest j."""
     rows = a.groupBy("pair").agg((F.max("i") + 1).alias("n_rows"))
@@ -218,11 +214,15 @@ def dense_cells(dense: DataFrame) -> DataFrame:
     )
 
 
-def multiply_dense(a: DataFrame, b: DataFrame) -> DataFrame:
+def multiply_dense(
+    a: DataFrame, b: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The product over its full shape, recomputed from dense rows and columns.
 
     Every zero-filled row of A is multiplied with every zero-filled column of B
-    as arrays, without the join on the inner index that ``multiply`` uses.
+    as arrays, without the join on the inner index that ``multiply`` uses.  If
+    the columns are too large to broadcast, blocks of ``block_rows`` rows meet
+    blocks of as many columns.
     """
     inner = (
         a.groupBy("pair").agg((F.max("j") + 1).alias("_wa"))
@@ -233,7 +233,14 @@ def multiply_dense(a: DataFrame, b: DataFrame) -> DataFrame:
     cols = dense_rows(transpose(b).withColumnRenamed("pair", "matrix"), inner)
     cols = cols.select("matrix", F.col("i").alias("j"), F.col("values").alias("_col"))
     products = F.zip_with("values", "_col", lambda x, y: x * y)
-    return rows.repartition("matrix", "i").join(bounded_broadcast(cols), "matrix").select(
+    if (small := bounded_broadcast(cols, broadcast_bytes)) is not cols:
+        met = rows.repartition("matrix", "i").join(small, "matrix")
+    else:
+        n, m = (max(-(-x.count() // block_rows), 1) for x in (rows, cols))
+        rows = rows.select("*", dealt("i", n).alias("_rows"), every(m).alias("_cols"))
+        cols = cols.select("*", dealt("j", m).alias("_cols"), every(n).alias("_rows"))
+        met = rows.join(cols, ["matrix", "_rows", "_cols"])
+    return met.select(
         F.col("matrix").alias("pair"), "i", "j",
         F.aggregate(products, F.lit(0.0), lambda total, x: total + x).alias("value"),
     )

@@ -108,7 +108,7 @@ def test_row_numbering_across_buckets(spark):
     assert sorted((r.line_no, r.pos) for r in got.collect()) == [(3 * k, k) for k in range(1667)]
 
 
-def test_salted_product_when_nothing_is_broadcast(spark):
+def test_products_in_blocks_when_nothing_is_broadcast(spark):
     rng = np.random.default_rng(7)
     A = rng.normal(size=(9, 4)) * (rng.random((9, 4)) < 0.7)
     B = rng.normal(size=(4, 6))
@@ -118,3 +118,5 @@ def test_salted_product_when_nothing_is_broadcast(spark):
     assert "BroadcastHashJoin" not in plan
     n = int(max(r.i for r in a.collect())) + 1
     assert np.allclose(_dense(product, n, 6), (A @ B)[:n], atol=1e-10)
+    dense = mx.multiply_dense(a, b, broadcast_bytes=0, block_rows=2)
+    assert np.allclose(_dense(dense, n, 6), (A @ B)[:n], atol=1e-10)
