@@ -27,7 +27,9 @@ KINDS = {
 REACH = 80
 #: Terms are words of at least so many characters.
 LEAST_TERM = 4
-TERM = rf"(?<![0-9A-Za-z\x{{80}}-\x{{10FFFF}}])[0-9A-Za-z\x{{80}}-\x{{10FFFF}}]{{{LEAST_TERM},}}+"
+LETTER = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
+#: If more words than this go with a value, they are those of one text in several versions.
+MOST_TERMS = 8
 
 
 def is_valid(kind: Column, value: Column) -> Column:
@@ -41,7 +43,7 @@ def is_valid(kind: Column, value: Column) -> Column:
     )
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: Column) -> Column:
     """The matches in a text, each with the text between it and the match before; one more entry holds the rest."""
     gaps = F.transform(
         F.split(text, pattern),
@@ -49,7 +51,7 @@ def _matches(text: Column, pattern: str) -> Column:
             F.length(x).alias("size"), F.left(x, F.lit(REACH)).alias("head"), F.right(x, F.lit(REACH)).alias("tail")
         ),
     )
-    return F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    return F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -60,7 +62,7 @@ def find_personal_data(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     kinds = [
-        F.struct(F.lit(kind).alias("kind"), F.when(F.contains(text, F.lit(sign)), _matches(text, pattern)).alias("found"))
+        F.struct(F.lit(kind).alias("kind"), F.when(F.contains(text, F.lit(sign)), _matches(text, F.lit(pattern))).alias("found"))
         for kind, (sign, pattern) in KINDS.items()
     ]
     in_text = Window.partitionBy("row", "copy", "kind").orderBy("at")
@@ -86,13 +88,13 @@ def disclosing_terms(
 ) -> DataFrame:
     """Terms that reveal personal data, wherever they occur: ``row, kind, start, stop, value, disclosed``.
 
-    What a term discloses of a value is their pointwise mutual information
-    over documents, as a share of the value's information content: 1 if the
-    term occurs only with that value, 0 if they are independent.  Of c different
-    surroundings of the value in documents with the term, the first is no
-    evidence, as every word there goes with the value; so the share is
-    multiplied by (c - 1) / c.  Copies of one text thus never make its words
-    suspicious.
+    What a term discloses of a value is the chance that a document with the term
+    holds the value: at 1/2, all but one bit of the value's information is
+    given away.  Of the different surroundings that the value has in documents
+    with the term, the first is no evidence, as every word there goes with the
+    value; copies of one text thus never make its words suspicious.  Nor do
+    versions of one text: if many words go with the value, as many surroundings
+    as they have on average are no evidence.
     """
     row = row_key(F.col(id_col), F.col(text_col)).alias("row")
     term = F.explode(F.filter(F.array_distinct(words(F.col(text_col))), lambda x: F.length(x) >= LEAST_TERM)).alias("word")
@@ -116,22 +118,25 @@ def disclosing_terms(
     # Words are counted before the join, so that it meets each of them once.
     seen = docs.select(term).groupBy("word").agg(F.count("*").alias("seen"))
     seen = seen.join(bounded_broadcast(materialize(pairs.select("word").distinct())), "word")
-    n, both = F.lit(docs.count()), F.col("both")
-    with_word = F.col("seen") - F.col("rows") + both
-    told = F.log(both * n / (F.col("with_value") * with_word)) / F.log(n / F.col("with_value"))
-    told = F.round(told * (1 - 1 / both), 9).alias("disclosed")
-    strong = pairs.join(seen, "word").join(holders, "about").select("word", told).where(F.col("disclosed") >= threshold)
+    with_word = F.col("seen") - F.col("rows") + F.col("both")
+    told = pairs.join(seen, "word").withColumn("with_word", with_word)
+    # How often the words that go with a value go with it on average: in versions of one text, as often as there are versions.
+    own, same_value = F.when(F.col("both") >= threshold * F.col("with_word"), F.col("both")), Window.partitionBy("about")
+    versions = F.when(F.count(own).over(same_value) > MOST_TERMS, F.avg(own).over(same_value)).otherwise(1.0)
+    disclosed = F.round((F.col("both") - versions) / F.col("with_word"), 9)
+    strong = told.withColumn("disclosed", disclosed).where(F.col("disclosed") >= threshold)
     strong = bounded_broadcast(materialize(strong.groupBy("word").agg(F.max("disclosed").alias("disclosed"))))
 
-    # Places are looked for only in the texts that have such a term.
-    holding = docs.select(row, term).join(strong, "word").select("row").distinct()
-    texts = docs.select(row, F.monotonically_increasing_id().alias("copy"), F.col(text_col).alias("text")).join(bounded_broadcast(materialize(holding)), "row")
+    # Each text is searched for its own terms only.
+    holding = materialize(docs.select(row, term).join(strong, "word").groupBy("row").agg(F.collect_set("word").alias("terms")))
+    pattern = F.concat(F.lit(f"(?<!{LETTER})(?i:"), F.array_join("terms", "|"), F.lit(f")(?!{LETTER})"))
+    texts = docs.select(row, F.monotonically_increasing_id().alias("copy"), F.col(text_col).alias("text"))
+    found = texts.join(bounded_broadcast(holding), "row").select("row", "copy", F.posexplode(_matches(F.col("text"), pattern)).alias("at", "found"))
     in_text = Window.partitionBy("row", "copy").orderBy("at")
     size = F.coalesce(F.length("found.value"), F.lit(0))
     return (
-        texts.select("row", "copy", F.posexplode(_matches(F.col("text"), TERM)).alias("at", "found"))
-        .select("row", "copy", "at", (F.col("found.gap.size") + size).alias("size"), F.col("found.value").alias("value"))
-        .withColumn("stop", F.sum("size").over(in_text).cast("int"))
+        found.withColumn("stop", F.sum(F.col("found.gap.size") + size).over(in_text).cast("int"))
+        .select("row", "stop", F.col("found.value").alias("value"))
         .withColumn("word", ascii_lower(F.col("value")))
         .join(strong, "word")
         .select("row", F.lit("term").alias("kind"), (F.col("stop") - F.length("value")).alias("start"), "stop", "value", "disclosed")
@@ -149,8 +154,8 @@ def sanitise(
     """Replaces personal data in ``text_col`` and adds the spans that were replaced as an array ``private``.
 
     E-mail addresses, IP addresses, card and phone numbers become ``<EMAIL>``
-    and so on.  Terms that disclose at least ``generalise_at`` of
-    their information become ``<NAME>``, ``<NUMBER>`` or ``<WORD>``; from
+    and so on.  Terms that disclose them with a chance of at least
+    ``generalise_at`` become ``<NAME>``, ``<NUMBER>`` or ``<WORD>``; from
     ``remove_at`` on they are removed.  Spans are (start, rank, kind, stop, by)
     in order of start, then kind; places count characters of the given text.
 

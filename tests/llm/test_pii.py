@@ -99,5 +99,30 @@ def test_words_of_copies_are_no_evidence(spark):
     assert found.text == "Zanzibari people write to <EMAIL> every day"
 
 
+def test_versions_of_texts_keep_their_words(spark):
+    """Texts in six versions each, a fifth of the words changed; one name goes with an address in several of them."""
+    rnd = random.Random(9)
+    vocabulary = ["".join(rnd.choice(["ta", "ri", "mo", "ku", "shen", "del"]) for _ in range(rnd.choice([2, 3, 4, 5]))) for _ in range(3000)]
+    draw = lambda n: [vocabulary[int(3000 * rnd.random() ** 3)] for _ in range(n)]
+    rows = []
+    for family in range(60):
+        words = draw(80)
+        for _ in range(6):
+            version = [w if rnd.random() < 0.8 else draw(1)[0] for w in words]
+            if family < 3:
+                version[10:10] = ["Zanzibari"]
+                version[40:40] = ["zed@ex.org"]
+            elif family < 12:
+                version[40:40] = [f"u{family}@ex.org"]
+            rows.append((len(rows), " ".join(version)))
+    found = {r.doc_id: r.text for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("Zanzibari" not in found[i] for i in range(18))
+    clean = range(72, 360)
+    assert sum(found[i] == rows[i][1] for i in clean) >= 0.95 * len(clean)
+    words = [w for i in range(18, 72) for w in found[i].split()]
+    assert words.count("<EMAIL>") == 54
+    assert words.count("<WORD>") < 0.02 * len(words)
+
+
 def test_no_documents(spark):
     assert sanitise(spark.createDataFrame([], "doc_id long, text string")).count() == 0
