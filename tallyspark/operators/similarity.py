@@ -123,7 +123,7 @@ def query_vectors(queries: DataFrame, stops: list[str], stemmed: bool = False) -
     )
 
 
-def _query_terms(qvecs: DataFrame) -> DataFrame:
+def exploded_query_terms(qvecs: DataFrame) -> DataFrame:
     return explode_terms(qvecs, ["query_id", "norm_sq"]).select(
         "query_id", F.col("norm_sq").alias("q_norm_sq"), "term", F.col("tf").alias("q_tf")
     )
@@ -134,17 +134,17 @@ def overlap_scores(pvecs: DataFrame, qvecs: DataFrame) -> DataFrame:
     (query, paper) sharing a term."""
     keys = [c for c in pvecs.columns if c not in ("counts", "norm_sq")]
     pterms = explode_terms(pvecs, [*keys, "norm_sq"])
-    joined = pterms.join(bounded_broadcast(_query_terms(qvecs)), "term")
+    joined = pterms.join(bounded_broadcast(exploded_query_terms(qvecs)), "term")
     dots = joined.groupBy("query_id", "q_norm_sq", *keys, "norm_sq").agg(
         F.sum(F.col("tf") * F.col("q_tf")).alias("dot")
     )
     return dots.select(
         "query_id", *keys, "dot",
-        _cosine(F.col("dot"), F.col("norm_sq"), F.col("q_norm_sq")).alias("score"),
+        cosine(F.col("dot"), F.col("norm_sq"), F.col("q_norm_sq")).alias("score"),
     )
 
 
-def _cosine(dot: Column, a: Column, b: Column) -> Column:
+def cosine(dot: Column, a: Column, b: Column) -> Column:
     # Squared lengths are multiplied as doubles: those of long texts overflow a bigint.
     denom = F.sqrt(a.cast("double") * b.cast("double"))
     return F.when(denom > 0, dot.cast("double") / denom).otherwise(F.lit(-1.0))
@@ -157,12 +157,12 @@ def all_scores(pvecs: DataFrame, qvecs_one: DataFrame) -> DataFrame:
     )
     q_norm = qvecs_one.select("norm_sq").first()
     q_norm_sq = q_norm.norm_sq if q_norm is not None else 0
-    q = bounded_broadcast(_query_terms(qvecs_one).select("term", "q_tf"))
+    q = bounded_broadcast(exploded_query_terms(qvecs_one).select("term", "q_tf"))
     dots = pterms.join(q, "term", "left").groupBy("_row", "id", "norm_sq").agg(
         F.coalesce(F.sum(F.col("tf") * F.col("q_tf")), F.lit(0)).cast("bigint").alias("dot")
     )
     return dots.select(
-        "id", "dot", _cosine(F.col("dot"), F.col("norm_sq"), F.lit(q_norm_sq).cast("bigint")).alias("score")
+        "id", "dot", cosine(F.col("dot"), F.col("norm_sq"), F.lit(q_norm_sq).cast("bigint")).alias("score")
     )
 
 
@@ -183,22 +183,18 @@ def _literal_rows(rows) -> Column:
     )
 
 
-def _fill_by_class(papers: DataFrame, stops: list[str], stemmed: bool, k: int) -> Column:
+def _fill_by_class(rows: DataFrame, k: int) -> Column:
     """The first 2k - 1 papers with terms by id, then papers without terms by
     id, as a bounded literal list.  Each task sends at most 2k - 1 of them."""
-    rows = paper_vectors(papers, stops, stemmed).select("_row", "id", "norm_sq")
     order = [(F.col("norm_sq") > 0).desc(), F.col("id"), F.col("_row")]
     return _literal_rows(rows.orderBy(*order).limit(2 * k - 1).collect())
 
 
-def _fill_by_id(papers: DataFrame, k: int) -> Column:
+def _fill_by_id(rows: DataFrame, k: int) -> Column:
     """The first k papers by id, as a bounded literal list.  Only ids are read:
     against a query without terms every paper scores -1."""
-    rows = (
-        with_row_identity(papers).select("_row", "id", F.lit(0).cast("bigint").alias("norm_sq"))
-        .orderBy("id", "_row").limit(k).collect()
-    )
-    return _literal_rows(rows)
+    rows = rows.select("_row", "id", F.lit(0).cast("bigint").alias("norm_sq"))
+    return _literal_rows(rows.orderBy("id", "_row").limit(k).collect())
 
 
 def best_candidates(pvecs: DataFrame, qvecs: DataFrame, k: int, groups: Sequence[str] = ()) -> DataFrame:
@@ -231,6 +227,15 @@ def top_similar(
     with fewer than k candidates, and then come from bounded fill lists.
     """
     best = materialize(best_candidates(paper_vectors(papers, stops, stemmed, by_row=True), qvecs, k))
+    return fill_and_rank(best, qvecs, k, paper_vectors(papers, stops, stemmed), with_row_identity(papers))
+
+
+def fill_and_rank(best: DataFrame, qvecs: DataFrame, k: int, vectors: DataFrame, papers: DataFrame) -> DataFrame:
+    """``query_id, rank, id, score`` from the best candidates of every query and papers that share no term with it.
+
+    ``vectors`` (``_row, id, norm_sq``) and ``papers`` (``_row, id``) are read
+    only if some query has fewer than k candidates.
+    """
     found = best.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
     short = (
         qvecs.select("query_id", (F.col("norm_sq") > 0).alias("_q_has_terms"))
@@ -244,7 +249,7 @@ def top_similar(
     # At most k - 1 papers of a query can be candidates when it needs
     # filling, so the first 2k - 1 papers by (class, id) always hold enough
     # non-candidates.
-    by_class = _fill_by_class(papers, stops, stemmed, k) if flags.with_terms else _literal_rows([])
+    by_class = _fill_by_class(vectors.select("_row", "id", "norm_sq"), k) if flags.with_terms else _literal_rows([])
     by_id = _fill_by_id(papers, k) if flags.without_terms else _literal_rows([])
     fill = (
         qvecs.select(
@@ -291,16 +296,20 @@ def top_similar_per_group(
     vectors = paper_vectors(papers.filter(F.col(group).isNotNull()), stops, by_row=True, keep=[group])
     best = best_candidates(vectors, qvecs, k, [group])
     has_terms = F.col("norm_sq") > 0
-    in_group = Window.partitionBy(group)
-    by_id = F.row_number().over(in_group.orderBy("id", "_row"))
-    by_class = F.row_number().over(in_group.orderBy(has_terms.desc(), "id", "_row"))
-    first = vectors.select(group, "_row", "id", "norm_sq").withColumn("_by_id", by_id).withColumn("_by_class", by_class)
+    papers_in = vectors.select(group, "_row", "id", "norm_sq")
+
+    def first(order: list, n: int, with_terms: bool) -> DataFrame:
+        """The first n papers of each group; each task sends no more than that."""
+        place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        return papers_in.withColumn("_n", place).where(F.col("_n") <= n).withColumn("_for", F.lit(with_terms))
+
+    by_id, by_class = [F.col("id"), F.col("_row")], [has_terms.desc(), F.col("id"), F.col("_row")]
     queries = [(r.query_id, r.norm_sq > 0) for r in qvecs.select("query_id", "norm_sq").collect()]
     pairs = F.array(*(F.struct(F.lit(q).alias("query_id"), F.lit(t).alias("terms")) for q, t in queries))
     fill = (
-        first.filter((F.col("_by_id") <= k) | (F.col("_by_class") < 2 * k))
+        first(by_id, k, False).union(first(by_class, 2 * k - 1, True))
         .withColumn("_q", F.explode(pairs))
-        .filter(F.when(F.col("_q.terms"), F.col("_by_class") < 2 * k).otherwise(F.col("_by_id") <= k))
+        .where(F.col("_q.terms") == F.col("_for"))
         .select(
             "_q.query_id", group, "_row", "id",
             F.when(F.col("_q.terms") & has_terms, F.lit(0.0)).otherwise(F.lit(-1.0)).alias("score"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import clean_tokens
 from tallyspark.functions.stemming import stem
+from tallyspark.operators import paper_index
 from tallyspark.operators import similarity as sim
-from tallyspark.session import materialize
+from tallyspark.session import materialize, work_folder
 from tallyspark.sources import papers_json, reports
 from tallyspark.sources.tables import read_table
 
@@ -165,6 +166,17 @@ def similar_papers_per_query(spark: SparkSession, data_dir: str, k: int = 10) ->
     return _similar(spark, data_dir, None, k, stemmed=True, per_query=True)
 
 
+def similar_papers_from_index(spark: SparkSession, data_dir: str, path: str | None = None, k: int = 10) -> DataFrame:
+    """For every stored query, the k closest papers by unstemmed term counts, from a saved index.
+
+    The index is written to ``path`` first; later searches can use it again
+    (``paper_index.search_index``) and then read no text.
+    """
+    stops = sim.stop_list(read_table(spark, data_dir, "stop_words"))
+    path = path or work_folder(spark, "paper_index")
+    paper_index.write_index(read_table(spark, data_dir, "papers"), stops, path)
+    return paper_index.search_index(spark, path, sim.query_vectors(read_table(spark, data_dir, "paper_queries"), stops), k)
+
 
 # Expected-result SQL (DuckDB dialect) stating what the unstemmed paper jobs
 # return, over tables registered under their own names.  Used to test the jobs.
