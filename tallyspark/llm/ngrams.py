@@ -53,11 +53,11 @@ def grams_of(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside], starts
 
 
-def count_grams(docs: DataFrame, text: Column, group: Column, order: int) -> DataFrame:
-    """Counts of all byte n-grams per group: ``(group, gram, n)``; null texts count as empty.
+def partial_counts(docs: DataFrame, text: Column, group: Column, order: int) -> DataFrame:
+    """Counts of byte n-grams per group and slice of text: ``(group, gram, n)``, still to be summed.
 
-    Each batch is summed before the shuffle, so what moves grows with the
-    distinct n-grams of a task, not with its text.
+    Null texts count as empty.  What is to be shuffled for the sums grows with
+    the distinct n-grams of a task, not with its text.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +75,12 @@ def count_grams(docs: DataFrame, text: Column, group: Column, order: int) -> Dat
         F.coalesce(group.cast("string"), F.lit("")).alias("group"),
         F.coalesce(text, F.lit("")).cast("binary").alias("text"),
     )
-    counted = texts.mapInArrow(count, "group string, gram long, n long")
-    return counted.groupBy("group", "gram").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "group string, gram long, n long")
+
+
+def count_grams(docs: DataFrame, text: Column, group: Column, order: int) -> DataFrame:
+    """Counts of all byte n-grams per group: ``(group, gram, n)``; null texts count as empty."""
+    return partial_counts(docs, text, group, order).groupBy("group", "gram").agg(F.sum("n").alias("n"))
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:

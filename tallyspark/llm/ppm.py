@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,62 +12,57 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.ngrams import count_grams, find, gram_type, grams_of, most_frequent, slices
+from tallyspark.llm.ngrams import find, grams_of, partial_counts, slices
 from tallyspark.session import materialize
 
-#: So many byte sequences are kept in the trie at most, the most frequent ones.
-MOST_GRAMS = 1 << 20
-#: Words of at least this share of all are looked up within the scoring tasks, at most a million; others are joined.
-LEAST_WORD_SHARE = 1 / (1 << 20)
+#: Byte sequences and words of at least this share of all are looked up within the scoring tasks, so at most two
+#: million of each; others are joined.
+LEAST_SHARE = 1 / (1 << 21)
 
 
-class Trie:
-    """Counts of the bytes seen after each context of up to ``order - 1`` bytes, as sorted arrays by length.
+def gram_logs(grams: DataFrame, order: int) -> DataFrame:
+    """log10 probability of the last byte of each n-gram after the others: ``(gram, log)``.
 
-    Escapes follow method C: a context that has had t different bytes in n
-    places gives a new one t / (n + t).  Bytes already ruled out by a longer
-    context are excluded from the shorter one.
-    """
+    ``grams`` has every n-gram of ``order`` bytes once, with ``n``, how often it
+    occurs in the texts learned from, which may be 0.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
-        self.levels, self.number = [], gram_type(order)
-        for length in range(order, 0, -1):
-            contexts, which = np.unique(grams >> 8, return_inverse=True)
-            shorter, where = np.unique(grams & ((1 << 8 * (length - 1)) - 1), return_inverse=True)
-            lower = np.bincount(where, counts)
-            # Per context: places, different bytes, and what those bytes count in the next shorter context.
-            stats = [np.bincount(which, x) for x in (counts, np.ones(len(grams)), lower[where])]
-            self.levels.append((grams.astype(self.number), counts.astype(np.float64), contexts.astype(self.number), stats))
-            grams, counts = shorter, lower
-        _, counts, _, (total, kinds, _) = self.levels[0]
-        which = np.searchsorted(self.levels[0][2], self.levels[0][0] >> self.number(8))
-        self.usual = np.log10(counts / (total + kinds)[which])
-
-    def logs(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each n-gram after the others."""
-        at, known = find(self.levels[0][0], grams)
-        found = np.where(known, self.usual[at], 0.0) if len(self.usual) else np.zeros(len(grams))
-        rare = np.flatnonzero(~known)
-        found[rare] = self._escaped(grams[rare])
-        return found
-
-    def _escaped(self, grams: np.ndarray) -> np.ndarray:
-        logs, open_ = np.zeros(len(grams)), np.arange(len(grams))
-        out_n, out_kinds = np.zeros(len(grams)), np.zeros(len(grams))
-        for i, (known_grams, counts, contexts, stats) in enumerate(self.levels):
-            part = grams[open_] & self.number((1 << 8 * (len(self.levels) - i)) - 1)
-            at, known = find(known_grams, part)
-            context, seen = find(contexts, part >> self.number(8))
-            total, kinds, lower = (np.where(seen, s[context], 0.0) if len(s) else np.zeros(len(part)) for s in stats)
-            new_kinds = kinds - out_kinds[open_]
-            room = total - out_n[open_] + new_kinds
-            informs = seen & (room > 0) & (new_kinds > 0)
-            share = np.where(known, counts[at], new_kinds) if len(counts) else new_kinds
-            logs[open_[informs]] += np.log10(share[informs] / room[informs])
-            out_n[open_], out_kinds[open_] = lower, kinds
-            open_ = open_[~known]
-        logs[open_] -= np.log10(256 - out_kinds[open_])
-        return logs
+    Those counts are the leaves of a trie of contexts.  Each turn of the loop
+    takes one depth of it, the longest contexts first, as two tables: what
+    follows a context, and the sums of each context.  Escapes follow method C:
+    a context that has had t different bytes in n places gives a new one
+    t / (n + t).  Bytes already ruled out by a longer context are excluded from
+    the shorter one.  Only n-grams not found yet go on to shorter contexts.
+    """
+    seen = grams.where("n > 0").select("gram", "n")
+    open_ = grams.select("gram", *(F.lit(0).cast(t).alias(c) for c, t in (("log", "double"), ("out_n", "long"), ("out_kinds", "long"))))
+    found = []
+    for length in range(order, 0, -1):
+        tail = F.col("gram").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1))
+        shorter = materialize(seen.groupBy(tail.alias("gram")).agg(F.sum("n").alias("n")))
+        follows = seen.select(tail.alias("tail"), F.shiftright("gram", 8).alias("context"), "n")
+        contexts = follows.join(shorter.select(F.col("gram").alias("tail"), F.col("n").alias("lower")), "tail")
+        contexts = contexts.groupBy("context").agg(
+            F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("lower").alias("lower")
+        )
+
+        part = F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1))
+        here = open_.withColumn("part", part).withColumn("context", F.shiftright(part, 8))
+        here = here.join(seen.select(F.col("gram").alias("part"), "n"), "part", "left").join(contexts, "context", "left")
+        kinds = F.col("kinds") - F.col("out_kinds")
+        chance = F.coalesce("n", kinds) / (F.col("total") - F.col("out_n") + kinds)
+        step = materialize(
+            here.select(
+                "gram",
+                (F.col("log") + F.when(kinds > 0, F.log10(chance)).otherwise(0.0)).alias("log"),
+                F.coalesce("lower", F.lit(0)).alias("out_n"),
+                F.coalesce("kinds", F.lit(0)).alias("out_kinds"),
+                F.col("n").isNotNull().alias("found"),
+            )
+        )
+        found.append(step.where("found").select("gram", "log"))
+        open_, seen = step.where("not found").drop("found"), shorter
+    new = open_.select("gram", F.col("log") - F.log10(256 - F.col("out_kinds")))
+    return reduce(DataFrame.union, found, new.toDF("gram", "log"))
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -95,7 +91,7 @@ def _sorted(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], n[order]
 
 
-def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text", order: int = 5) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text", order: int = 6) -> DataFrame:
     """Adds ``lm`` to each row: log10 probabilities of its text by models of the texts not held out.
 
     ``score`` is the code length of the text's bytes and its end in a trie of
@@ -105,47 +101,65 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text", order
 
     Null texts count as empty: just an end.  Without any text to learn from,
     every byte has probability 1/256.  Rows stay; ``text_col`` and a column
-    named ``lm`` go.  Words are told apart by 64-bit hashes.  The counts of
-    frequent words go to all tasks; rare ones are joined.
+    named ``lm`` go.  Words are told apart by 64-bit hashes.  ``order`` is at
+    most 7.
+
+    Both models keep all they have counted.  Their frequent entries go to all
+    tasks, and what a task doesn't find there is joined with the rest.
     """
-    known = docs.where(~held_out)
-    grams = materialize(count_grams(known, F.col(text_col), F.lit(""), order))
-    kept, times = _sorted(most_frequent(grams.select("gram", "n"), MOST_GRAMS))
-    words = materialize(count_words(known, F.col(text_col)))
+    text = F.col(text_col)
+    learned = F.when(F.col("group") == "false", F.col("n")).otherwise(0)
+    grams = partial_counts(docs, text, held_out, order).groupBy("gram")
+    grams = materialize(grams.agg(F.sum(learned).alias("n"), F.sum("n").alias("times")))
+    places = grams.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
+    chances = materialize(gram_logs(grams, order).join(grams.select("gram", "times"), "gram"))
+    usual = F.col("times") >= places * LEAST_SHARE
+    words = materialize(count_words(docs.where(~held_out), text))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = F.col("n") >= tokens * LEAST_WORD_SHARE
-    models = docs.sparkSession.sparkContext.broadcast((Trie(kept, times, order), *_sorted(words.where(frequent))))
+    frequent = F.col("n") >= tokens * LEAST_SHARE
+    models = docs.sparkSession.sparkContext.broadcast(
+        (*_sorted(chances.where(usual).select("gram", "log")), *_sorted(words.where(frequent)))
+    )
 
-    @F.pandas_udf("score double, n_tokens long, n_known long, logs double, rare array<long>")
+    @F.pandas_udf("score double, n_tokens long, n_known long, logs double, rare_words array<long>, rare_grams array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        trie, common, counts = models.value
+        known_grams, logs, common, counts = models.value
         for texts in batches:
-            scores, rows = [], []
+            rows = []
             for part in slices(texts):
                 found, starts = grams_of(part, order)
-                scores.append(np.add.reduceat(trie.logs(found), starts))
-                for text in part:
+                found = found.astype(np.int64)
+                at, known = find(known_grams, found)
+                each = np.zeros(len(found))
+                each[known] = logs[at[known]]
+                for text, start, stop in zip(part, starts, [*starts[1:], len(found)]):
+                    here = slice(start, stop)
                     hashes = word_hashes(text).view(np.int64)
                     at, has = find(common, hashes)
-                    rows.append((len(hashes), has.sum(), np.log10(counts[at[has]] + 1.0).sum(), hashes[~has]))
-            found = pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "rare"])
-            found.insert(0, "score", np.concatenate(scores) if scores else [])
-            yield found
+                    base = np.log10(counts[at[has]] + 1.0).sum()
+                    rows.append((each[here].sum(), len(hashes), has.sum(), base, hashes[~has], found[here][~known[here]]))
+            yield pd.DataFrame(rows, columns=["score", "n_tokens", "n_known", "logs", "rare_words", "rare_grams"])
 
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    data = F.coalesce(text, F.lit("")).cast("binary")
     others = [c for c in docs.columns if c not in (text_col, "lm")]
-    scored = docs.select(F.struct(*others).alias("row"), score(text).alias("lm"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    scored = docs.select(F.struct(*others).alias("row"), score(data).alias("lm"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     scored = materialize(scored.withColumn("id", F.monotonically_increasing_id()))
-    rare = scored.select("id", F.explode("lm.rare").alias("word")).join(words.where(~frequent), "word")
-    rare = rare.groupBy("id").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+    rare_words = scored.select("id", F.explode("lm.rare_words").alias("word")).join(words.where(~frequent), "word")
+    rare_grams = scored.select("id", F.explode("lm.rare_grams").alias("gram")).join(chances.where(~usual), "gram")
+    rare = rare_words.select("id", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("logs"), F.lit(0.0).alias("score"))
+    rare = rare.union(rare_grams.select("id", F.lit(0), F.lit(0.0), "log")).groupBy("id")
+    rare = rare.agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "logs", "score")))
+
+    def whole(name: str, more: str) -> Column:
+        return F.col("lm")[name] + F.coalesce(more, F.lit(0))
+
     found = F.col("lm")
-    logs = found.logs + F.coalesce("more_logs", F.lit(0.0)) - found.n_tokens * F.log10(F.lit(float(tokens + kinds + 1)))
     lm = F.struct(
         "held_out",
         found.n_tokens.alias("n_tokens"),
-        (found.n_known + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        whole("n_known", "more_known").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        logs.alias("base_score"),
-        found.score.alias("score"),
+        (whole("logs", "more_logs") - found.n_tokens * F.log10(F.lit(float(tokens + kinds + 1)))).alias("base_score"),
+        whole("score", "more_score").alias("score"),
     )
     return scored.join(rare, "id", "left").select("row.*", lm.alias("lm"))

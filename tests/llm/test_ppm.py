@@ -2,17 +2,12 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm.ngrams import grams_of
-from tallyspark.llm.ppm import Trie, score_texts
-
-
-def trie_of(texts, order):
-    keys, counts = np.unique(grams_of(texts, order)[0], return_counts=True)
-    return Trie(keys.astype(np.int64), counts, order)
+from tallyspark.llm import ppm
+from tallyspark.llm.ppm import gram_logs, score_texts
 
 
 def plain_chance(texts, context, byte):
@@ -33,14 +28,18 @@ def plain_chance(texts, context, byte):
     return chance / (256 - len(out))
 
 
-def test_chances_match_a_plain_version_and_sum_to_one():
+def test_chances_match_a_plain_version_and_sum_to_one(spark):
     texts = [b"abracadabra", b"banana bandana", b"cab"]
-    trie = trie_of(texts, 3)
-    for context in (b"ab", b"an", b"zz", b"\xff\xff", b"ra", b"zb"):
-        grams = np.array([context[0] << 16 | context[1] << 8 | b for b in range(256)], np.uint32)
-        found = 10 ** trie.logs(grams)
-        assert found.sum() == pytest.approx(1)
-        assert found == pytest.approx([plain_chance(texts, context, b) for b in range(256)])
+    contexts = (b"ab", b"an", b"zz", b"\xff\xff", b"ra", b"zb")
+    counts = Counter(grams_of(texts, 3)[0].tolist())
+    wanted = {c[0] << 16 | c[1] << 8 | b: (c, b) for c in contexts for b in range(256)}
+    grams = spark.createDataFrame([(g, counts[g]) for g in {*counts, *wanted}], "gram long, n long")
+    rows = gram_logs(grams, 3).collect()
+    found = {r.gram: 10**r.log for r in rows}
+    assert len(rows) == len(found) == grams.count()
+    for context in contexts:
+        assert sum(found[g] for g, (c, _) in wanted.items() if c == context) == pytest.approx(1)
+    assert [found[g] for g in wanted] == pytest.approx([plain_chance(texts, c, b) for c, b in wanted.values()])
 
 
 def test_scores_of_texts(spark):
@@ -70,6 +69,38 @@ def test_text_like_that_learned_from_scores_higher(spark):
     assert score[100] > score[101] + 5
 
 
+def test_entries_joined_or_looked_up_give_the_same_scores(spark, monkeypatch):
+    rnd = random.Random(2)
+    rows = [(i, " ".join(rnd.choice(["one", "two", "three", f"w{i % 9}"]) for _ in range(30))) for i in range(40)]
+    docs = spark.createDataFrame([*rows, (41, "z" * 5000), (41, None)], "doc_id long, text string")
+
+    def scores(least_share):
+        monkeypatch.setattr(ppm, "LEAST_SHARE", least_share)
+        found = score_texts(docs, F.col("doc_id") % 7 == 2).select("doc_id", "lm.*")
+        return [x for r in sorted(found.collect()) for x in r]
+
+    looked_up = scores(0)
+    assert scores(0.01) == pytest.approx(looked_up)
+    assert scores(2) == pytest.approx(looked_up)
+
+
+def test_held_out_texts_score_higher_than_by_word_frequencies(spark):
+    """The texts are made up for the test; each word goes with the one before it."""
+    rnd = random.Random(5)
+    after = {w: rnd.sample("the cat sees a small house and sleeps in old shoes".split(), 3) for w in "the cat sees a small house and sleeps in old shoes".split()}
+
+    def text():
+        words = ["the"]
+        while len(words) < 60:
+            words.append(rnd.choice(after[words[-1]]))
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(300)], "doc_id long, text string")
+    lm = score_texts(docs, F.col("doc_id") % 7 == 2).where("lm.held_out")
+    model, base = lm.agg(F.sum("lm.score"), F.sum("lm.base_score")).first()
+    assert model > 0.8 * base
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "abc")], "doc_id long, text string")
     assert score_texts(docs, F.lit(True)).first().lm.score == pytest.approx(-4 * math.log10(256))
