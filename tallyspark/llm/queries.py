@@ -16,6 +16,9 @@ PAGE_RULES = [
     ("block", "com", "/de/"),
 ]
 
+#: Words that block pages stand together in this share of the labelled URLs at least, which is two of them.
+LEAST_LABELLED = 0.02
+
 #: The share of tokens that each language is to have in the mixed corpus.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 
@@ -73,11 +76,13 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page allowed or blocked by its URL; pages that a given rule fits are the labels to learn from."""
-    pages = _table(spark, folder, "pages").select("page_id", "url")
-    given = url_rules.judge_by_rules(F.col("url"), PAGE_RULES)["verdict"]
-    labelled = pages.select("url", (given == "block").alias("blocked"))
-    return url_rules.judge_urls(pages, PAGE_RULES, labelled).select("page_id", "judged.*")
+    """Every page allowed or blocked by its URL: by the given rules, else by words that labelled URLs teach.
+
+    The given rules are not learned from: they judge places, whatever words stand there.
+    """
+    pages, labelled = _table(spark, folder, "pages").select("page_id", "url"), url_rules.labelled_urls(spark)
+    found = url_rules.judge_urls(pages, PAGE_RULES, labelled, least_support=LEAST_LABELLED)
+    return found.select("page_id", "judged.*")
 
 
 def language_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,10 @@
+import random
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
-from tallyspark.llm.url_rules import judge_urls
+from tallyspark.llm.queries import LEAST_LABELLED
+from tallyspark.llm.url_rules import judge_urls, labelled_urls, mine_rules
 
 RULES = [("allow", "org", "/"), ("block", "a.org", "/x/"), ("allow", "a.org", "/x/ok"), ("block", "net", "/de/")]
 
@@ -41,3 +45,35 @@ def test_without_labels_or_pages(spark):
     none = labelled(spark).limit(0)
     assert judge_urls(pages, RULES, none).first().judged.verdict == "allow"
     assert judge_urls(pages.where(F.lit(False)), RULES, labelled(spark)).count() == 0
+
+
+def plain_rules(rows, least_support, least_confidence):
+    """Every set of words that is frequent with the label and predicts it, unless a part of it does as well."""
+    sets = {c for words, _ in rows for n in range(1, len(words) + 1) for c in combinations(sorted(words), n)}
+    found = {}
+    for words in sets:
+        labels = [blocked for other, blocked in rows if other.issuperset(words)]
+        if sum(labels) >= least_support * len(rows) and sum(labels) / len(labels) >= least_confidence:
+            found[words] = sum(labels) / len(labels)
+    return {w: c for w, c in found.items() if not any(set(v) < set(w) and d >= c for v, d in found.items())}
+
+
+def test_mined_sets_match_a_plain_version(spark):
+    rnd = random.Random(8)
+    rows = []
+    for _ in range(80):
+        words = set(rnd.sample(["casino", "free", "win", "news", "de", "shop", "bets"], rnd.randrange(1, 5)))
+        rows.append((words, "casino" in words or {"free", "bets"} <= words or rnd.random() < 0.1))
+    urls = spark.createDataFrame([("http://" + "/".join(w), b) for w, b in rows], "url string, blocked boolean")
+    found = {tuple(r.words): r.confidence for r in mine_rules(urls, 0.05, 0.8).collect()}
+    assert found == plain_rules(rows, 0.05, 0.8)
+    assert ("casino",) in found and ("bets", "free") in found
+
+
+def test_listed_urls_teach_words_but_no_places(spark):
+    """The URLs are made up for the test."""
+    bad = ["http://m.casino-x.net/en/7.html", "https://www.free-bets.io/de/?page=2", "http://blog.adult-x.net/fr/1", "http://ads-track.io/es/3"]
+    good = [f"http://{h}.net/{x}/1.html?utm_source=feed&ref=x#top" for h in ("www.free", "m.track", "blog.win") for x in ("de", "en", "es", "fr")]
+    pages = spark.createDataFrame([(u,) for u in bad + good], "url string")
+    found = judge_urls(pages, [], labelled_urls(spark), least_support=LEAST_LABELLED)
+    assert {r.url for r in found.where("judged.verdict = 'block'").collect()} == set(bad)
