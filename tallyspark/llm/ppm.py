@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tallyspark.llm.ngrams import find, grams_of, partial_counts, slices
 from tallyspark.session import materialize
 
-#: Byte sequences and words of at least this share of all are looked up within the scoring tasks, so at most two
-#: million of each; others are joined.
-LEAST_SHARE = 1 / (1 << 21)
+#: Byte sequences and words of at least this share of all are looked up within the scoring tasks, so at most eight
+#: million of each (128 MB); others are joined.
+LEAST_SHARE = 1 / (1 << 23)
 
 
 def gram_logs(grams: DataFrame, order: int) -> DataFrame:
