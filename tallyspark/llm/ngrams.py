@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 SLICE = 1 << 22
 EDGE = 0xFF
 
+#: An odd number near 2^64 divided by the golden ratio; multiplying by it spreads keys over hash slots.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
 
 def slices(texts: list[bytes]) -> Iterator[list[bytes]]:
     """The texts in lists of about 4 MB, so that arrays over them stay small."""
@@ -83,13 +86,44 @@ def count_grams(docs: DataFrame, text: Column, group: Column, order: int) -> Dat
     return partial_counts(docs, text, group, order).groupBy("group", "gram").agg(F.sum("n").alias("n"))
 
 
+def least_frequent(counts: DataFrame, column: str, most: int) -> int:
+    """The lowest power of two that at most ``most`` rows of a table of counts reach."""
+    left = counts.agg(*(F.count_if(F.col(column) >= 1 << i) for i in range(63))).first()
+    return next((1 << i for i, rows in enumerate(left) if rows <= most), 1 << 62)
+
+
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     """The rows of a table of counts ``n`` from some power of two on: the lowest that leaves at most ``most`` rows."""
-    left = counts.agg(*(F.count_if(F.col("n") >= 1 << i) for i in range(63))).first()
-    return counts.where(F.col("n") >= next((1 << i for i, rows in enumerate(left) if rows <= most), 1 << 62))
+    return counts.where(F.col("n") >= least_frequent(counts, "n", most))
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where ``wanted`` stand in the sorted ``keys``, and which of them do."""
     at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+
+
+def finder(keys: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """``find`` in these sorted 64-bit keys, several times as fast for long arrays.
+
+    Most keys have a slot of their own in a table of hashes, which tells where
+    they stand; only what is not found there is searched for.
+    """
+    bits = len(keys).bit_length() + 1
+
+    def slot(numbers: np.ndarray) -> np.ndarray:
+        return numbers.view(np.uint64) * MIX >> np.uint64(64 - bits)
+
+    slots = np.zeros(1 << bits, np.int32)
+    slots[slot(keys)] = np.arange(len(keys))
+
+    def found(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(keys):
+            return find(keys, wanted)
+        at = slots[slot(wanted)]
+        known = keys[at] == wanted
+        left = np.flatnonzero(~known)
+        at[left], known[left] = find(keys, wanted[left])
+        return at, known
+
+    return found

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -12,12 +12,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.ngrams import find, grams_of, partial_counts, slices
+from tallyspark.llm.ngrams import finder, grams_of, least_frequent, partial_counts, slices
 from tallyspark.session import materialize
 
-#: Byte sequences and words of at least this share of all are looked up within the scoring tasks, so at most eight
-#: million of each (128 MB); others are joined.
-LEAST_SHARE = 1 / (1 << 23)
+#: So many byte sequences, and as many words, are looked up within the scoring tasks (64 MB each): the most frequent
+#: ones.  Others are joined.
+MOST_SHARED = 1 << 22
 
 
 def gram_logs(grams: DataFrame, order: int) -> DataFrame:
@@ -91,6 +91,17 @@ def _sorted(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], n[order]
 
 
+def _look_up(
+    find: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], values: np.ndarray, wanted: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For each text, whose entries begin at ``starts``: the sum of the values found, how many, and what was not found."""
+    at, known = find(wanted)
+    each = np.zeros(len(wanted))
+    each[known] = values[at[known]]
+    missing = np.split(wanted[~known], np.cumsum(~known)[starts[1:] - 1])
+    return np.add.reduceat(each, starts), np.add.reduceat(known, starts, dtype=np.int64), missing
+
+
 def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text", order: int = 6) -> DataFrame:
     """Adds ``lm`` to each row: log10 probabilities of its text by models of the texts not held out.
 
@@ -111,34 +122,32 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text", order
     learned = F.when(F.col("group") == "false", F.col("n")).otherwise(0)
     grams = partial_counts(docs, text, held_out, order).groupBy("gram")
     grams = materialize(grams.agg(F.sum(learned).alias("n"), F.sum("n").alias("times")))
-    places = grams.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
     chances = materialize(gram_logs(grams, order).join(grams.select("gram", "times"), "gram"))
-    usual = F.col("times") >= places * LEAST_SHARE
+    usual = F.col("times") >= least_frequent(chances, "times", MOST_SHARED)
     words = materialize(count_words(docs.where(~held_out), text))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = F.col("n") >= tokens * LEAST_SHARE
+    frequent = F.col("n") >= least_frequent(words, "n", MOST_SHARED)
     models = docs.sparkSession.sparkContext.broadcast(
         (*_sorted(chances.where(usual).select("gram", "log")), *_sorted(words.where(frequent)))
     )
 
+    empty = pd.DataFrame(columns=["score", "n_tokens", "n_known", "logs", "rare_words", "rare_grams"])
+
     @F.pandas_udf("score double, n_tokens long, n_known long, logs double, rare_words array<long>, rare_grams array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known_grams, logs, common, counts = models.value
+        find_grams, find_words, word_logs = finder(known_grams), finder(common), np.log10(counts + 1.0)
         for texts in batches:
-            rows = []
+            parts = []
             for part in slices(texts):
-                found, starts = grams_of(part, order)
-                found = found.astype(np.int64)
-                at, known = find(known_grams, found)
-                each = np.zeros(len(found))
-                each[known] = logs[at[known]]
-                for text, start, stop in zip(part, starts, [*starts[1:], len(found)]):
-                    here = slice(start, stop)
-                    hashes = word_hashes(text).view(np.int64)
-                    at, has = find(common, hashes)
-                    base = np.log10(counts[at[has]] + 1.0).sum()
-                    rows.append((each[here].sum(), len(hashes), has.sum(), base, hashes[~has], found[here][~known[here]]))
-            yield pd.DataFrame(rows, columns=["score", "n_tokens", "n_known", "logs", "rare_words", "rare_grams"])
+                grams, starts = grams_of(part, order)
+                words = [word_hashes(x).view(np.int64) for x in part]
+                sizes = np.fromiter(map(len, words), np.int64, len(words))
+                total, _, rare_grams = _look_up(find_grams, logs, grams.astype(np.int64), starts)
+                base, n_known, rare_words = _look_up(find_words, word_logs, np.concatenate(words), np.cumsum(sizes) - sizes)
+                columns = total, sizes, n_known, base, rare_words, rare_grams
+                parts.append(pd.DataFrame(dict(zip(empty.columns, columns, strict=True))))
+            yield pd.concat(parts, ignore_index=True) if parts else empty
 
     data = F.coalesce(text, F.lit("")).cast("binary")
     others = [c for c in docs.columns if c not in (text_col, "lm")]

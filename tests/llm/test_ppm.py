@@ -2,10 +2,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm.ngrams import grams_of
+from tallyspark.llm.ngrams import find, finder, grams_of
 from tallyspark.llm import ppm
 from tallyspark.llm.ppm import gram_logs, score_texts
 
@@ -74,14 +75,14 @@ def test_entries_joined_or_looked_up_give_the_same_scores(spark, monkeypatch):
     rows = [(i, " ".join(rnd.choice(["one", "two", "three", f"w{i % 9}"]) for _ in range(30))) for i in range(40)]
     docs = spark.createDataFrame([*rows, (41, "z" * 5000), (41, None)], "doc_id long, text string")
 
-    def scores(least_share):
-        monkeypatch.setattr(ppm, "LEAST_SHARE", least_share)
+    def scores(most_shared):
+        monkeypatch.setattr(ppm, "MOST_SHARED", most_shared)
         found = score_texts(docs, F.col("doc_id") % 7 == 2).select("doc_id", "lm.*")
         return [x for r in sorted(found.collect()) for x in r]
 
-    looked_up = scores(0)
-    assert scores(0.01) == pytest.approx(looked_up)
-    assert scores(2) == pytest.approx(looked_up)
+    looked_up = scores(1 << 22)
+    assert scores(20) == pytest.approx(looked_up)
+    assert scores(0) == pytest.approx(looked_up)
 
 
 def test_held_out_texts_score_higher_than_by_word_frequencies(spark):
@@ -105,3 +106,11 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "abc")], "doc_id long, text string")
     assert score_texts(docs, F.lit(True)).first().lm.score == pytest.approx(-4 * math.log10(256))
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_lookup_by_slots_equals_binary_search():
+    numbers = np.random.default_rng(3).integers(-(1 << 62), 1 << 62, 5000)
+    for size in (0, 1, 2, 3000):
+        keys = np.unique(numbers[:size])
+        (at, known), (expected, has) = finder(keys)(numbers), find(keys, numbers)
+        assert (known == has).all() and (at[known] == expected[has]).all()
