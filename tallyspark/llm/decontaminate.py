@@ -53,7 +53,8 @@ def contamination(
     words of an item (of the whole item, if it is shorter).  A document is
     contaminated if at least ``least_percent`` % of its words are hit.  Null and
     empty texts have no words and are clean; items without words match nothing.
-    Rows and columns of ``docs`` stay as they are, repeated rows included.
+    Rows and columns of ``docs`` stay as they are, repeated rows included, but
+    for a column named ``benchmark``, which is replaced.
 
     All words of a passage must occur, so one of them is enough to find its
     candidates: passages are indexed under their word that is rarest in the
@@ -67,11 +68,16 @@ def contamination(
     before = F.least(F.col("at"), F.lit(window - 1))
     around = F.slice("words", F.col("at") - before + 1, F.lit(2 * window - 1))
     start = F.col("before") - F.col("place") + 1
+    occurrences = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row"), words(F.col(text_col)).alias("words"))
+    occurrences = occurrences.select("row", "words", F.posexplode_outer("words").alias("at", "word"))
+    shared = bounded_broadcast(index)
+    if shared is index:
+        # Passages too large for every task: only places with one of their rarest words are to move.
+        rarest = materialize(index.select("word").distinct())
+        occurrences = occurrences.join(bounded_broadcast(rarest), "word", "left_semi")
     found = (
-        docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row"), words(F.col(text_col)).alias("words"))
-        .select("row", "words", F.posexplode_outer("words").alias("at", "word"))
-        .select("row", "at", "word", before.alias("before"), around.alias("around"))
-        .join(bounded_broadcast(index), "word")
+        occurrences.select("row", "at", "word", before.alias("before"), around.alias("around"))
+        .join(shared, "word")
         .where(start >= 1)
         .where(F.slice("around", F.greatest(start, F.lit(1)), F.size("passage")) == F.col("passage"))
         .select("row", "passage", (F.col("at") - F.col("place")).alias("start"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.ml import PipelineModel
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.session import materialize
 
 FEATURES = 1 << 14
+STEPS_BETWEEN_SAVES = 25
 
 
 def _tokens(text: Column) -> Column:
@@ -45,6 +47,35 @@ def domain_classifier(
     return PipelineModel([hashed, model]), known
 
 
+def fit_rates(rows: DataFrame, weights: list[float], tolerance: float) -> DataFrame:
+    """Adds ``rate`` to rows of ``n_tokens`` and ``posterior``, an array with one share per domain.
+
+    Projected gradient descent finds the rates.  Each step sums one number per
+    domain over all rows; with the error scaled by a domain's tokens, a step
+    size of 1 never overshoots.  Rates depend on the posteriors and on the sums
+    alone, so they are an expression, saved only now and then to keep it short.
+
+    It ends when every domain is within ``tolerance`` of its target, as a share
+    of the domain's tokens, or when a step moves none by a hundredth of that:
+    the targets then cannot be met, and the rates are as near as they get.
+    """
+    shares = [F.col("posterior")[i] for i in range(len(weights))]
+    held = [F.sum(F.col("n_tokens") * p) for p in shares]
+    *present, total = rows.agg(*held, F.sum("n_tokens")).first()
+    wanted = [w / sum(weights) * (total or 0) for w in weights]
+    rate, before = F.lit(1.0), None
+    for step in itertools.count(1):
+        now = rows.agg(*(F.sum(rate * F.col("n_tokens") * p) for p in shares)).first()
+        errors = [(x - w) / n if n else 0.0 for x, w, n in zip(now, wanted, present, strict=True)]
+        moved = before is None or any(abs(a - b) > tolerance / 100 for a, b in zip(errors, before, strict=True))
+        if max(map(abs, errors)) <= tolerance or not moved:
+            return rows.withColumn("rate", rate)
+        change = sum((p * e for p, e in zip(shares, errors, strict=True)), F.lit(0.0))
+        rate, before = F.greatest(F.lit(0.0), rate - change), errors
+        if step % STEPS_BETWEEN_SAVES == 0:
+            rows, rate = materialize(rows.withColumn("rate", rate)), F.col("rate")
+
+
 def mixing_rates(
     docs: DataFrame,
     labelled: DataFrame,
@@ -54,7 +85,6 @@ def mixing_rates(
     keep_text: bool = False,
     most_labelled: int = 20_000,
     tolerance: float = 1e-4,
-    most_steps: int = 50,
 ) -> DataFrame:
     """Adds ``mix``: tokens, domain posteriors (in the order of ``targets``) and ``rate`` of each document.
 
@@ -62,15 +92,10 @@ def mixing_rates(
     nearest to 1, with which the expected tokens of each domain come closest to
     its share of all tokens, counting a document to every domain by its posterior.
 
-    Projected gradient descent finds them.  Each step sums one number per
-    domain over all documents; with the error scaled by a domain's tokens, a
-    step size of 1 never overshoots.  Rates depend on the posteriors and on the
-    sums alone, so they are an expression and nothing is saved between steps.
-
     A text without words has rate 1 or its domain's; a domain without labelled
     rows has posterior 0 everywhere and cannot be met.  Without any labelled
     row all rates are 1.  Rows and columns stay, but ``text_col`` goes unless
-    ``keep_text``.
+    ``keep_text``, and a column named ``mix`` is replaced.
     """
     domains = list(targets)
     kept = [c for c in docs.columns if c != "mix" and (keep_text or c != text_col)]
@@ -84,17 +109,5 @@ def mixing_rates(
         rows, found = model.transform(rows), vector_to_array("_posterior")
         posterior = F.array(*(found[known.index(d)] if d in known else F.lit(0.0) for d in domains))
     rows = materialize(rows.select("_row", n_tokens, posterior.alias("posterior")))
-
-    shares = [F.col("posterior")[i] for i in range(len(domains))]
-    rate = F.lit(1.0)
-    held = [F.sum(F.col("n_tokens") * p) for p in shares]
-    *present, total = rows.agg(*held, F.sum("n_tokens")).first()
-    wanted = [w / sum(targets.values()) * (total or 0) for w in targets.values()]
-    for _ in range(most_steps):
-        now = rows.agg(*(F.sum(rate * F.col("n_tokens") * p) for p in shares)).first()
-        errors = [(x - w) / n if n else 0.0 for x, w, n in zip(now, wanted, present, strict=True)]
-        if max(map(abs, errors)) <= tolerance:
-            break
-        step = sum((p * e for p, e in zip(shares, errors, strict=True)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - step)
-    return rows.select("_row.*", F.struct("n_tokens", "posterior", rate.alias("rate")).alias("mix"))
+    rated = fit_rates(rows, list(targets.values()), tolerance)
+    return rated.select("_row.*", F.struct("n_tokens", "posterior", "rate").alias("mix"))

@@ -82,7 +82,7 @@ def link_quotes(
 
     A message without a known quotation starts a conversation of its own.  Null
     texts stay null.  Messages without an id or a time are not linked; a null
-    subject is an empty one.  Repeated rows stay.  Common passages are joined to one
+    subject is an empty one.  Repeated rows stay; a column named ``reply`` is replaced.  Common passages are joined to one
     first author, so that their number of links is that of their quotations.
     """
     rows = messages.select(

@@ -22,3 +22,11 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert set(found) in ({0, 1, 2, 3, 4, 24}, {0, 20, 2, 3, 4, 24})
     assert found[24].text.endswith("write to <EMAIL>") and found[24].n_chars == len(found[24].text)
     assert all(r.rate > 0 for r in found.values())
+
+
+def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, extra string"
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert found.count() == 0 and "extra" in found.columns

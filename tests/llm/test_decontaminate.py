@@ -1,6 +1,7 @@
 import random
 import re
 
+from tallyspark.llm import decontaminate
 from tallyspark.llm.decontaminate import contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -42,6 +43,19 @@ def test_hits_match_a_plain_search(spark):
     assert 5 < sum(e[2][3] for e in expected)
 
 
+def test_passages_too_large_to_share_give_the_same(spark, monkeypatch):
+    rows = [(i, f"w{i} w{i % 7} start of a passage w{i % 5} end") for i in range(60)] + [(3, None), (4, "w4")]
+    docs = spark.createDataFrame([(*r, "old") for r in rows], "doc_id long, text string, benchmark string")
+    items = spark.createDataFrame([(1, "of a passage w2 end"), (2, "W4"), (3, "passage w9")], "item_id long, text string")
+
+    def found():
+        return sorted(map(repr, contamination(docs, items, window=4).collect()))
+
+    shared = found()
+    monkeypatch.setattr(decontaminate, "bounded_broadcast", lambda df: df)
+    assert found() == shared and sum("contaminated=True" in x for x in shared) > 12
+
+
 def test_no_items_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

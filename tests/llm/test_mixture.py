@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tallyspark.llm.mixture import mixing_rates
+from tallyspark.llm.mixture import fit_rates, mixing_rates
 
 WORDS = {"en": ["the", "house", "and", "of"], "de": ["das", "haus", "und", "von"], "fr": ["la", "maison", "et", "de"]}
 
@@ -28,6 +28,19 @@ def test_expected_tokens_meet_the_targets(spark):
         assert tokens == pytest.approx(share * total, rel=1e-3)
 
 
+def test_rates_meet_targets_that_take_many_steps(spark):
+    rows = spark.createDataFrame([(100, [0.65, 0.35]), (100, [0.35, 0.65])], "n_tokens long, posterior array<double>")
+    first, second = (r.rate for r in fit_rates(rows, [0.55, 0.45], 1e-4).collect())
+    # 0.65 a + 0.35 b = 1.1 and 0.35 a + 0.65 b = 0.9
+    assert (first, second) == pytest.approx((4 / 3, 2 / 3), abs=1e-3)
+
+
+def test_rates_come_as_near_as_they_can(spark):
+    """Both rows are half of each domain, so no rates give one domain more."""
+    rows = spark.createDataFrame([(100, [0.5, 0.5]), (50, [0.5, 0.5])], "n_tokens long, posterior array<double>")
+    assert [r.rate for r in fit_rates(rows, [0.9, 0.1], 1e-4).collect()] == pytest.approx([1, 1])
+
+
 def test_domains_are_told_by_their_words(spark):
     rnd = random.Random(2)
     labelled = spark.createDataFrame(texts(rnd, "en", 50) + texts(rnd, "de", 50), "text string, domain string")
