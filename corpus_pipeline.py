@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder), where docs are the documents that the
 stage before it kept, and returns those it keeps.  run() writes every stage's
 result to the shared checkpoint folder and reads it again for the next.
+
+Null and empty texts fail the quality rules and go; nulls in other columns do
+no harm.  An empty table gives an empty corpus.  Columns that documents have
+besides their usual ones are kept by all stages.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from tallyspark.llm.quality import quality_rules
 from tallyspark.llm.queries import LANGUAGE_SHARES
 from tallyspark.llm.simhash import near_duplicates
 from tallyspark.operators.joins import bounded_broadcast
+from tallyspark.operators.similarity import with_row_identity
 from tallyspark.session import materialize, work_folder
 
 
@@ -28,12 +33,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates.
 
-    Rows are numbered for this, as ids may be missing or repeated.
+    Rows go by their place in the files for this, as ids may be missing or repeated.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_duplicates(numbered, id_col="_row", shingle=3, max_distance=3)
-    first = materialize(groups.where("_row = component_id").select("_row"))
-    return numbered.join(bounded_broadcast(first), "_row", "left_semi").select(docs.columns)
+    placed = with_row_identity(docs)
+    groups = near_duplicates(placed, id_col="_row", shingle=3, max_distance=3)
+    copies = materialize(groups.where("_row != component_id").select("_row"))
+    return placed.join(bounded_broadcast(copies), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
