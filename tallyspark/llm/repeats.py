@@ -115,18 +115,21 @@ def _pair_ranks(ranks: np.ndarray, size: int) -> np.ndarray:
     return found
 
 
-def suffix_array(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(
+    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, reach: int = 512
+) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes that begin at ``starts`` in order, and what each shares with the one before it.
 
     Suffix i ends at ``stops[i]``.  Ranks of single bytes are doubled up to
-    strings of 512; common prefixes are added up from equal ranks.
+    strings of ``reach``, a power of two; common prefixes, of less than twice
+    that, are added up from equal ranks.
     """
-    padded = np.r_[data, np.zeros(1024, np.uint8)].astype(np.uint64)
-    first = np.zeros(len(data) + 1016, np.uint64)
+    padded = np.r_[data, np.zeros(2 * reach, np.uint8)].astype(np.uint64)
+    first = np.zeros(len(data) + 2 * reach - 8, np.uint64)
     for i in range(8):
         first |= padded[i : i + len(first)] << np.uint64(56 - 8 * i)
     ranks, size = [(first >> np.uint64(56)).astype(np.uint32)], 1
-    while size < 512:
+    while size < reach:
         ranks.append(_pair_ranks(ranks[-1], size))
         size *= 2
     ranks = ranks[3:]
@@ -177,7 +180,7 @@ def repeats_in(
     piece = np.repeat(np.arange(len(pieces)), owned)
     place = np.arange(len(piece)) - np.repeat(np.cumsum(owned) - owned, owned)
     starts = begins[piece] + place
-    order, shared = suffix_array(data, starts, (begins + sizes - 1)[piece])
+    order, shared = suffix_array(data, starts, (begins + sizes - 1)[piece], max(512, 1 << (least - 1).bit_length()))
     # What stands before a piece is not known, so it counts as different each time.
     before = np.where(place > 0, data[starts - 1].astype(np.int64), -1 - piece)[order]
     longest = np.zeros(len(order), np.int64)

@@ -53,3 +53,21 @@ def test_overlapping_repeats_are_one_run():
     assert [x.tolist() for x in found] == [[0, 1, 1], [3, 0, 20], [9, 9, 22]]
     none = np.array([], np.int64)
     assert [len(x) for x in repeats.runs(none, none, none)] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("least", [512, 513, 1500])
+def test_long_strings_that_begin_at_different_places(spark, least):
+    rnd = random.Random(least)
+    text = lambda n: "".join(rnd.choice("abcd ") for _ in range(n))
+    shared, close = text(least + 40), text(least - 1)
+    texts = [text(700) + shared + text(90), text(31) + shared[3:] + text(900), close + text(50), text(9) + close]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.repeats for r in repeats.remove_repeats(docs, least=least).collect()}
+    assert [(found[i].n_removed, found[i].n_spans) for i in range(4)] == [plain_counts(t, texts, least) for t in texts]
+    assert found[0].n_removed > least and not found[2].n_removed
+
+
+def plain_counts(text, texts, least):
+    starts = Counter(t[i : i + least] for t in texts for i in range(len(t) - least + 1))
+    covered = {j for i in range(len(text) - least + 1) if starts[text[i : i + least]] > 1 for j in range(i, i + least)}
+    return len(covered), sum(j - 1 not in covered for j in covered)
