@@ -71,3 +71,13 @@ def plain_counts(text, texts, least):
     starts = Counter(t[i : i + least] for t in texts for i in range(len(t) - least + 1))
     covered = {j for i in range(len(text) - least + 1) if starts[text[i : i + least]] > 1 for j in range(i, i + least)}
     return len(covered), sum(j - 1 not in covered for j in covered)
+
+
+def test_copies_that_part_after_over_512_bytes():
+    rng = random.Random(11)
+    # Texts made up for the test: two share 700 bytes, a third between them only the first 520.
+    shared = "".join(rng.choices("abcdefghij", k=700))
+    pieces = [f"{x}".encode() for x in (shared + "x", shared[:520] + "z" * 181, shared + "y")]
+    found, _ = repeats.repeats_in(pieces, np.full(3, 301), 400)
+    piece, start, stop = repeats.runs(*found)
+    assert list(zip(piece.tolist(), start.tolist(), stop.tolist(), strict=True)) == [(0, 0, 700), (1, 0, 520), (2, 0, 700)]
