@@ -3,6 +3,9 @@ from collections import Counter
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from tallyspark.llm import quality
 from tallyspark.llm.ngrams import count_grams, grams_of
 from tallyspark.llm.quality import kneser_ney, quality_rules, text_counts
 
@@ -75,5 +78,16 @@ def test_texts_full_of_symbols_fail_in_every_language(spark):
     assert len(kept & clean) >= 0.97 * len(clean)
 
 
+def test_models_know_every_ngram_of_a_large_alphabet(spark, monkeypatch):
+    size = 4_500_000
+    counts = spark.range(size).select(F.lit("").alias("group"), F.col("id").alias("gram"), F.when(F.col("id") % 5 == 0, 2).otherwise(1).alias("n"))
+    monkeypatch.setattr(quality, "count_grams", lambda *_: counts)
+    grams, _, usual = quality.language_models(counts, F.lit(""), F.lit(""), 3)[""]
+    n = np.where(np.arange(size) % 5, 1, 2)
+    logs = np.log10(kneser_ney(np.arange(size), n, 3))
+    assert len(grams) == size // 5
+    assert np.isclose(usual, np.where(n > 1, np.maximum(logs, quality.LEAST_LOG), quality.LEAST_LOG) @ n / n.sum())
+
+
 def test_no_documents(spark):
     assert quality_rules(spark.createDataFrame([], "text string, lang string")).count() == 0
