@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.sales import RAW_COLUMNS
+from tallyspark.session import open_folders
 from tallyspark.sources.paths import folder_name
 from tallyspark.sources.records import read_records
 
@@ -49,14 +50,15 @@ def write_sales_csv(lines: DataFrame, root: str, by_period: bool = True, mode: s
     out = lines.select(*RAW_COLUMNS)
     if by_period:
         out = out.withColumn(PERIOD_FOLDER_COLUMN, F.col("period"))
-    (
+    writer = (
         out.write.mode(mode)
         .partitionBy(*([PERIOD_FOLDER_COLUMN] if by_period else []))
         .options(**_CSV_OPTIONS, emptyValue="", nullValue="")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(root)
     )
+    with open_folders(lines.sparkSession):
+        writer.csv(root)
 
 
 def read_sales_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """File sources and sinks: exact round trips and malformed input."""
 
+import datetime
 import math
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyspark.operators import matrix as mx
@@ -96,3 +98,16 @@ def test_product_text_scan_sets_bad_lines_aside(spark, scratch):
     assert sorted(tuple(r) for r in scan.cells.collect()) == [("p", 0, 0, 10.673303052759014), ("p", 1, 2, -3.5)]
     assert scan.bad_lines.count() == 3
     assert F is not None
+
+
+def test_sales_files_are_written_without_sorting_by_period(spark, scratch, monkeypatch):
+    """There are more periods than files that a task keeps open."""
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda *a, **b: (seen.append(int(spark.conf.get(setting))), write(*a, **b)))
+    before = spark.conf.get(setting)
+    time = datetime.datetime(2031, 12, 1)
+    rows = [(str(i), "a,b", 'say "x"', "1", time, "2", None, "y", f"p{i % 40}", time) for i in range(200)]
+    lines = spark.createDataFrame(rows, sales_files.SALES_CSV_SCHEMA).coalesce(1)
+    sales_files.write_sales_csv(lines, f"{scratch}/files")
+    assert seen[0] > 1 and spark.conf.get(setting) == before
+    assert sorted(map(tuple, sales_files.read_sales_csv(spark, f"{scratch}/files").collect())) == sorted(rows)
