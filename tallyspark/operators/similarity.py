@@ -9,10 +9,10 @@ Scale design:
 * Bags of words are counted inside each row (``term_counts``), and stemming
   also works in place (``stem_tokens``), so building vectors and their norms
   needs no shuffle.
-* Dot products use an inverted-index join: paper terms stream through a
-  broadcast hash join with the (small, size-checked) query term table, and the
-  products are summed per (query, paper).  Only papers sharing a term with a
-  query produce rows; a hot term never lands in one task.
+* Paper terms stream through a broadcast hash join with the numbered terms of
+  all queries.  Each task then scores its papers against all queries as a
+  product of matrices and passes on the best, so that no row is made for a
+  pair of query and paper; a hot term never lands in one task.
 * Papers sharing nothing with a query score 0 (or -1 when a vector is empty).
   They matter for a top-k only when fewer than k papers share a term, and then
   only the first ones by id; those few are taken from a bounded fill list
@@ -23,6 +23,7 @@ Scale design:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
@@ -37,10 +38,13 @@ from tallyspark.functions.text import (
     unigrams_and_bigrams,
 )
 from tallyspark.operators.joins import bounded_broadcast
+from tallyspark.operators.matching import best_papers, query_set
 from tallyspark.session import materialize, spread
 
 # Scores closer than this count as tied when ranking.
 TIE = 1e-12
+# Distinct terms of the queries that are scored together, summed over queries.
+QUERY_TERMS = 1_000_000
 
 
 def stop_list(stop_words: DataFrame, lang: str = "en") -> list[str]:
@@ -129,21 +133,6 @@ def exploded_query_terms(qvecs: DataFrame) -> DataFrame:
     )
 
 
-def overlap_scores(pvecs: DataFrame, qvecs: DataFrame) -> DataFrame:
-    """``query_id, _row, id, dot, score``, and what else ``pvecs`` has, for every
-    (query, paper) sharing a term."""
-    keys = [c for c in pvecs.columns if c not in ("counts", "norm_sq")]
-    pterms = explode_terms(pvecs, [*keys, "norm_sq"])
-    joined = pterms.join(bounded_broadcast(exploded_query_terms(qvecs)), "term")
-    dots = joined.groupBy("query_id", "q_norm_sq", *keys, "norm_sq").agg(
-        F.sum(F.col("tf") * F.col("q_tf")).alias("dot")
-    )
-    return dots.select(
-        "query_id", *keys, "dot",
-        cosine(F.col("dot"), F.col("norm_sq"), F.col("q_norm_sq")).alias("score"),
-    )
-
-
 def cosine(dot: Column, a: Column, b: Column) -> Column:
     # Squared lengths are multiplied as doubles: those of long texts overflow a bigint.
     denom = F.sqrt(a.cast("double") * b.cast("double"))
@@ -197,21 +186,36 @@ def _fill_by_id(rows: DataFrame, k: int) -> Column:
     return _literal_rows(rows.orderBy("id", "_row").limit(k).collect())
 
 
+def query_parts(qvecs: DataFrame) -> list[DataFrame]:
+    """The queries in parts of about ``QUERY_TERMS`` terms, as every task holds those that it scores."""
+    terms = qvecs.agg(F.sum(F.size("counts"))).first()[0] or 0
+    parts = terms // QUERY_TERMS + 1
+    part = F.pmod(F.xxhash64("query_id"), F.lit(parts))
+    return [qvecs.where(part == i) for i in range(parts)] if parts > 1 else [qvecs]
+
+
 def best_candidates(pvecs: DataFrame, qvecs: DataFrame, k: int, groups: Sequence[str] = ()) -> DataFrame:
     """``query_id, *groups, _row, id, score``: the best candidates of every query (in each group).
 
-    With vectors partitioned by row, scores are summed and cut to the best
-    within each task, and only those move.  Besides the k best, as many again
-    are kept twice over, so that near-equal scores at the cut are ranked by id.
+    Papers are scored and cut to the best where they are, and only those move.
+    Besides the k best, as many again are kept twice over, so that near-equal
+    scores at the cut are ranked by id.
     """
     rounded = [F.round("score", 11).desc(), F.col("id").asc(), F.col("_row").asc()]
     order = Window.partitionBy("query_id", *groups).orderBy(*rounded)
-    scores = overlap_scores(pvecs, qvecs)
-    return (
-        scores.withColumn("_r", F.row_number().over(order))
-        .filter(F.col("_r") <= 3 * k)
-        .select("query_id", *groups, "_row", "id", "score")
-    )
+    keys = ["_row", "id", *groups, "norm_sq"]
+    types = dict(pvecs.dtypes) | dict(qvecs.dtypes) | {"score": "double"}
+    columns = ["query_id", *groups, "_row", "id", "score"]
+    schema = ", ".join(f"`{c}` {types[c]}" for c in columns)
+
+    def scored(part: DataFrame) -> DataFrame:
+        queries, numbers = query_set(part)
+        # A broadcast join leaves the terms of a paper together.
+        terms = explode_terms(pvecs, keys).join(F.broadcast(numbers), "term").select(*keys, "number", "tf")
+        return terms.mapInArrow(lambda batches: best_papers(batches, queries, 3 * k, groups), schema)
+
+    scores = reduce(DataFrame.union, map(scored, query_parts(qvecs)))
+    return scores.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= 3 * k).select(*columns)
 
 
 def top_similar(
