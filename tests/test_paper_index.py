@@ -48,3 +48,16 @@ def test_no_papers(spark, scratch):
     papers, queries = tables(spark, 3)
     paper_index.write_index(papers.limit(0), STOPS, f"{scratch}/index")
     assert paper_index.search_index(spark, f"{scratch}/index", queries).collect() == []
+
+
+def test_blocks_pass_on_only_the_best_papers(spark, scratch):
+    rows = [(f"p{i:03}", ["x"], "alpha beta" if i % 3 else "alpha") for i in range(300)]
+    papers = spark.createDataFrame(rows, "id string, categories array<string>, summary string")
+    queries = sim.query_vectors(spark.createDataFrame([(1, "alpha"), (2, "beta")], "query_id long, query_text string"), STOPS)
+    paper_index.write_index(papers, STOPS, f"{scratch}/index", block_papers=100)
+    blocks = paper_index.candidate_blocks(spark, f"{scratch}/index", queries)
+    assert blocks.count() == 6
+    scores = paper_index._scores(spark, f"{scratch}/index", queries, blocks, 2)
+    assert scores.groupBy("query_id").count().where("count > 3 * 3 * 2").isEmpty()
+    found = paper_index.search_index(spark, f"{scratch}/index", queries, 2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.id) for r in found] == [(1, "p000"), (1, "p003"), (2, "p001"), (2, "p002")]
