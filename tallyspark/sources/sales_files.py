@@ -113,10 +113,10 @@ def split_fields_as_lines(split: DataFrame, need: int) -> DataFrame:
 
 
 def write_sales_jsonl(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write sales lines as JSON Lines: text fields, null and empty kept apart."""
+    """Write sales lines as compressed JSON Lines: text fields, null and empty kept apart."""
     (
         lines.select(*RAW_COLUMNS).write.mode(mode)
-        .options(ignoreNullFields="false", timestampNTZFormat=TIMESTAMP_FORMAT)
+        .options(ignoreNullFields="false", timestampNTZFormat=TIMESTAMP_FORMAT, compression="gzip")
         .json(path)
     )
 

@@ -48,3 +48,17 @@ def test_sales_streams_equal_batch(spark, data_root, scratch):
     got = sorted(tuple(r) for r in sales_stream.top_buyers_from_totals(spark, totals).collect())
     want = sorted(tuple(r) for r in sales.top_buyers(sales.customer_lines(sales.check_lines(lines))).collect())
     assert got == want
+
+
+def test_delivered_lines_take_less_room_than_their_text(spark, scratch):
+    # Made-up sales lines.
+    columns = ", ".join(f"{c} string" for c in ("invoice", "stock_code", "description", "quantity", "price", "customer_id", "country", "period"))
+    rows = [(str(i), "A1", "RED BOX" if i % 2 else "", "2", "1.50", None, "France", "2031-32") for i in range(2000)]
+    times = [F.lit("2031-12-01 00:07:00").cast("timestamp_ntz").alias(c) for c in ("invoice_date", "loaded_at")]
+    lines = spark.createDataFrame(rows, columns).select("*", *times).coalesce(1)
+    write_sales_jsonl(lines, f"{scratch}/lines")
+    written = sum(os.path.getsize(f"{scratch}/lines/{f}") for f in os.listdir(f"{scratch}/lines") if f.startswith("part-"))
+    assert written < sum(len("".join(filter(None, r))) for r in rows)
+    read = sales_stream.read_sales_stream(spark, f"{scratch}/lines").writeStream.format("memory").queryName("delivered_lines").trigger(availableNow=True).start()
+    read.awaitTermination()
+    assert sorted(spark.table("delivered_lines").select("invoice", "description").collect()) == sorted((r[0], r[2]) for r in rows)
