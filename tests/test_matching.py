@@ -64,6 +64,14 @@ def test_no_row_is_made_for_a_pair_of_query_and_paper(spark):
     assert "Aggregate" not in plan and "MapInArrow" in plan
 
 
+def test_no_row_is_made_for_a_pair_within_groups(spark):
+    papers, queries = tables(spark, 4)
+    vectors = sim.paper_vectors(papers, [], by_row=True, keep=["category"])
+    best = sim.best_candidates(vectors, sim.query_vectors(queries, []), 3, ["category"])
+    assert "Aggregate" not in best._jdf.queryExecution().executedPlan().toString()
+    assert best.groupBy("query_id", "category").count().where("count > 9").isEmpty()
+
+
 def test_queries_in_parts_find_the_same(spark, monkeypatch):
     papers, queries = tables(spark)
     find = lambda: sim.top_similar(papers, sim.query_vectors(queries, []), [], k=4).orderBy("query_id", "rank").collect()
