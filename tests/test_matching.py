@@ -84,3 +84,9 @@ def test_queries_in_parts_find_the_same(spark, monkeypatch):
 def test_no_queries():
     none = matching.Queries(pa.array([], pa.int64()), np.zeros(0), *[np.zeros(0, int)] * 3, 0)
     assert list(matching.best_papers(iter([]), none, 3, [])) == []
+
+
+def test_no_row_is_made_for_a_pair_with_stemmed_terms(spark):
+    papers, queries = tables(spark)
+    best = sim.best_candidates(sim.paper_vectors(papers, [], True, by_row=True), sim.query_vectors(queries, [], True), 3)
+    assert "Aggregate" not in best._jdf.queryExecution().executedPlan().toString()
