@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,29 +41,31 @@ class Shape:
             lengths = np.diff(np.r_[runs, len(slashes)])
             after = slashes[runs] + lengths
             quote[after[(lengths % 2 == 1) & (after < len(data))]] = False
-        quotes = np.cumsum(quote)
-        outside = (quotes + quoted) % 2 == 0
-        total = int(quotes[-1]) if len(data) else 0
+        quotes = np.flatnonzero(quote)
+        marks = np.flatnonzero((data == OPEN) | (data == CLOSE) if self.objects else data == LINE)
+        marks = marks[(quotes.searchsorted(marks) + quoted) % 2 == 0]
         if not self.objects:
-            return np.flatnonzero((data == LINE) & outside), total, 0
-        closes = (data == CLOSE) & outside
-        depths = depth + np.cumsum(((data == OPEN) & outside).astype(np.int64) - closes)
-        return np.flatnonzero(closes & (depths == 0)), total, int(depths[-1]) if len(data) else depth
+            return marks, len(quotes), 0
+        closes = data[marks] == CLOSE
+        depths = depth + np.cumsum(np.where(closes, -1, 1))
+        return marks[closes & (depths == 0)], len(quotes), int(depths[-1]) if len(marks) else depth
 
 
 def _pack(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[pa.RecordBatch]:
     """Successive pieces of one file split as one block."""
     last, part, end = None, 0, shape.separator.encode()
     for batch in batches:
-        files, starts = batch.column("file").to_pylist(), batch.column("start").to_pylist()
-        cuts = [i for i in range(len(files)) if not i or (files[i], starts[i]) != (files[i - 1], starts[i - 1])]
-        for a, b in zip(cuts, [*cuts[1:], len(files)], strict=True):
-            part = part + 1 if (files[a], starts[a]) == last else 0
-            last = files[a], starts[a]
+        size, places = batch.num_rows, [batch.column("file"), batch.column("start")]
+        new = [pc.not_equal(c.slice(1), c.slice(0, max(size - 1, 0))).to_numpy(zero_copy_only=False) for c in places]
+        cuts = [0, *(np.flatnonzero(new[0] | new[1]) + 1).tolist()] if size else []
+        for a, b in zip(cuts, [*cuts[1:], size], strict=True):
+            place = tuple(c[a].as_py() for c in places)
+            part = part + 1 if place == last else 0
+            last = place
             text = end.join([*batch.column("value").slice(a, b - a).to_pylist(), b""])
             data = np.frombuffer(text, np.uint8)
             _, quotes, outside = shape.scan(data, 0, 0)
-            row = [*last, part, text, quotes, outside, shape.scan(data, 1, 0)[2]]
+            row = [*last, part, text, quotes, outside, shape.scan(data, 1, 0)[2] if shape.objects else 0]
             names = [x.split()[0] for x in BLOCKS.split(", ")]
             yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True))], _arrow_schema())
 

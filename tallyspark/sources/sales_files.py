@@ -4,7 +4,7 @@ and the period-partitioned table of checked lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.sales import RAW_COLUMNS
@@ -61,6 +61,15 @@ def write_sales_csv(lines: DataFrame, root: str, by_period: bool = True, mode: s
         writer.csv(root)
 
 
+def _parsed_once(parsed: Column) -> Column:
+    """``parsed``, for a select: filters on its fields then use what was parsed.
+
+    They would otherwise be moved before the select, and parse each line again
+    for every mention of a field.
+    """
+    return F.explode_outer(F.array(parsed))
+
+
 def read_sales_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read sales CSV files with real quote handling.
 
@@ -74,7 +83,7 @@ def read_sales_csv(spark: SparkSession, root: str) -> DataFrame:
     records = read_records(spark, root, header=True)
     record = F.rtrim("record", F.lit("\r\n"))
     options = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
-    lines = records.where(record != "").select(F.from_csv(record, text, options).alias("line")).select("line.*")
+    lines = records.where(record != "").select(_parsed_once(F.from_csv(record, text, options)).alias("line")).select("line.*")
     return lines.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("invoice_date", "loaded_at")})
 
 

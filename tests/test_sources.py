@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyspark.operators import matrix as mx
+from tallyspark.operators import sales
 from tallyspark.plans import sales as sales_jobs
 from tallyspark.sources import matrix_text, papers_json, sales_files, titles_tsv
 from tallyspark.sources.tables import PAPERS_SCHEMA, RETAIL_LINES_SCHEMA, TITLES_SCHEMA
@@ -111,3 +112,19 @@ def test_sales_files_are_written_without_sorting_by_period(spark, scratch, monke
     sales_files.write_sales_csv(lines, f"{scratch}/files")
     assert seen[0] > 1 and spark.conf.get(setting) == before
     assert sorted(map(tuple, sales_files.read_sales_csv(spark, f"{scratch}/files").collect())) == sorted(rows)
+
+
+def sales_plan(spark, scratch, read):
+    """Optimized plan of top buyers from files, and the lines read."""
+    time = datetime.datetime(2031, 12, 1)
+    rows = [(str(i), "a", "b", "1", time, "2", str(i), "y", "p=1 2", time) for i in range(3)]
+    sales_files.write_sales_csv(spark.createDataFrame(rows, sales_files.SALES_CSV_SCHEMA), f"{scratch}/files")
+    lines = read(spark, f"{scratch}/files")
+    top = sales.top_buyers(sales.customer_lines(sales.check_lines(lines)))
+    assert [r.customer_id for r in top.orderBy("rank").collect()] == [0, 1, 2]
+    return top._jdf.queryExecution().optimizedPlan().toString(), lines
+
+
+def test_checks_of_sales_files_parse_each_line_once(spark, scratch):
+    plan, _ = sales_plan(spark, scratch, sales_files.read_sales_csv)
+    assert plan.count("from_csv(") == 1
