@@ -12,7 +12,7 @@ def folder_name(path_col: str = "_metadata.file_path") -> Column:
     Paths are decoded twice: they come as URIs, and Spark's writers escape
     some characters of a name themselves, such as an equals sign.
     """
-    folder = F.regexp_extract(F.col(path_col), r"([^/]+)/[^/]+$", 1)
+    folder = F.substring_index(F.substring_index(path_col, "/", -2), "/", 1)
     return _decoded(_decoded(F.regexp_replace(folder, r"^[^=]*=", "")))
 
 

@@ -96,7 +96,7 @@ def read_sales_split(spark: SparkSession, root: str) -> DataFrame:
     return (
         spark.read.option("recursiveFileLookup", "true")
         .text(root)
-        .select(F.split("value", ",").alias("fields"), folder_name().alias("period"))
+        .select(_parsed_once(F.split("value", ",")).alias("fields"), folder_name().alias("period"))
     )
 
 

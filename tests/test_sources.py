@@ -128,3 +128,12 @@ def sales_plan(spark, scratch, read):
 def test_checks_of_sales_files_parse_each_line_once(spark, scratch):
     plan, _ = sales_plan(spark, scratch, sales_files.read_sales_csv)
     assert plan.count("from_csv(") == 1
+
+
+def test_checks_of_split_sales_files_split_each_line_once(spark, scratch):
+    def read(*args):
+        return sales_files.split_fields_as_lines(sales_files.read_sales_split(*args), 7)
+
+    plan, lines = sales_plan(spark, scratch, read)
+    assert plan.count("split(") == 1
+    assert {r.period for r in lines.collect()} == {"p=1 2"}
