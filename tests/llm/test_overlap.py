@@ -44,6 +44,14 @@ def test_equal_ngrams_have_equal_hashes():
     assert len(hasher.of(long)) == 150001
 
 
+def test_ngrams_hash_alike_wherever_they_stand():
+    """Texts are hashed in pieces, which end between words, also after a very long one."""
+    hasher = NgramHasher(3)
+    ngram = hasher.of(b"one two three")
+    for before in (b"x" * 100000, b"w " * 16380, b"w " * 16383, b"w " * 20000):
+        assert ngram[0] in hasher.of(before + b" one two three")
+
+
 def test_tree_finds_what_comparing_all_sets_finds():
     rnd = random.Random(4)
     lists = [sorted(rnd.sample(range(40), rnd.randrange(1, 12))) for _ in range(150)]
