Paper search by category: clean texts a second time only where a query lacks candidates

Symptom: similar_papers_per_category used about three times the CPU that scoring the papers takes.
Evidence: Three stages each cleaned all 56,666 texts and counted their terms; two of them only to list papers that share no term with a query.
Fix: The best candidates are saved first, and texts are read again only in categories where some query has fewer than k of them; queries without terms need only ids.
Effect: at 1 GB of input CPU 1274 -> 747 s, shuffle 0.54 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.52 GB, longest task 41 -> 50 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 7519 -> 4162 s, shuffle 4.54 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 3.05 GB, longest task 116 -> 114 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 1316 -> 713 s, shuffle 0.54 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.52 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -111,11 +111,12 @@ def paper_vectors(
     """``_row, id, *keep, counts, norm_sq`` for every papers row (repeats kept apart).
 
     ``_row`` identifies the row, so repeated records and repeated ids with
-    different summaries are scored separately.  With ``by_row`` the rows are
-    partitioned by it, so that sums per row need no shuffle later.
+    different summaries are scored separately; papers that have one keep it.
+    With ``by_row`` the rows are partitioned by it, so that sums per row need no
+    shuffle later.
     """
     keys = ["_row", "id", *keep]
-    keyed = with_row_identity(papers).select(*keys, "summary")
+    keyed = (papers if "_row" in papers.columns else with_row_identity(papers)).select(*keys, "summary")
     keyed = keyed.repartition("_row") if by_row else spread(keyed)
     return term_vectors(text_tokens(keyed, "summary", keys, stops, stemmed), keys)
 
@@ -293,30 +294,39 @@ def top_similar_per_group(
     """``query_id, <group>, rank, id, score``: the k best papers of every query in every group.
 
     Scores and ties are those of ``top_similar``.  Papers that share no term
-    with a query matter only as the first of their group by id, so at most
-    3k - 1 of each group are paired with the queries.  The result has up to k
-    rows for every query and group, so the queries' ids are a bounded list.
+    with a query matter only as the first of their group by id, and only where
+    the query has fewer than k candidates; only the texts of such groups are
+    read again.  At most 3k - 1 papers of each group are paired with the
+    queries.  The result has up to k rows for every query and group, so the
+    queries' ids are a bounded list.
     """
-    vectors = paper_vectors(papers.filter(F.col(group).isNotNull()), stops, by_row=True, keep=[group])
-    best = best_candidates(vectors, qvecs, k, [group])
-    has_terms = F.col("norm_sq") > 0
-    papers_in = vectors.select(group, "_row", "id", "norm_sq")
-
-    def first(order: list, n: int, with_terms: bool) -> DataFrame:
-        """The first n papers of each group; each task sends no more than that."""
+    papers = papers.filter(F.col(group).isNotNull())
+    vectors = paper_vectors(papers, stops, by_row=True, keep=[group])
+    best = scores = materialize(best_candidates(vectors, qvecs, k, [group]))
+    queries = qvecs.select("query_id", "norm_sq").collect()
+    with_terms = {r.query_id for r in queries if r.norm_sq > 0}
+    without_terms = {r.query_id for r in queries if r.norm_sq == 0}
+
+    def fill(rows: DataFrame, order: list, n: int, query_ids: set, score: Column) -> DataFrame:
+        """The first n papers of each group, for each query; each task sends no more than that."""
         place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-        return papers_in.withColumn("_n", place).where(F.col("_n") <= n).withColumn("_for", F.lit(with_terms))
-
-    by_id, by_class = [F.col("id"), F.col("_row")], [has_terms.desc(), F.col("id"), F.col("_row")]
-    queries = [(r.query_id, r.norm_sq > 0) for r in qvecs.select("query_id", "norm_sq").collect()]
-    pairs = F.array(*(F.struct(F.lit(q).alias("query_id"), F.lit(t).alias("terms")) for q, t in queries))
-    fill = (
-        first(by_id, k, False).union(first(by_class, 2 * k - 1, True))
-        .withColumn("_q", F.explode(pairs))
-        .where(F.col("_q.terms") == F.col("_for"))
-        .select(
-            "_q.query_id", group, "_row", "id",
-            F.when(F.col("_q.terms") & has_terms, F.lit(0.0)).otherwise(F.lit(-1.0)).alias("score"),
-        )
-    )
-    return _ranked(best.unionByName(fill), ["query_id", group], k)
+        query = F.explode(F.array(*map(F.lit, query_ids))).alias("query_id")
+        return rows.withColumn("_n", place).where(F.col("_n") <= n).select(query, group, "_row", "id", score.alias("score"))
+
+    if with_terms:
+        full = _full_groups(best, group, len(with_terms), k)
+        rows = paper_vectors(with_row_identity(papers).join(full, group, "left_anti"), stops, keep=[group])
+        has_terms = F.col("norm_sq") > 0
+        order = [has_terms.desc(), F.col("id"), F.col("_row")]
+        scores = scores.unionByName(fill(rows, order, 2 * k - 1, with_terms, F.when(has_terms, 0.0).otherwise(-1.0)))
+    if without_terms:
+        rows = with_row_identity(papers).select(group, "_row", "id")
+        scores = scores.unionByName(fill(rows, [F.col("id"), F.col("_row")], k, without_terms, F.lit(-1.0)))
+    return _ranked(scores, ["query_id", group], k)
+
+
+def _full_groups(best: DataFrame, group: str, queries: int, k: int) -> DataFrame:
+    """The groups in which each of so many queries has at least k candidates."""
+    found = best.groupBy("query_id", group).agg(F.count_distinct("_row").alias("_n")).where(F.col("_n") >= k)
+    full = found.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == queries)
+    return bounded_broadcast(full.select(group))

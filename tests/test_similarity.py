@@ -210,25 +210,43 @@ def test_top_k_matches_brute_force(spark, papers, queries):
     assert got == _brute_top(papers, qrows, 3)
 
 
-def test_best_papers_of_each_category_match_a_full_ranking(spark):
+@pytest.mark.parametrize("queries", [
+    [(1, "alpha beta"), (2, "zeta"), (3, "")],
+    # Every query has enough candidates in some categories only; the second comes twice, once without terms.
+    [(1, "alpha beta gamma"), (2, "gamma delta"), (2, "")],
+])
+def test_best_papers_of_each_category_match_a_full_ranking(spark, queries):
     rnd = random.Random(11)
     word = lambda: rnd.choice(["alpha", "beta", "gamma", "delta", "eta"])
     papers = [(f"p{i:02}", " ".join(word() for _ in range(rnd.randrange(4))), rnd.choice("xyz")) for i in range(60)]
     papers += [("p99", "alpha", None), ("p98", None, "w"), ("p97", "alpha", "w")]
     table = spark.createDataFrame(papers, "id string, summary string, category string")
-    queries = spark.createDataFrame([(1, "alpha beta"), (2, "zeta"), (3, "")], "query_id bigint, query_text string")
-    vectors = sim.query_vectors(queries, [])
+    vectors = sim.query_vectors(spark.createDataFrame(queries, "query_id bigint, query_text string"), [])
     found = [tuple(r) for r in sim.top_similar_per_group(table, "category", vectors, [], 4).collect()]
     scores = {}
-    for query in (1, 2, 3):
-        one = sim.query_vectors(queries.where(f"query_id = {query}"), [])
+    for query, text in queries:
+        one = sim.query_vectors(_query(spark, text), [])
         for row in sim.all_scores(sim.paper_vectors(table, [], keep=["category"]), one).collect():
-            scores[query, row.id] = row.score
+            scores[query, row.id] = max(row.score, scores.get((query, row.id), -1))
     expected = []
-    for query in (1, 2, 3):
+    for query in sorted({q for q, _ in queries}):
         for category in "wxyz":
             ids = [p[0] for p in papers if p[2] == category]
             best = sorted(ids, key=lambda i: (-round(scores[query, i], 11), i))[:4]
             expected += [(query, category, rank, i, scores[query, i]) for rank, i in enumerate(best, 1)]
     assert [x[:4] for x in sorted(found)] == [x[:4] for x in sorted(expected)]
     assert [x[4] for x in sorted(found)] == pytest.approx([x[4] for x in sorted(expected)])
+
+
+def test_texts_are_read_again_only_in_categories_with_few_candidates(spark):
+    papers = [("p1", "alpha", "x"), ("p2", "alpha beta", "x"), ("p3", "alpha", "y"), ("p4", "beta", "y"), ("p5", "", "z")]
+    table = spark.createDataFrame(papers, "id string, summary string, category string")
+    vectors = sim.query_vectors(_query(spark, "alpha"), [])
+    found = sim.top_similar_per_group(table, "category", vectors, [], 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    _, _, below = plan.partition("regexp_replace(")
+    assert "Join LeftAnti" in below and "regexp_replace(" not in below
+    ranked = [(r.category, r.rank, r.id) for r in found.orderBy("category", "rank").collect()]
+    assert ranked == [("x", 1, "p1"), ("x", 2, "p2"), ("y", 1, "p3"), ("y", 2, "p4"), ("z", 1, "p5")]
+    scores = sim.best_candidates(sim.paper_vectors(table, [], keep=["category"]), vectors, 2, ["category"])
+    assert [r.category for r in sim._full_groups(scores, "category", 1, 2).collect()] == ["x"]
